@@ -58,8 +58,8 @@ def valid_sightings(sightings: DataFrame) -> DataFrame:
     """Sightings the tracker can use, one per ``seq``, metadata NULL read as ''.
 
     Needs vehicle_ref and next_stop_id (neither NULL nor '') and observed_at.
-    Rows sharing a seq are copies of one report; the map-side-combined
-    de-duplication collapses any number of copies before they are shuffled.
+    Rows sharing a seq are identical copies of one report; a hash distinct
+    collapses any number of copies map-side, before they are shuffled.
     """
     return (sightings
             .where(~_blank(F.col("vehicle_ref")) & ~_blank(F.col("next_stop_id"))
@@ -67,7 +67,7 @@ def valid_sightings(sightings: DataFrame) -> DataFrame:
             .select("seq", "vehicle_ref",
                     *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in META],
                     "next_stop_id", "observed_at")
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def filter_line(valid: DataFrame, line_ref: str | None = None,
