@@ -125,3 +125,28 @@ SELECT * FROM tracker_state
 WHERE vehicle_ref NOT IN (SELECT vehicle_ref FROM valid)""")
 SIGHTINGS_TO_STATS_SQL = ("WITH " + ",\n".join([VALID, tracker_ctes("valid"), clean_chain("segs")])
                           + f"\nSELECT {STATS_COLUMNS} FROM stats")
+
+# The log after the append is the stored log plus the resumed tracker's
+# segments; ids and write times play no part in the statistics.
+_GROWN_LOG = f"""
+grown AS (
+  SELECT id, route_id, direction_id, vehicle_ref, trip_id, from_stop_id, to_stop_id,
+         depart_time_utc, arrive_time_utc, travel_time_seconds FROM segment_history
+  UNION ALL
+  SELECT {SEGMENT_COLUMNS} FROM segs WHERE id >= 0
+)"""
+REFRESH_AFTER_APPEND_SQL = _resumed(f"SELECT {STATS_COLUMNS} FROM stats", _GROWN_LOG,
+                                    clean_chain("grown"))
+STATS_UPSERT_CHANGES_SQL = _resumed(
+    f"""SELECT n.*, CASE WHEN o.route_id IS NULL THEN 'new' ELSE 'changed' END AS change
+FROM (SELECT {STATS_COLUMNS} FROM stats) n
+LEFT JOIN old_stats o USING (route_id, direction_id, from_stop_id, to_stop_id, day_of_week, hour_of_day)
+WHERE o.route_id IS NULL
+   OR n.sample_count IS DISTINCT FROM o.sample_count
+   OR n.median_seconds IS DISTINCT FROM o.median_seconds
+   OR n.mad_seconds IS DISTINCT FROM o.mad_seconds
+   OR n.p10_seconds IS DISTINCT FROM o.p10_seconds
+   OR n.p90_seconds IS DISTINCT FROM o.p90_seconds""",
+    _GROWN_LOG, clean_chain("grown"),
+    "old_stats AS (" + clean_chain("segment_history").replace("\nwork AS (", "SELECT * FROM (WITH work AS (", 1)
+    + f"\nSELECT {STATS_COLUMNS} FROM stats))")
