@@ -54,20 +54,26 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def valid_sightings(sightings: DataFrame) -> DataFrame:
-    """Sightings the tracker can use, one per ``seq``, metadata NULL read as ''.
+def usable_rows(sightings: DataFrame) -> DataFrame:
+    """Sightings the tracker can use, metadata NULL read as '', copies kept.
 
     Needs vehicle_ref and next_stop_id (neither NULL nor '') and observed_at.
-    Rows sharing a seq are identical copies of one report; a hash distinct
-    collapses any number of copies map-side, before they are shuffled.
     """
     return (sightings
             .where(~_blank(F.col("vehicle_ref")) & ~_blank(F.col("next_stop_id"))
                    & F.col("observed_at").isNotNull())
             .select("seq", "vehicle_ref",
                     *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in META],
-                    "next_stop_id", "observed_at")
-            .distinct())
+                    "next_stop_id", "observed_at"))
+
+
+def valid_sightings(sightings: DataFrame) -> DataFrame:
+    """Usable sightings, one per ``seq``.
+
+    Rows sharing a seq are identical copies of one report; a hash distinct
+    collapses any number of copies map-side, before they are shuffled.
+    """
+    return usable_rows(sightings).distinct()
 
 
 def filter_line(valid: DataFrame, line_ref: str | None = None,
