@@ -9,8 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoptime.operators import analysis, cleaning, predict, reports
-from hoptime.session import configure
+from hoptime.operators import analysis, chaining, cleaning, predict, reports
+from hoptime.session import configure, scratch_root
 from hoptime.sources.tables import read_table
 
 
@@ -147,3 +147,11 @@ def typical_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def travel_time_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict.travel_time_statements(load_history(spark, tables_dir).stats)
+
+
+def multi_hop_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel requests answered by chaining hop medians along each direction's stop order."""
+    h = load_history(spark, tables_dir)
+    scratch_root(spark)
+    return chaining.chained_travel_time(read_table(spark, tables_dir, "travel_requests"),
+                                        cleaning.kept(h.clean), h.stats)
