@@ -5,11 +5,12 @@ Each function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoptime.operators import analysis, chaining, cleaning, predict, reports
+from hoptime.operators import analysis, chaining, cleaning, model, predict, reports
 from hoptime.session import configure, scratch_root
 from hoptime.sources.tables import read_table
 
@@ -155,3 +156,17 @@ def multi_hop_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     scratch_root(spark)
     return chaining.chained_travel_time(read_table(spark, tables_dir, "travel_requests"),
                                         cleaning.kept(h.clean), h.stats)
+
+
+def travel_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the travel-time model on the whole clean log and answer the travel requests."""
+    h = load_history(spark, tables_dir)
+    kept = cleaning.kept(h.clean)
+    fitted = model.fit(kept)
+    return model.predict_requests(fitted, read_table(spark, tables_dir, "travel_requests"), kept, h.stats)
+
+
+def travel_time_model_backtest(spark: SparkSession, tables_dir: str,
+                               cutoff: dt.datetime = dt.datetime(2024, 4, 22)) -> DataFrame:
+    """Model against cell medians on the segments of the last week, per route."""
+    return model.backtest(cleaning.kept(load_history(spark, tables_dir).clean), cutoff)
