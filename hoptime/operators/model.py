@@ -59,17 +59,22 @@ class TravelTimeModel:
         return out.select(*cells.columns, F.exp(F.col("prediction")).alias("predicted_seconds"))
 
 
-def fit(kept: DataFrame, reg_param: float = 1e-4) -> TravelTimeModel:
-    """Fit on kept clean segments (bucketed, bounded, not flagged)."""
-    train = _with_keys(cell_means(kept))
+def fit(kept: DataFrame, reg_param: float = 1e-4, max_iter: int = 25) -> TravelTimeModel:
+    """Fit on kept clean segments (bucketed, bounded, not flagged).
+
+    The cell table is checkpointed once: the index fits and every solver
+    iteration then read it instead of re-running the cleaning chain.
+    """
+    train = _with_keys(cell_means(kept)).checkpoint()
     names = CATEGORIES
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in names]
+    stages = [StringIndexer(inputCols=names, outputCols=[f"{c}_ix" for c in names],
+                            handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in names],
                                 outputCols=[f"{c}_vec" for c in names], handleInvalid="keep",
                                 dropLast=True))
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in names], outputCol="features"))
     stages.append(LinearRegression(featuresCol="features", labelCol="mean_log", weightCol="n",
-                                   regParam=reg_param, elasticNetParam=0.0, maxIter=200,
+                                   regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter,
                                    solver="l-bfgs", standardization=False))
     return TravelTimeModel(Pipeline(stages=stages).fit(train))
 
@@ -98,7 +103,7 @@ def predict_requests(model: TravelTimeModel, requests: DataFrame, kept: DataFram
                       F.coalesce(F.col("sample_count"), F.lit(0)).cast("long").alias("cell_sample_count"))
 
 
-def backtest(kept: DataFrame, cutoff, reg_param: float = 1e-4) -> DataFrame:
+def backtest(kept: DataFrame, cutoff, reg_param: float = 1e-4, max_iter: int = 25) -> DataFrame:
     """Train on segments arriving before ``cutoff``; score the later ones.
 
     One row per route: held-out segments, how many the cell median and the
@@ -107,7 +112,7 @@ def backtest(kept: DataFrame, cutoff, reg_param: float = 1e-4) -> DataFrame:
     """
     before = F.col("arrive_time_utc") < F.lit(cutoff)
     train, test = kept.where(before), kept.where(~before)
-    model = fit(train, reg_param)
+    model = fit(train, reg_param, max_iter)
     medians = (train.groupBy(*CELL)
                .agg(F.percentile(F.col("travel_time_seconds"), F.lit(0.5)).alias("cell_median")))
     scored = model.predict(test.select(*CELL, "travel_time_seconds")).join(medians, CELL, "left")

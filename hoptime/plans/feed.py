@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoptime.operators import feed
 from hoptime.session import configure
-from hoptime.sources.tables import read_table
+from hoptime.sources.tables import read_polls
 
 
 def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, "feed_polls")
+    return read_polls(spark, tables_dir)
 
 
 def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

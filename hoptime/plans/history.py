@@ -161,6 +161,7 @@ def multi_hop_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def travel_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the travel-time model on the whole clean log and answer the travel requests."""
     h = load_history(spark, tables_dir)
+    scratch_root(spark)
     kept = cleaning.kept(h.clean)
     fitted = model.fit(kept)
     return model.predict_requests(fitted, read_table(spark, tables_dir, "travel_requests"), kept, h.stats)
@@ -169,4 +170,5 @@ def travel_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def travel_time_model_backtest(spark: SparkSession, tables_dir: str,
                                cutoff: dt.datetime = dt.datetime(2024, 4, 22)) -> DataFrame:
     """Model against cell medians on the segments of the last week, per route."""
+    scratch_root(spark)
     return model.backtest(cleaning.kept(load_history(spark, tables_dir).clean), cutoff)

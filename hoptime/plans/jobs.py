@@ -21,7 +21,7 @@ from hoptime.plans.history import CleanedHistory
 from hoptime.schemas import CELL, LOG_COLUMNS, SEGMENT_HISTORY, STATE_COLUMNS, STATS_COLUMNS
 from hoptime.session import configure, new_run_dir
 from hoptime.sources.store import RunStore
-from hoptime.sources.tables import read_table
+from hoptime.sources.tables import read_polls, read_table
 
 # ---------------------------------------------------------------- collector
 
@@ -63,7 +63,7 @@ def run_collector(store: RunStore, polls: DataFrame, prior_state: DataFrame | No
 def collect_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     store = RunStore(spark, new_run_dir(spark, "collect"))
-    result = run_collector(store, read_table(spark, tables_dir, "feed_polls"),
+    result = run_collector(store, read_polls(spark, tables_dir),
                            read_table(spark, tables_dir, "tracker_state"))
     return result.segments
 
@@ -73,7 +73,7 @@ def feed_to_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     root = new_run_dir(spark, "feed-to-stats")
     collected = run_collector(RunStore(spark, f"{root}/collector"),
-                              read_table(spark, tables_dir, "feed_polls"),
+                              read_polls(spark, tables_dir),
                               read_table(spark, tables_dir, "tracker_state"))
     refreshed = run_clean_refresh(RunStore(spark, f"{root}/clean"), collected.segments)
     return refreshed.stats
