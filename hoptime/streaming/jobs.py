@@ -55,7 +55,13 @@ def read_json_poll_stream(spark: SparkSession, landing_dir: str,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Raw landed responses, one JSON file per poll named ``poll-<poll_seq>.json``
     (in per-date subfolders), as a stream of feed_polls rows. ``fetched_at``
-    is the file's modification time."""
+    is the file's modification time.
+
+    Files enter the stream in modification-time order, so they must be landed
+    in poll order (one per poll interval, as a collector writes them). A poll
+    landing after a later one of the same vehicle was tracked is taken as a
+    copy and skipped.
+    """
     reader = (spark.readStream.format("text").option("wholetext", True)
               .option("recursiveFileLookup", True).option("pathGlobFilter", "poll-*.json"))
     if files_per_trigger:
