@@ -164,3 +164,15 @@ def chained_travel_time(requests: DataFrame, kept: DataFrame, stats: DataFrame,
     return (asked.select("request_id").join(answers, "request_id", "left")
             .select("request_id", "direction_id", "hops", "chained_seconds", "cell_hops",
                     "fallback_hops", "missing_hops"))
+
+
+def stop_sequences(kept: DataFrame) -> DataFrame:
+    """Each direction's stop order read off the kept segments:
+    route_id, direction_id, chain_end, position (hops to the chain end),
+    stop_id, next_stop_id and the kept samples of that hop."""
+    edges = stop_chains(pair_histogram(kept).checkpoint()).checkpoint()
+    positions = stop_positions(edges)
+    nxt = edges.select(*RD, F.col("from_stop_id").alias("stop_id"),
+                       F.col("to_stop_id").alias("next_stop_id"), F.col("n").alias("hop_samples"))
+    return (positions.join(nxt, [*RD, "stop_id"], "left")
+            .select(*RD, "chain_end", "position", "stop_id", "next_stop_id", "hop_samples"))

@@ -172,3 +172,10 @@ def travel_time_model_backtest(spark: SparkSession, tables_dir: str,
     """Model against cell medians on the segments of the last week, per route."""
     scratch_root(spark)
     return model.backtest(cleaning.kept(load_history(spark, tables_dir).clean), cutoff)
+
+
+def stop_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stop order of every route direction, derived from the clean log."""
+    h = load_history(spark, tables_dir)
+    scratch_root(spark)
+    return chaining.stop_sequences(cleaning.kept(h.clean))

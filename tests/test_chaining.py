@@ -85,3 +85,11 @@ def test_chained_estimates(spark):
     assert got[4]["chained_seconds"] == _expected("1", ["E2", "D2", "C2"], 9)
     for rid in (3, 5, 6, 7):
         assert got[rid]["direction_id"] is None and got[rid]["chained_seconds"] is None
+
+
+def test_stop_sequences_table(spark):
+    h = CleanedHistory.of(spark.createDataFrame(_log(), SEGMENT_HISTORY))
+    rows = chaining.stop_sequences(cleaning.kept(h.clean)).where("direction_id = '0'").orderBy("position").collect()
+    assert [r["stop_id"] for r in rows] == ["E", "D", "C", "B", "A"]
+    assert [r["next_stop_id"] for r in rows] == [None, "E", "D", "C", "B"]
+    assert [r["hop_samples"] for r in rows] == [None, 3, 2, 4, 5]
