@@ -60,7 +60,8 @@ def usable_rows(sightings: DataFrame) -> DataFrame:
     Needs vehicle_ref and next_stop_id (neither NULL nor '') and observed_at.
     """
     return (sightings
-            .where(~_blank(F.col("vehicle_ref")) & ~_blank(F.col("next_stop_id"))
+            .where(F.col("seq").isNotNull()
+                   & ~_blank(F.col("vehicle_ref")) & ~_blank(F.col("next_stop_id"))
                    & F.col("observed_at").isNotNull())
             .select("seq", "vehicle_ref",
                     *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in META],
@@ -113,12 +114,21 @@ class Tracked:
 def track(valid: DataFrame, prior: DataFrame | None = None,
           min_seconds: int = COLLECTOR_MIN_SECONDS, max_seconds: int = COLLECTOR_MAX_SECONDS,
           chunk_polls: int = CHUNK_POLLS) -> Tracked:
-    """Run the tracker over ``valid_sightings`` rows, optionally resuming from
-    a saved state (``tracker_state`` rows)."""
+    """Run the tracker over ``usable_rows`` (copies allowed) or
+    ``valid_sightings`` rows, optionally resuming from a saved state
+    (``tracker_state`` rows)."""
     chunk_width = SEQ_PER_POLL * chunk_polls
     rows = valid.withColumn("_ck", F.floor(F.col("seq") / F.lit(chunk_width)).cast("long"))
+    # Always true for real rows; stated here so that the filter the optimizer
+    # infers through the join below is already present on both branches that
+    # read these rows, which then share one scan and one shuffle.
+    rows = rows.where(F.col("_ck").isNotNull())
 
     w = Window.partitionBy("vehicle_ref", "_ck").orderBy("seq")
+    # Copies of a report share its seq and sort next to it: dropping them here
+    # needs no shuffle of its own, and the windows below reuse this ordering.
+    rows = (rows.withColumn("_copy", F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False)))
+            .where(~F.col("_copy")).drop("_copy"))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     stop, t = F.col("next_stop_id"), F.col("observed_at")
 
@@ -171,7 +181,8 @@ def track(valid: DataFrame, prior: DataFrame | None = None,
         .alias("continues"),
     )
 
-    entering = chunks.where(F.col("_ck") != F.lit(SEED_CHUNK)).select(
+    # Seed chunks match no sighting in the inner join below.
+    entering = chunks.select(
         "vehicle_ref", "_ck", "enter_stop", "enter_time", "enter_meta", "enter_first_seen",
         "continues")
     joined = rows.join(entering, ["vehicle_ref", "_ck"], "inner")

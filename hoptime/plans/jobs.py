@@ -178,7 +178,7 @@ class SegmentLog:
 
 def _appended_log(spark: SparkSession, tables_dir: str, root: str) -> SegmentLog:
     log = SegmentLog(RunStore(spark, f"{root}/log"), read_table(spark, tables_dir, "segment_history"))
-    valid = tracking.valid_sightings(read_table(spark, tables_dir, "vehicle_sightings"))
+    valid = tracking.usable_rows(read_table(spark, tables_dir, "vehicle_sightings"))
     new = tracking.track(valid, read_table(spark, tables_dir, "tracker_state")).segments()
     log.append(new)
     return log
@@ -274,7 +274,7 @@ def run_daily_batches(store: RunStore, sightings: DataFrame, initial_state: Data
         prior = store.read(latest, "vehicle_state") if latest else initial_state
         start, end = _utc_day_bounds(day)
         batch = sightings.where((F.col("polled_at") >= F.lit(start)) & (F.col("polled_at") < F.lit(end)))
-        tracked = tracking.track(tracking.valid_sightings(batch), prior, min_seconds, max_seconds)
+        tracked = tracking.track(tracking.usable_rows(batch), prior, min_seconds, max_seconds)
         run_id = store.new_run(f"day-{label}")
         store.write(run_id, "segments", tracked.segments())
         store.write(run_id, "vehicle_state", tracked.vehicle_state().select(*STATE_COLUMNS))

@@ -12,7 +12,7 @@ from hoptime.sources.tables import read_table
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return tracking.valid_sightings(read_table(spark, tables_dir, "vehicle_sightings"))
+    return tracking.usable_rows(read_table(spark, tables_dir, "vehicle_sightings"))
 
 
 def _prior(spark: SparkSession, tables_dir: str) -> DataFrame:
