@@ -29,12 +29,14 @@ def parsed_polls(polls: DataFrame) -> DataFrame:
             .withColumn("acts", J.activities(F.col("doc"))))
 
 
-def poll_summary(polls: DataFrame) -> DataFrame:
+def poll_summary(polls: DataFrame, collapse_copies: bool = True) -> DataFrame:
     """One row per poll_seq: is_json, delivery shape and counters.
 
     ``processed`` counts activities that become observations, ``vehicles_seen``
     counts activities (not distinct vehicles). Copies collapse after the
-    per-row work, so only these few columns cross the shuffle.
+    per-row work, so only these few columns cross the shuffle. A stream passes
+    ``collapse_copies=False`` and collapses them when reading its output, so
+    it keeps no state per poll.
     """
     p = parsed_polls(polls)
     usable = F.filter(F.col("acts"), J.is_trackable)
@@ -48,7 +50,7 @@ def poll_summary(polls: DataFrame) -> DataFrame:
         .alias("processed"),
     )
     # Copies of a poll give identical rows: a hash distinct collapses them map-side.
-    return per_row.distinct()
+    return per_row.distinct() if collapse_copies else per_row
 
 
 def feed_scan(polls: DataFrame) -> DataFrame:
@@ -109,9 +111,9 @@ def rejected_activities(polls: DataFrame) -> DataFrame:
     return activity_rows(polls, keep="rejected").select("poll_seq", "pos", "reason").distinct()
 
 
-def tick_metrics(polls: DataFrame) -> DataFrame:
+def tick_metrics(polls: DataFrame, collapse_copies: bool = True) -> DataFrame:
     """Per JSON poll: processed, skipped and vehicles_seen (activities)."""
-    return (poll_summary(polls).where(F.col("is_json"))
+    return (poll_summary(polls, collapse_copies).where(F.col("is_json"))
             .select("poll_seq", "processed",
                     (F.col("activity_count") - F.col("processed")).alias("skipped"),
                     F.col("activity_count").alias("vehicles_seen")))

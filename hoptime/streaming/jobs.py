@@ -203,10 +203,10 @@ def feed_observation_stream(polls: DataFrame, line_ref: str | None = None,
 def start_tick_metrics_stream(polls: DataFrame, store: RunStore, checkpoint: str,
                               trigger_interval: str | None = POLL_INTERVAL) -> StreamingQuery:
     """Per-poll counters (processed, skipped, vehicles_seen) per micro-batch.
-    Polls that are not JSON give no row; copies of a poll collapse in
-    ``tick_metrics_table``."""
-    return _start(feed.tick_metrics(polls), TableSink(store, "tick_metrics"), checkpoint,
-                  trigger_interval)
+    Polls that are not JSON give no row. The stream is stateless: copies of a
+    poll give identical rows, collapsed in ``tick_metrics_table``."""
+    return _start(feed.tick_metrics(polls, collapse_copies=False), TableSink(store, "tick_metrics"),
+                  checkpoint, trigger_interval)
 
 
 def tick_metrics_table(store: RunStore) -> DataFrame:
