@@ -51,6 +51,8 @@ def cell_means(kept: DataFrame) -> DataFrame:
 @dataclass
 class TravelTimeModel:
     pipeline: PipelineModel
+    # The training cells (keys, sample count, mean log time), as written once.
+    cells: DataFrame
 
     def predict(self, cells: DataFrame) -> DataFrame:
         """``cells`` (route_id, direction_id, from_stop_id, to_stop_id,
@@ -76,7 +78,7 @@ def fit(kept: DataFrame, reg_param: float = 1e-4, max_iter: int = 25) -> TravelT
     stages.append(LinearRegression(featuresCol="features", labelCol="mean_log", weightCol="n",
                                    regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter,
                                    solver="l-bfgs", standardization=False))
-    return TravelTimeModel(Pipeline(stages=stages).fit(train))
+    return TravelTimeModel(Pipeline(stages=stages).fit(train), train)
 
 
 def request_cells(requests: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -90,10 +92,12 @@ def request_cells(requests: DataFrame, pairs: DataFrame) -> DataFrame:
     return asked.join(pairs.select(*PAIR).distinct(), ["route_id", "from_stop_id", "to_stop_id"], "left")
 
 
-def predict_requests(model: TravelTimeModel, requests: DataFrame, kept: DataFrame,
-                     stats: DataFrame) -> DataFrame:
-    """request_id, direction_id, predicted_seconds, cell_median_seconds, cell_sample_count."""
-    cells = request_cells(requests, kept)
+def predict_requests(model: TravelTimeModel, requests: DataFrame, stats: DataFrame) -> DataFrame:
+    """request_id, direction_id, predicted_seconds, cell_median_seconds, cell_sample_count.
+
+    Requests are matched to the stop pairs the model was trained on.
+    """
+    cells = request_cells(requests, model.cells)
     known = cells.where(F.col("direction_id").isNotNull())
     predicted = model.predict(known).select("request_id", "direction_id", "predicted_seconds")
     out = (cells.join(predicted, ["request_id", "direction_id"], "left")

@@ -150,21 +150,26 @@ def travel_time_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict.travel_time_statements(load_history(spark, tables_dir).stats)
 
 
-def multi_hop_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Travel requests answered by chaining hop medians along each direction's stop order."""
+def _stats_once(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(cell statistics, kept clean rows) with the statistics computed once:
+    checkpointed, then used both to flag the rows and by the caller."""
     h = load_history(spark, tables_dir)
     scratch_root(spark)
-    return chaining.chained_travel_time(read_table(spark, tables_dir, "travel_requests"),
-                                        cleaning.kept(h.clean), h.stats)
+    stats = h.stats.checkpoint()
+    return stats, cleaning.kept(cleaning.segments_clean(h.bounded, stats))
+
+
+def multi_hop_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel requests answered by chaining hop medians along each direction's stop order."""
+    stats, kept = _stats_once(spark, tables_dir)
+    return chaining.chained_travel_time(read_table(spark, tables_dir, "travel_requests"), kept, stats)
 
 
 def travel_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the travel-time model on the whole clean log and answer the travel requests."""
-    h = load_history(spark, tables_dir)
-    scratch_root(spark)
-    kept = cleaning.kept(h.clean)
+    stats, kept = _stats_once(spark, tables_dir)
     fitted = model.fit(kept)
-    return model.predict_requests(fitted, read_table(spark, tables_dir, "travel_requests"), kept, h.stats)
+    return model.predict_requests(fitted, read_table(spark, tables_dir, "travel_requests"), stats)
 
 
 def travel_time_model_backtest(spark: SparkSession, tables_dir: str,
