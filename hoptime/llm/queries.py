@@ -7,10 +7,10 @@ result: ids, counts and checksums derived from the operator's real output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptime.llm import packing, sharding, token_files, transducer
+from hoptime.llm import packing, quality, search, sharding, token_files, toxicity, transducer
 from hoptime.llm.tokens import tokenizer_file
 from hoptime.session import new_run_dir
 from hoptime.sources.tables import read_table
@@ -46,3 +46,31 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and the quality verdict of every document."""
+    return quality.judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def held_out(row_id: str, folds: int, fold: int) -> Column:
+    """Whether a row belongs to the held-out fold, by a checksum of its id written as text."""
+    return F.crc32(F.col(row_id).cast("string").cast("binary")) % folds == fold
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """The classifier, fit on labelled documents outside the held-out quarter."""
+    labels = read_table(spark, tables_dir, "labels").where(~held_out("doc_id", 4, 2))
+    return toxicity.fit_toxicity(read_table(spark, tables_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document; a quarter of the ids never takes part in training."""
+    scores = toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    return scores.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return search.search(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
