@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptime.llm import packing, quality, search, sharding, token_files, toxicity, transducer
+from hoptime.llm import (language_model, near_duplicates, packing, quality, search, sharding, token_files, toxicity,
+                         transducer)
 from hoptime.llm.tokens import tokenizer_file
 from hoptime.session import new_run_dir
 from hoptime.sources.tables import read_table
@@ -74,3 +75,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return search.search(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
+
+
+def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is to a language model trained on four fifths of them."""
+    scores = language_model.score_texts(read_table(spark, tables_dir, "documents"), ~held_out("id", 5, 1))
+    return scores.select("doc_id", held_out("doc_id", 5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
