@@ -11,16 +11,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 6 << 20
 BLOCK_ROWS = 16_000
 
 
-def in_blocks(df: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """``id``, ``text`` (null as empty) and ``block`` of every row, and the number of blocks."""
-    docs = df.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+def in_blocks(df: DataFrame, id_col: str, text_col: str, *more: Column) -> tuple[DataFrame, int]:
+    """``id``, ``text`` (null as empty), ``block`` and further columns of every row, and the number of blocks."""
+    docs = df.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), *more)
     size = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     blocks = max(1, -(-(size[0] or 0) // BLOCK_BYTES), -(-size[1] // BLOCK_ROWS))
     return docs.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks)).cast("int")), blocks
@@ -34,6 +35,6 @@ def ask_corpus(blocks: DataFrame, ask: Callable[[pa.Table], pa.Table], questions
 
 
 def finish_blocks(blocks: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table],
-                  schema: str) -> DataFrame:
+                  schema: StructType | str) -> DataFrame:
     """Bring the answers and the texts of each block together."""
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)

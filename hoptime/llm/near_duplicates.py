@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptime.llm.arrow_rows import RowBuffer, texts_of
-from hoptime.llm.rolling import Substrings, mix, word_bounds
+from hoptime.llm.rolling import Substrings, counted, mix, word_bounds
 from hoptime.session import scratch_root
 
 SIGNED = pa.schema([("id", pa.int64()), ("copy_of", pa.binary()), ("bands", pa.list_(pa.int64()))])
@@ -38,13 +38,6 @@ def shingles(text: str, words: int) -> np.ndarray:
     return Substrings(data).hash(starts[:len(starts) - size + 1], ends[size - 1:])
 
 
-def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values in order, and how often each occurs."""
-    values = np.sort(values)
-    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
-    return values[first], np.diff(np.append(first, len(values)))
-
-
 def signature(items: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
     """ProbMinHash: the item that arrives first in every register."""
     first = np.full(registers, np.inf)

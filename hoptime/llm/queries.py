@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptime.llm import (language_model, near_duplicates, packing, quality, search, sharding, token_files, toxicity,
-                         transducer)
+from hoptime.llm import (language_model, near_duplicates, packing, quality, repeated_passages, search, sharding,
+                         token_files, toxicity, transducer)
 from hoptime.llm.tokens import tokenizer_file
 from hoptime.session import new_run_dir
 from hoptime.sources.tables import read_table
@@ -87,3 +87,9 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = language_model.score_texts(read_table(spark, tables_dir, "documents"), ~held_out("id", 5, 1))
     return scores.select("doc_id", held_out("doc_id", 5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once passages of earlier documents are cut."""
+    texts = repeated_passages.cut_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return texts.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
