@@ -35,7 +35,8 @@ class Stretches:
 
     def __init__(self, data: np.ndarray, length: int):
         self.length = length
-        self.pieces = self.first = self.last = np.zeros(0, dtype=np.int64)
+        self.first = self.last = np.zeros(0, dtype=np.int64)
+        self.pieces = np.zeros(0, dtype=np.uint64)
         strings = len(data) - length + 1
         if strings <= 0:
             return
@@ -137,7 +138,7 @@ def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: st
 
     def ask(block: pa.Table) -> pa.Table:
         """Each distinct piece of the block; the last bit tells whether two of its documents hold it."""
-        found = [counted(Stretches(data, length).pieces.astype(np.uint64))[0] for data in buffers(block)]
+        found = [counted(Stretches(data, length).pieces)[0] for data in buffers(block)]
         pieces, holders = counted(np.concatenate(found))
         several = holders > 1
         brief = ((pieces >> np.uint64(32)).astype("<u4") & np.uint32(0xFFFFFFFE)) | several.astype("<u4")
@@ -164,7 +165,6 @@ def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: st
         cuts = [Stretches(data, length) for data in texts]
         doc = np.repeat(np.arange(len(texts)), [len(c.pieces) for c in cuts])
         pieces, first, last = (np.concatenate([getattr(c, name) for c in cuts]) for name in ("pieces", "first", "last"))
-        pieces = pieces.astype(np.uint64)
         distinct = counted(pieces)[0]
         flags = np.zeros(len(distinct), dtype=bool)
         replies = {row["part"]: row["shared"] for row in answers.to_pylist()}
@@ -176,7 +176,12 @@ def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: st
         keep = np.flatnonzero(wanted[at] == pieces) if len(wanted) else np.zeros(0, int)
         return texts, doc[keep], first[keep], last[keep], pieces[keep]
 
+    def in_order(block: pa.Table) -> pa.Table:
+        """Rows arrive in any order, but ``show`` and ``cut`` must see the same one."""
+        return block.sort_by([("id", "ascending"), ("text", "ascending")])
+
     def show(block: pa.Table, answers: pa.Table) -> pa.Table:
+        block = in_order(block)
         texts, doc, first, last, pieces = shared_stretches(block, answers)
         ids = np.array([latest if i is None else i for i in block["id"].to_pylist()], dtype="<i8")
         raw = [data.tobytes() for data in texts]
@@ -202,6 +207,7 @@ def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: st
                         names=["block", "part", "covered"])
 
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
+        block = in_order(block)
         flags = answers.filter(pc.is_valid(answers["shared"]))
         texts, doc, first, last, pieces = shared_stretches(block, flags)
         covered = {row["part"]: row["covered"] for row in answers.to_pylist() if row["covered"] is not None}
