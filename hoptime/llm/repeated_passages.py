@@ -21,7 +21,8 @@ from hoptime.llm.blocks import ask_corpus, finish_blocks, in_blocks
 from hoptime.llm.rolling import Substrings, counted, mix
 from hoptime.llm.suffix_array import suffix_array
 
-PIECE = 24
+PIECE = 32
+MARK = b"\xff"  # stands for the piece in a stretch; never part of UTF-8
 
 PIECES = "block int, part int, pieces binary"
 SHARED = "block int, part int, shared binary"
@@ -35,21 +36,22 @@ class Stretches:
 
     def __init__(self, data: np.ndarray, length: int):
         self.length = length
-        self.first = self.last = np.zeros(0, dtype=np.int64)
+        self.first = self.last = self.place = np.zeros(0, dtype=np.int64)
         self.pieces = np.zeros(0, dtype=np.uint64)
         strings = len(data) - length + 1
         if strings <= 0:
             return
         hashes = Substrings(data).all_of(PIECE)
-        best, span, width = np.arange(len(hashes)), 1, length - PIECE + 1
-        while span < width:  # place of the smallest hash among ``span`` pieces, the first if equal
+        least, best, span, width = hashes, np.arange(len(hashes)), 1, length - PIECE + 1
+        while span < width:  # the smallest hash among ``span`` pieces and its place, the first if equal
             step = min(span, width - span)
-            here, there = best[:-step], best[step:]
-            best = np.where(hashes[there] < hashes[here], there, here)
+            best = np.where(least[step:] < least[:-step], best[step:], best[:-step])
+            least = np.minimum(least[step:], least[:-step])
             span += step
         self.first = np.flatnonzero(np.concatenate([[True], best[1:] != best[:-1]]))
         self.last = np.append(self.first[1:], strings) - 1
-        self.pieces = hashes[best[self.first]]
+        self.place = best[self.first]
+        self.pieces = hashes[self.place]
 
 
 def _by_part(part: np.ndarray, parts: int) -> list[np.ndarray]:
@@ -59,7 +61,12 @@ def _by_part(part: np.ndarray, parts: int) -> list[np.ndarray]:
 
 def earlier_strings(pieces: np.ndarray, docs: np.ndarray, stretches: list[bytes], length: int,
                     at_once: int = 200_000) -> np.ndarray:
-    """For every stretch, a bit for each of its strings that a document with a smaller id holds too."""
+    """For every stretch, a bit for each of its strings that a document with a smaller id holds too.
+
+    MARK stands for the piece in every stretch, so a string of ``length``
+    bytes has ``length - PIECE + 1`` symbols here.
+    """
+    length -= PIECE - 1
     first_doc: dict[tuple[int, bytes], int] = {}
     for key, doc in zip(zip(pieces.tolist(), stretches), docs.tolist()):
         if doc < first_doc.get(key, doc + 1):
@@ -84,9 +91,12 @@ def earlier_strings(pieces: np.ndarray, docs: np.ndarray, stretches: list[bytes]
         for i in [*(i for i in suffix_array(text) if fits[i]), -1]:
             if i < 0 or text[i:i + length] != string:
                 if len(equal) > 1:
-                    least = min(doc[owner[j]] for j in equal)
+                    least: dict[int, int] = {}
+                    for j in equal:  # the same bytes around another piece are another string
+                        piece = group[owner[j]][0]
+                        least[piece] = min(least.get(piece, doc[owner[j]]), doc[owner[j]])
                     for j in equal:
-                        if doc[owner[j]] > least:
+                        if doc[owner[j]] > least[group[owner[j]][0]]:
                             bits[owner[j]] |= 1 << inside[j]
                 equal, string = [], text[i:i + length]
             equal.append(i)
@@ -164,7 +174,8 @@ def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: st
         texts = buffers(block)
         cuts = [Stretches(data, length) for data in texts]
         doc = np.repeat(np.arange(len(texts)), [len(c.pieces) for c in cuts])
-        pieces, first, last = (np.concatenate([getattr(c, name) for c in cuts]) for name in ("pieces", "first", "last"))
+        pieces, first, last, place = (np.concatenate([getattr(c, name) for c in cuts])
+                                      for name in ("pieces", "first", "last", "place"))
         distinct = counted(pieces)[0]
         flags = np.zeros(len(distinct), dtype=bool)
         replies = {row["part"]: row["shared"] for row in answers.to_pylist()}
@@ -174,7 +185,7 @@ def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: st
         wanted = distinct[flags]
         at = np.minimum(np.searchsorted(wanted, pieces), max(0, len(wanted) - 1))
         keep = np.flatnonzero(wanted[at] == pieces) if len(wanted) else np.zeros(0, int)
-        return texts, doc[keep], first[keep], last[keep], pieces[keep]
+        return texts, doc[keep], first[keep], last[keep], place[keep], pieces[keep]
 
     def in_order(block: pa.Table) -> pa.Table:
         """Rows arrive in any order, but ``show`` and ``cut`` must see the same one."""
@@ -182,12 +193,13 @@ def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: st
 
     def show(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = in_order(block)
-        texts, doc, first, last, pieces = shared_stretches(block, answers)
+        texts, doc, first, last, place, pieces = shared_stretches(block, answers)
         ids = np.array([latest if i is None else i for i in block["id"].to_pylist()], dtype="<i8")
         raw = [data.tobytes() for data in texts]
         rows = []
         for number, at in enumerate(_by_part(part_of(pieces), parts)):
-            stretches = [raw[d][a:b + length] for d, a, b in zip(doc[at].tolist(), first[at].tolist(), last[at].tolist())]
+            stretches = [raw[d][a:p] + MARK + raw[d][p + PIECE:b + length] for d, a, p, b in zip(
+                doc[at].tolist(), first[at].tolist(), place[at].tolist(), last[at].tolist())]
             rows.append((block["block"][0].as_py(), number, pieces[at].tobytes(), ids[doc[at]].tobytes(),
                          np.array([len(s) for s in stretches], dtype="<u1").tobytes(), b"".join(stretches)))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), *[pa.binary()] * 4))],
@@ -209,7 +221,7 @@ def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: st
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = in_order(block)
         flags = answers.filter(pc.is_valid(answers["shared"]))
-        texts, doc, first, last, pieces = shared_stretches(block, flags)
+        texts, doc, first, _, _, pieces = shared_stretches(block, flags)
         covered = {row["part"]: row["covered"] for row in answers.to_pylist() if row["covered"] is not None}
         bits = np.zeros(len(pieces), dtype=np.uint64)
         for number, at in enumerate(_by_part(part_of(pieces), parts)):
