@@ -47,7 +47,7 @@ def signature(items: np.ndarray, weights: np.ndarray, registers: int) -> np.ndar
     time, drawn = np.zeros(len(items)), 0
     while len(items):
         # several arrivals at once while few items have to fill all registers
-        steps = max(1, min(64, 2 * registers // len(items)))
+        steps = max(1, min(64, 6 * registers // len(items)))
         numbers = np.stack([mix(items, drawn + i) for i in range(steps)], axis=1)
         drawn += steps
         wait = -np.log(((numbers >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / weights[:, None]
