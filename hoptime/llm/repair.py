@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CELL_BITS = 20
+CELL_BITS = 17  # the tables of a pass stay in a core's own cache
 SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that spreads pairs over the cells
 
 

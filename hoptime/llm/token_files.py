@@ -30,6 +30,8 @@ DOCS = pa.schema([("task", pa.int32()), ("part", pa.int32()), ("doc_id", pa.int6
                   ("n_tokens", pa.int64()), ("token_ids", pa.binary())])
 DOCS_SQL = "task int, part int, doc_id long, start long, n_tokens long, token_ids binary"
 
+SMALL = 500_000
+
 
 def write_token_files(df: DataFrame, path: str, tokenizer: str, *, end_id: int, id_col: str = "doc_id",
                       text_col: str = "text", shard_ids: int = 1 << 20) -> None:
@@ -74,8 +76,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     shards = spark.read.schema(SHARDS_SQL).parquet(path)
     before = Window.orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)
-    # one short row per million ids
     starts = shards.select("task", "part", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("shard_start"))
+    if shards.count() <= SMALL:  # one short row per million ids; with more, both sides are shuffled
+        starts = F.broadcast(starts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = RowBuffer(DOCS)
