@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from hoptime.functions.times import parse_iso_instant
 
-# JSON white space (RFC 8259): space, tab, line feed, carriage return.
-JSON_WHITESPACE = " \t\n\r"
+END_MARK = "end of payload"
 
 DELIVERY_PATH = "$.Siri.ServiceDelivery.VehicleMonitoringDelivery"
 JOURNEY = "MonitoredVehicleJourney"
@@ -28,18 +27,13 @@ def parse_payload(text: Column) -> Column:
 
     Surrounding white space is allowed and a repeated key keeps its last
     value (``spark.sql.variant.allowDuplicateKeys``). The parser stops after
-    the first complete value, so text that does not end with the character
-    closing that value (``{"a":1} junk``) is rejected here.
+    the first complete value, so the text is parsed as the first of two
+    elements of an array: with anything more or less in it, the array does not
+    hold exactly the text's value and the end mark.
     """
-    first = F.substring(F.ltrim(text, F.lit(JSON_WHITESPACE)), 1, 1)
-    last = F.substring(F.rtrim(text, F.lit(JSON_WHITESPACE)), -1, 1)
-    closes = (F.when(first == "{", last == "}")
-              .when(first == "[", last == "]")
-              .when(first == '"', last == '"')
-              .when(first.isin("t", "f"), last == "e")
-              .when(first == "n", last == "l")
-              .otherwise(last.rlike("^[0-9]$")))
-    return F.when(closes, F.try_parse_json(text))
+    both = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
+    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "string") == END_MARK)
+    return F.when(whole, F.get(both, F.lit(0)))
 
 
 def is_object(v: Column) -> Column:

@@ -74,7 +74,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 # ISO-8601 extended form with seconds and a required offset:
 # YYYY-MM-DDTHH:MM:SS, an optional fraction of 1 to 6 digits, then Z or +-HH:MM.
 ISO_INSTANT_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|([+-])(\d{2}):(\d{2}))$"
+    r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|([+-])(\d{2}):(\d{2}))\z"
 )
 
 

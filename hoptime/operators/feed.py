@@ -18,7 +18,6 @@ from hoptime.operators.tracking import SEQ_PER_POLL
 
 OBSERVATION_COLUMNS = ["seq", "poll_seq", "vehicle_ref", "route_id", "direction_id", "trip_id",
                        "next_stop_id", "observed_at"]
-REASONS = ["not_object", "no_time", "no_vehicle", "no_next_stop"]
 
 
 def parsed_polls(polls: DataFrame) -> DataFrame:
@@ -119,6 +118,12 @@ def tick_metrics(polls: DataFrame, collapse_copies: bool = True) -> DataFrame:
                     F.col("activity_count").alias("vehicles_seen")))
 
 
+def unreadable_polls(polls: DataFrame) -> DataFrame:
+    """One row: how many polls hold no JSON value, copies counted once."""
+    bad = polls.select("poll_seq", J.parse_payload(F.col("payload")).isNull().alias("bad")).where("bad")
+    return bad.distinct().agg(F.count(F.lit(1)).alias("n"))
+
+
 def flow_hourly(polls: DataFrame) -> DataFrame:
     """Per UTC hour of fetch: polls, JSON polls, activities and observations."""
     return (poll_summary(polls)
@@ -144,12 +149,11 @@ def key_profile(polls: DataFrame) -> DataFrame:
         F.struct(F.lit("journey").alias("level"), keys(journey).alias("keys")),
         F.struct(F.lit("monitored_call").alias("level"), keys(call).alias("keys")),
     )
-    rows = (activity_rows(polls)
-            .select((F.col("poll_seq") * SEQ_PER_POLL + F.col("pos")).alias("seq"),
-                    F.explode(levels).alias("l"))
-            .where(F.col("l.keys").isNotNull())
-            .select("seq", F.col("l.level").alias("level"), F.explode("l.keys").alias("field")))
-    return rows.groupBy("level", "field").agg(F.count_distinct("seq").alias("n"))
+    # One small row per poll and key is shuffled; copies of a poll agree on it and collapse.
+    per_poll = (activity_rows(polls).select("poll_seq", "pos", F.explode(levels).alias("l"))
+                .select("poll_seq", "pos", F.col("l.level").alias("level"), F.explode("l.keys").alias("field"))
+                .groupBy("poll_seq", "level", "field").agg(F.collect_set("pos").alias("places")))
+    return per_poll.groupBy("level", "field").agg(F.sum(F.size("places")).cast("long").alias("n"))
 
 
 def freshness(polls: DataFrame) -> DataFrame:

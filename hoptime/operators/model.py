@@ -15,6 +15,7 @@ week, however many segments the log holds.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,8 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptime.functions.times import utc_day_of_week, utc_hour
+from hoptime.operators import cleaning
 from hoptime.schemas import CELL, PAIR
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 CATEGORIES = ["pair_key", "route_time_key", "hour_key", "day_key"]
 
 
@@ -61,7 +64,7 @@ class TravelTimeModel:
         return out.select(*cells.columns, F.exp(F.col("prediction")).alias("predicted_seconds"))
 
 
-def fit(kept: DataFrame, reg_param: float = 1e-4, max_iter: int = 25) -> TravelTimeModel:
+def fit(kept: DataFrame, reg_param: float = 1e-4, max_iter: int = 200) -> TravelTimeModel:
     """Fit on kept clean segments (bucketed, bounded, not flagged).
 
     The cell table is checkpointed once: the index fits and every solver
@@ -107,15 +110,18 @@ def predict_requests(model: TravelTimeModel, requests: DataFrame, stats: DataFra
                       F.coalesce(F.col("sample_count"), F.lit(0)).cast("long").alias("cell_sample_count"))
 
 
-def backtest(kept: DataFrame, cutoff, reg_param: float = 1e-4, max_iter: int = 25) -> DataFrame:
-    """Train on segments arriving before ``cutoff``; score the later ones.
+def backtest(bounded: DataFrame, cutoff: dt.datetime, reg_param: float = 1e-4, max_iter: int = 200) -> DataFrame:
+    """Train on segments arriving before ``cutoff`` (UTC); score all later ones.
 
-    One row per route: held-out segments, how many the cell median and the
+    Only the training part is cleaned of outliers, by its own statistics. One
+    row per route: held-out segments, how many the cell median and the
     model can predict, and the mean absolute error of each on the segments
     both can predict, plus the model's error where the median has no cell.
     """
-    before = F.col("arrive_time_utc") < F.lit(cutoff)
-    train, test = kept.where(before), kept.where(~before)
+    micros = (cutoff.replace(tzinfo=dt.timezone.utc) - EPOCH) // dt.timedelta(microseconds=1)
+    before = F.unix_micros("arrive_time_utc") < micros
+    earlier, test = bounded.where(before), bounded.where(~before)
+    train = cleaning.kept(cleaning.segments_clean(earlier, cleaning.segment_stats(earlier)))
     model = fit(train, reg_param, max_iter)
     medians = (train.groupBy(*CELL)
                .agg(F.percentile(F.col("travel_time_seconds"), F.lit(0.5)).alias("cell_median")))

@@ -176,7 +176,7 @@ def travel_time_model_backtest(spark: SparkSession, tables_dir: str,
                                cutoff: dt.datetime = dt.datetime(2024, 4, 22)) -> DataFrame:
     """Model against cell medians on the segments of the last week, per route."""
     scratch_root(spark)
-    return model.backtest(cleaning.kept(load_history(spark, tables_dir).clean), cutoff)
+    return model.backtest(load_history(spark, tables_dir).bounded, cutoff)
 
 
 def stop_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

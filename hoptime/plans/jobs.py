@@ -32,6 +32,7 @@ class CollectResult:
     segments: DataFrame
     vehicle_state: DataFrame
     tick_metrics: DataFrame
+    unreadable_polls: DataFrame
 
 
 def run_collector(store: RunStore, polls: DataFrame, prior_state: DataFrame | None = None,
@@ -42,8 +43,8 @@ def run_collector(store: RunStore, polls: DataFrame, prior_state: DataFrame | No
 
     Observations are tracked per vehicle in poll order, resuming from
     ``prior_state``. The run writes the new segments (with the write time in
-    ``recorded_at_utc``), the upserted vehicle state and the per-poll
-    counters, and publishes all three together.
+    ``recorded_at_utc``), the upserted vehicle state, the per-poll counters
+    and the number of polls that could not be read, and publishes them together.
     """
     run_id = store.new_run("collect")
     # Payloads are parsed once: the observations are written with the run and
@@ -55,9 +56,10 @@ def run_collector(store: RunStore, polls: DataFrame, prior_state: DataFrame | No
     store.write(run_id, "segments", segments.select(*LOG_COLUMNS))
     store.write(run_id, "vehicle_state", tracked.vehicle_state().select(*STATE_COLUMNS))
     store.write(run_id, "tick_metrics", feed.tick_metrics(polls))
+    store.write(run_id, "unreadable_polls", feed.unreadable_polls(polls))
     store.publish(run_id)
     return CollectResult(run_id, store.read(run_id, "segments"), store.read(run_id, "vehicle_state"),
-                         store.read(run_id, "tick_metrics"))
+                         store.read(run_id, "tick_metrics"), store.read(run_id, "unreadable_polls"))
 
 
 def collect_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,8 +108,8 @@ def run_clean_refresh(store: RunStore, segment_log: DataFrame,
     """Rebuild segment_stats and segments_clean from the whole log.
 
     Statistics are written first and the clean rows are flagged against the
-    written statistics; both are then published as one run, replacing the
-    previous pair for every reader at once. Rerunning on the same log
+    written statistics; the four coverage reports follow. All are then
+    published as one run, replacing the previous one for every reader at once. Rerunning on the same log
     produces the same tables.
     """
     history = CleanedHistory.of(segment_log, min_seconds, max_seconds, z_cutoff)
@@ -115,9 +117,11 @@ def run_clean_refresh(store: RunStore, segment_log: DataFrame,
     store.write(run_id, "segment_stats", history.stats)
     stats = store.read(run_id, "segment_stats")
     store.write(run_id, "segments_clean", cleaning.segments_clean(history.bounded, stats, z_cutoff))
+    result = CleanResult(run_id, stats, store.read(run_id, "segments_clean"))
+    for name, report in result.reports(segment_log).items():
+        store.write(run_id, name, report)
     store.publish(run_id)
-    return CleanResult(run_id, store.read(run_id, "segment_stats"),
-                       store.read(run_id, "segments_clean"))
+    return result
 
 
 def current_clean_tables(store: RunStore) -> CleanResult | None:
@@ -161,12 +165,12 @@ class SegmentLog:
     def append(self, segments: DataFrame) -> str:
         """Append tracker segments with fresh ids and the write time.
 
-        New ids are the closing sighting's seq offset by the largest id in the
-        log, so they never collide with stored ids or with each other. The
+        New ids are the closing sighting's seq offset by the first free id of the
+        log (seq may be 0), so they never collide with stored ids or with each other. The
         offset is a scalar subquery: no rows travel to the driver.
         """
         current = self.read()
-        offset = current.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
+        offset = current.select((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("m")).scalar()
         rows = (segments.withColumn("id", F.col("id") + offset)
                 .withColumn("recorded_at_utc", F.current_timestamp())
                 .select(*LOG_COLUMNS))
@@ -218,19 +222,22 @@ def upsert_stats(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def stats_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cells whose statistics change or appear when the sightings' segments
-    join the log; the changes are upserted into a stored copy of the old table."""
+    join the log. They are upserted into the stored statistics, which are
+    published anew with the clean rows flagged by them."""
     configure(spark)
     root = new_run_dir(spark, "upsert")
     stats_store = RunStore(spark, f"{root}/stats")
     base = read_table(spark, tables_dir, "segment_history")
     first = run_clean_refresh(stats_store, base)
     log = _appended_log(spark, tables_dir, root)
-    new_stats = CleanedHistory.of(log.read()).stats
-    changes = stats_changes(first.stats, new_stats)
+    grown = CleanedHistory.of(log.read())
+    changes = stats_changes(first.stats, grown.stats)
     run_id = stats_store.new_run("changes")
     stats_store.write(run_id, "changes", changes)
     changes = stats_store.read(run_id, "changes")
-    stats_store.write(run_id, "segment_stats_upserted", upsert_stats(first.stats, changes))
+    stats_store.write(run_id, "segment_stats", upsert_stats(first.stats, changes))
+    stats_store.write(run_id, "segments_clean", cleaning.segments_clean(
+        grown.bounded, stats_store.read(run_id, "segment_stats")))
     stats_store.publish(run_id)
     return changes
 

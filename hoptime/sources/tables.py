@@ -23,20 +23,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over the session's cores when it yields fewer splits.
+def read_polls(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """The landed feed.
 
-    A small table stored as one row group scans as one task, and CPU-heavy
-    work on it (parsing JSON payloads) would then run on one core. A large
-    input already scans as many splits and is returned unchanged, so no
-    shuffle is added where the scan is wide.
+    Parsing payloads is the costly step and runs in the scan's own tasks. For
+    a small feed stored as few row groups, ``partitions`` spreads it first.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed feed, spread over the cores (parsing is the costly step)."""
-    return spread(read_table(spark, tables_dir, "feed_polls"))
+    polls = read_table(spark, tables_dir, "feed_polls")
+    return polls.repartition(partitions) if partitions else polls
