@@ -56,6 +56,11 @@ def compress(ids: np.ndarray, smallest_count: int = 24, least_gain: float = 0.01
         # a pair yields to a more frequent one that overlaps it, and to an equal one on its left
         taken = weight > 0
         taken[1:] &= weight[1:] > weight[:-1]
+        again = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1  # one id many times over: every other pair
+        fresh = np.diff(again, prepend=-1) != 1
+        nth = np.arange(len(again))
+        second = again[(nth - np.maximum.accumulate(np.where(fresh, nth, 0))) % 2 == 1]
+        taken[second] = weight[second] > 0
         taken[:-1] &= weight[:-1] >= weight[1:]
         used = np.flatnonzero(np.bincount(cells[taken], minlength=1 << CELL_BITS) > 2)
         name = np.zeros(1 << CELL_BITS, dtype=np.uint32)
