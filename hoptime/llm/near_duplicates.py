@@ -7,8 +7,11 @@ last register's first one can stop. Two signatures agree in a register with
 the probability Jaccard similarity of the documents.
 
 Signatures are cut into bands. Documents that share a band are not compared
-in all pairs: each is compared with the band's most central member and with
-a random one, on the whole texts. Links that hold are joined to groups.
+in all pairs: each is first compared with the band's most central member and
+with a random one, on the whole texts, and links that hold are joined to groups.
+Members that this leaves outside the central one's group are then held against
+all others by a small sketch of their shingles; pairs that look alike are
+compared too.
 """
 
 from __future__ import annotations
@@ -24,7 +27,11 @@ from hoptime.llm.arrow_rows import RowBuffer, texts_of
 from hoptime.llm.rolling import Substrings, counted, mix, word_bounds
 from hoptime.session import scratch_root
 
-SIGNED = pa.schema([("id", pa.int64()), ("copy_of", pa.binary()), ("bands", pa.list_(pa.int64()))])
+PIECE = 512  # members of a band on each side of a comparison of signatures
+
+SIGNED = pa.schema([("id", pa.int64()), ("copy_of", pa.binary()), ("bands", pa.list_(pa.int64())),
+                    ("sketch", pa.binary())])
+PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 SIMILAR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("similarity", pa.float64())])
 
 
@@ -62,6 +69,29 @@ def signature(items: np.ndarray, weights: np.ndarray, registers: int) -> np.ndar
     return winner
 
 
+def sketch(items: np.ndarray, bins: int = 512) -> bytes:
+    """A byte for the smallest of the ordered hashes in each part of their range; zero where there is none."""
+    edges = np.arange(bins + 1, dtype=np.float64) * (2.0 ** 64 / bins)
+    at = np.searchsorted(items.astype(np.float64), edges)
+    out = np.zeros(bins, dtype=np.uint8)
+    filled = at[:-1] < at[1:]
+    out[filled] = items[at[:-1][filled]] % np.uint64(255) + np.uint64(1)
+    return out.tobytes()
+
+
+def look_alike(one: np.ndarray, many: np.ndarray, least: float) -> np.ndarray:
+    """Which of many sketches may belong to a text of ``least`` similarity.
+
+    Allows four standard errors of a sample without replacement: a sketch holds
+    nearly all shingles of a short text, and few of a long one.
+    """
+    bins, used = len(one), ((one > 0) | (many > 0)).sum(axis=1)
+    shingles_in_both = -bins * np.log(np.maximum(1 - used / bins, 1e-9))
+    left_out = 1 - used / np.maximum(shingles_in_both, 1)
+    error = np.sqrt(used * least * (1 - least) * np.clip(left_out, 0, 1))
+    return ((one == many) & (one > 0)).sum(axis=1) >= used * least - 4 * error - 1
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two ordered sets."""
     both = np.sort(np.concatenate([a, b]))
@@ -93,6 +123,47 @@ def connected(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group"))
 
 
+def stray_pairs(members: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """Pairs of one band and different groups that may be similar by their sketches.
+
+    ``members``: id, band, group and how central the id is. Everyone in a band is
+    held against its strays, the members outside the group of the most central
+    one. Both sides are cut into pieces, so a crowded band is spread over many tasks.
+    """
+    bands = (members.groupBy("band")
+             .agg(F.count("*").alias("crowd"), F.max_by("group", F.struct("central", -F.col("id"))).alias("main"),
+                  F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low < high").select("band", "crowd", "main"))
+    open_members = members.join(bands, "band").withColumn("stray", F.col("group") != F.col("main"))
+    strays = open_members.where("stray").groupBy("band").agg(F.count("*").alias("strays"))
+    rows = (open_members.join(strays, "band").join(sketches, "id")
+            .withColumn("left", F.ceil(F.col("crowd") / PIECE)).withColumn("right", F.ceil(F.col("strays") / PIECE)))
+    place = lambda pieces: F.pmod(F.xxhash64("id"), F.col(pieces))
+    each = lambda pieces: F.explode(F.sequence(F.lit(0).cast("long"), F.col(pieces) - 1))
+    member = ["id", "group", "sketch"]
+    sides = (rows.select("band", place("left").alias("x"), each("right").alias("y"), F.lit(False).alias("asks"), *member)
+             .unionByName(rows.where("stray").select("band", each("left").alias("x"), place("right").alias("y"),
+                                                     F.lit(True).alias("asks"), *member)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = RowBuffer(PAIRS)
+        for batch in batches:
+            for piece in batch["members"]:
+                rows = piece.values
+                ids, groups, asks = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("id", "group", "asks"))
+                marks = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+                others = ~asks
+                for i in np.flatnonzero(asks):
+                    near = look_alike(marks[i], marks[others], least)
+                    for j in ids[others][near & (groups[others] != groups[i])].tolist():
+                        yield from out.add((max(j, int(ids[i])), min(j, int(ids[i]))))
+        yield from out.flush()
+
+    return (sides.groupBy("band", "x", "y")
+            .agg(F.collect_list(F.struct("asks", *member)).alias("members"))
+            .select("members").mapInArrow(compare, "a long, b long").distinct())
+
+
 def near_duplicates(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     least: float = 0.8, bands: int = 32, rows: int = 5) -> DataFrame:
     """The group of every document, and how many links and copies it has.
@@ -118,18 +189,20 @@ def near_duplicates(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
                 for column in first.T:
                     keys = mix(keys ^ column, 3)
                 keys = mix(keys + np.arange(bands, dtype=np.uint64)).view(np.int64)
-                yield from out.add((doc_id, key, keys.tolist() if len(items) else []), 64 + 8 * bands)
+                yield from out.add((doc_id, key, keys.tolist() if len(items) else [],
+                                    sketch(items)), 600 + 8 * bands)
         yield from out.flush()
 
     signed = (docs.select("id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("copy_of"), "text")
-              .mapInArrow(sign, "id long, copy_of binary, bands array<long>").checkpoint())
+              .mapInArrow(sign, "id long, copy_of binary, bands array<long>, sketch binary").checkpoint())
     texts = signed.where("id is not null").groupBy("copy_of").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
     signs = signed.join(texts.select(F.col("text_id").alias("id"), "copy_of"), ["id", "copy_of"]).dropDuplicates(["id"])
     members = signs.select("id", F.explode("bands").alias("band"))
     crowds = members.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    shared = members.join(crowds, "band").checkpoint()
-    central = shared.groupBy("id").agg(F.sum("crowd").alias("central"))
-    leaders = (shared.join(central, "id").groupBy("band")
+    crowded = members.join(crowds, "band").checkpoint()
+    central = crowded.groupBy("id").agg(F.sum("crowd").alias("central"))
+    shared = crowded.select("id", "band").join(central, "id").checkpoint()
+    leaders = (shared.groupBy("band")
                .agg(F.max_by("id", F.struct("central", -F.col("id"))).alias("leader"),
                     F.min_by("id", F.xxhash64("id", "band")).alias("random")))
     pairs = (shared.join(leaders, "band").select("id", F.explode(F.array("leader", "random")).alias("other"))
@@ -149,10 +222,20 @@ def near_duplicates(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
         yield from out.flush()
 
     whole = docs.join(central.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    links = (pairs.join(whole.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(whole.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-             .mapInArrow(compare, "a long, b long, similarity double").checkpoint())
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(whole.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(whole.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                .mapInArrow(compare, "a long, b long, similarity double").checkpoint())
+
+    links = verified(pairs)
     groups = connected(links)
+    placed = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("group", F.coalesce("group", "id")))
+    more = verified(stray_pairs(placed, signs.select("id", "sketch"), least))
+    groups = connected(groups.select(F.col("node").alias("a"), F.col("group").alias("b"))
+                       .unionByName(more.select("a", "b")))
+    links = links.unionByName(more).dropDuplicates(["a", "b"])
     degree = (links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id")
               .agg(F.count("*").alias("links")))
     classes = (texts.join(groups, texts["text_id"] == groups["node"], "left").join(degree, "text_id", "left")

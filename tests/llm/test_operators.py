@@ -180,6 +180,29 @@ def test_near_duplicates_share_a_group(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).collect() == []
 
 
+def test_near_duplicate_chains_stay_whole(spark):
+    """Made-up chains of texts that differ by one more word from step to step: no link may be lost."""
+    rows = []
+    for chain in range(3):
+        words = prose(50 + chain, 100).split()
+        for step in range(40):
+            rows.append((1000 * chain + step, " ".join(words)))
+            words[(7 * step) % 100] = f"new{step}"
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    out = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert out == {i: i // 1000 * 1000 for i, _ in rows}
+
+
+def test_sketches_of_similar_texts_look_alike():
+    rng = np.random.default_rng(5)
+    for size in (1, 30, 300, 5000):
+        shared = rng.integers(0, 2 ** 63, size, dtype=np.uint64) * np.uint64(2)
+        own = rng.integers(0, 2 ** 63, max(1, size), dtype=np.uint64) * np.uint64(2)
+        marks = lambda items: np.frombuffer(near_duplicates.sketch(np.sort(items)), np.uint8)
+        similar, other = marks(np.concatenate([shared, own[:size // 5]])), marks(own)
+        assert near_duplicates.look_alike(marks(shared), np.stack([similar, other]), 0.8).tolist() == [True, False]
+
+
 def test_language_model_prefers_its_own_kind_of_text(spark, nothing):
     rows = [(i, prose(i, 200)) for i in range(60)] + [(100, prose(100, 200)), (101, "zq xj " * 200), (102, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
