@@ -13,11 +13,11 @@ from hoptime.operators.order_stats import exact_stats, histogram_stats, COUNT
 from hoptime.schemas import CELL, PAIR
 
 
-def hourly_profile(clean: DataFrame) -> DataFrame:
+def hourly_profile(counted: DataFrame) -> DataFrame:
     """Per stop pair and UTC hour, all weekdays pooled: kept samples and median."""
-    return (kept(clean).groupBy(*PAIR, "hour_of_day")
-            .agg(F.count(F.lit(1)).alias("sample_count"),
-                 F.median("travel_time_seconds").alias("median_seconds")))
+    return (kept(counted).groupBy(*PAIR, "hour_of_day")
+            .agg(F.sum(COUNT).alias("sample_count"),
+                 F.percentile("travel_time_seconds", F.lit(0.5), F.col(COUNT)).alias("median_seconds")))
 
 
 def weekday_weekend_stats(bounded: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hoptime.functions.stats import modified_z, outlier_flag
 from hoptime.functions.times import bucket_label, utc_day_of_week, utc_hour
-from hoptime.operators.order_stats import exact_stats
+from hoptime.operators.order_stats import exact_stats, histogram_stats, value_histogram
 from hoptime.schemas import BUCKET_COLUMNS, CELL, SEGMENT_COLUMNS, STATS_COLUMNS
 
 DEFAULT_MIN_SECONDS = 10
@@ -83,6 +83,21 @@ def flagged_outliers(bounded: DataFrame, stats: DataFrame | None = None,
                     "modified_z"))
 
 
+def flagged_histogram(bounded: DataFrame, z_cutoff: float = DEFAULT_Z_CUTOFF) -> DataFrame:
+    """How many rows each cell has of every travel time (``_count``), and whether these are outliers.
+
+    The flag depends on the cell and the travel time alone, so reports that
+    only count rows can sum these few instead of joining the whole log.
+    """
+    hist = value_histogram(bounded, CELL, "travel_time_seconds")
+    return flag_outliers(hist, histogram_stats(hist, CELL, "travel_time_seconds", percentiles=False), z_cutoff)
+
+
+def clean_histogram(clean: DataFrame) -> DataFrame:
+    """The same counts from clean rows that already carry their flag."""
+    return value_histogram(clean, [*CELL, "is_outlier"], "travel_time_seconds")
+
+
 def kept(clean: DataFrame) -> DataFrame:
     """Clean rows that were not flagged."""
     return clean.where(F.col("is_outlier") == 0)

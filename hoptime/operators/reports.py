@@ -1,40 +1,40 @@
 """Coverage and quality reports over the segment log and its derived tables.
 
 Every report is an aggregation that combines map-side before its shuffle;
-top-k reports sort only the aggregated rows.
+top-k reports sort only the aggregated rows. ``counted`` stands for the flagged
+travel-time counts of all cells (``cleaning.flagged_histogram``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptime.functions.times import bucket_label, utc_date, elapsed_seconds
 from hoptime.operators.cleaning import kept
+from hoptime.operators.order_stats import COUNT
 from hoptime.schemas import PAIR
 
 COLLECTOR_MIN_SECONDS = 10
 COLLECTOR_MAX_SECONDS = 3600
 
 
-def coverage_counts(raw_log: DataFrame, clean: DataFrame) -> DataFrame:
-    """One row: raw_segments (every log row), kept and outliers (clean rows).
+def _rows_where(flag: int) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("is_outlier") == flag, F.col(COUNT))), F.lit(0))
 
-    The two inputs are unioned into one global aggregation rather than joined.
-    """
-    tagged = (raw_log.select(F.lit(True).alias("_raw"), F.lit(None).cast("int").alias("_flag"))
-              .unionByName(clean.select(F.lit(False).alias("_raw"),
-                                        F.col("is_outlier").alias("_flag"))))
-    return tagged.agg(
-        F.count_if(F.col("_raw")).alias("raw_segments"),
-        F.count_if(F.col("_flag") == 0).alias("kept"),
-        F.count_if(F.col("_flag") == 1).alias("outliers"),
-    )
+
+def coverage_counts(raw_log: DataFrame, counted: DataFrame) -> DataFrame:
+    """One row: raw_segments (every log row), kept and outliers (clean rows)."""
+    none = F.lit(0).cast("long")
+    rows = raw_log.agg(F.count(F.lit(1)).alias("raw_segments")).select("raw_segments", none.alias("kept"), none.alias("outliers"))
+    flags = counted.agg(_rows_where(0).alias("kept"), _rows_where(1).alias("outliers"))
+    both = rows.unionByName(flags.select(none.alias("raw_segments"), "kept", "outliers"))
+    return both.agg(*[F.sum(c).alias(c) for c in both.columns])
 
 
-def route_sample_counts(clean: DataFrame) -> DataFrame:
+def route_sample_counts(counted: DataFrame) -> DataFrame:
     """Kept samples per route_id, both directions together; route text as stored."""
-    return kept(clean).groupBy("route_id").agg(F.count(F.lit(1)).alias("n"))
+    return kept(counted).groupBy("route_id").agg(F.sum(COUNT).alias("n"))
 
 
 def _ranked_top(df: DataFrame, k: int, *order) -> DataFrame:
@@ -42,9 +42,9 @@ def _ranked_top(df: DataFrame, k: int, *order) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_routes(clean: DataFrame, k: int = 15) -> DataFrame:
+def top_routes(counted: DataFrame, k: int = 15) -> DataFrame:
     """The k routes with most kept samples; ties by route_id; rank 1..k."""
-    counts = route_sample_counts(clean)
+    counts = route_sample_counts(counted)
     return _ranked_top(counts, k, F.desc("n"), F.asc("route_id")).select("rank", "route_id", "n")
 
 
@@ -57,20 +57,20 @@ def low_coverage(stats: DataFrame, min_samples: int = 5, k: int = 20) -> DataFra
         "rank", *PAIR, "day_of_week", "hour_of_day", "sample_count")
 
 
-def unique_pairs(clean: DataFrame) -> DataFrame:
+def unique_pairs(counted: DataFrame) -> DataFrame:
     """One row: exact number of distinct stop pairs among kept rows."""
-    return kept(clean).select(*PAIR).distinct().agg(F.count(F.lit(1)).alias("n"))
+    return kept(counted).select(*PAIR).distinct().agg(F.count(F.lit(1)).alias("n"))
 
 
-def approx_unique_pairs(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_pairs(counted: DataFrame, rsd: float = 0.01) -> DataFrame:
     """One row: HyperLogLog++ estimate of the distinct stop pairs among kept rows."""
-    return kept(clean).agg(
+    return kept(counted).agg(
         F.approx_count_distinct(F.struct(*PAIR), rsd).cast("double").alias("n_approx"))
 
 
-def multi_sample_pairs(clean: DataFrame) -> DataFrame:
+def multi_sample_pairs(counted: DataFrame) -> DataFrame:
     """Pairs among kept rows, those seen at least twice, and their share."""
-    per_pair = kept(clean).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_n"))
+    per_pair = kept(counted).groupBy(*PAIR).agg(F.sum(COUNT).alias("_n"))
     return per_pair.agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_if(F.col("_n") >= 2).alias("pairs_2plus"),
@@ -78,11 +78,11 @@ def multi_sample_pairs(clean: DataFrame) -> DataFrame:
                                  F.col("pairs_2plus") / F.col("pairs")))
 
 
-def bucket_coverage(clean: DataFrame) -> DataFrame:
+def bucket_coverage(counted: DataFrame) -> DataFrame:
     """Per UTC weekday-hour: kept rows, distinct stop pairs and routes."""
-    per_pair = (kept(clean)
+    per_pair = (kept(counted)
                 .groupBy("day_of_week", "hour_of_day", *PAIR)
-                .agg(F.count(F.lit(1)).alias("_n")))
+                .agg(F.sum(COUNT).alias("_n")))
     return (per_pair.groupBy("day_of_week", "hour_of_day")
             .agg(F.sum("_n").alias("kept"), F.count(F.lit(1)).alias("pairs"),
                  F.count_distinct("route_id").alias("routes"))
@@ -90,7 +90,7 @@ def bucket_coverage(clean: DataFrame) -> DataFrame:
             .select("day_of_week", "hour_of_day", "time_bucket", "kept", "pairs", "routes"))
 
 
-def route_coverage(bucketed: DataFrame, clean: DataFrame, stats: DataFrame,
+def route_coverage(bucketed: DataFrame, counted: DataFrame, stats: DataFrame,
                    min_seconds: int, max_seconds: int) -> DataFrame:
     """Per route: raw, in-bounds, kept, flagged, kept pairs, cells and cells with 5+ samples.
 
@@ -100,10 +100,8 @@ def route_coverage(bucketed: DataFrame, clean: DataFrame, stats: DataFrame,
         F.count(F.lit(1)).alias("raw"),
         F.count_if(F.col("travel_time_seconds").between(min_seconds, max_seconds))
         .alias("in_bounds"))
-    flags = clean.groupBy("route_id").agg(
-        F.count_if(F.col("is_outlier") == 0).alias("kept"),
-        F.count_if(F.col("is_outlier") == 1).alias("outliers"))
-    pairs = (kept(clean).select("route_id", "direction_id", "from_stop_id", "to_stop_id")
+    flags = counted.groupBy("route_id").agg(_rows_where(0).alias("kept"), _rows_where(1).alias("outliers"))
+    pairs = (kept(counted).select("route_id", "direction_id", "from_stop_id", "to_stop_id")
              .distinct().groupBy("route_id").agg(F.count(F.lit(1)).alias("pairs")))
     cells = stats.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("cells"),

@@ -24,6 +24,7 @@ class CleanedHistory:
     bounded: DataFrame
     stats: DataFrame
     clean: DataFrame
+    counted: DataFrame
 
     @classmethod
     def of(cls, raw: DataFrame, min_seconds: int = cleaning.DEFAULT_MIN_SECONDS,
@@ -33,7 +34,7 @@ class CleanedHistory:
         bounded = cleaning.hard_bounds(bucketed, min_seconds, max_seconds)
         stats = cleaning.segment_stats(bounded)
         clean = cleaning.segments_clean(bounded, stats, z_cutoff)
-        return cls(raw, bucketed, bounded, stats, clean)
+        return cls(raw, bucketed, bounded, stats, clean, cleaning.flagged_histogram(bounded, z_cutoff))
 
 
 def load_history(spark: SparkSession, tables_dir: str, **bounds) -> CleanedHistory:
@@ -68,15 +69,15 @@ def approx_segment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = load_history(spark, tables_dir)
-    return reports.coverage_counts(h.raw, h.clean)
+    return reports.coverage_counts(h.raw, h.counted)
 
 
 def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_routes(load_history(spark, tables_dir).clean)
+    return reports.top_routes(load_history(spark, tables_dir).counted)
 
 
 def route_sample_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.route_sample_counts(load_history(spark, tables_dir).clean)
+    return reports.route_sample_counts(load_history(spark, tables_dir).counted)
 
 
 def low_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,24 +85,24 @@ def low_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unique_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.unique_pairs(load_history(spark, tables_dir).clean)
+    return reports.unique_pairs(load_history(spark, tables_dir).counted)
 
 
 def approx_unique_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_unique_pairs(load_history(spark, tables_dir).clean)
+    return reports.approx_unique_pairs(load_history(spark, tables_dir).counted)
 
 
 def multi_sample_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.multi_sample_pairs(load_history(spark, tables_dir).clean)
+    return reports.multi_sample_pairs(load_history(spark, tables_dir).counted)
 
 
 def bucket_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.bucket_coverage(load_history(spark, tables_dir).clean)
+    return reports.bucket_coverage(load_history(spark, tables_dir).counted)
 
 
 def route_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = load_history(spark, tables_dir)
-    return reports.route_coverage(h.bucketed, h.clean, h.stats, cleaning.DEFAULT_MIN_SECONDS,
+    return reports.route_coverage(h.bucketed, h.counted, h.stats, cleaning.DEFAULT_MIN_SECONDS,
                                   cleaning.DEFAULT_MAX_SECONDS)
 
 
@@ -122,7 +123,7 @@ def history_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.hourly_profile(load_history(spark, tables_dir).clean)
+    return analysis.hourly_profile(load_history(spark, tables_dir).counted)
 
 
 def weekday_weekend_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

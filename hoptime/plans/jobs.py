@@ -93,11 +93,12 @@ class CleanResult:
     def reports(self, raw_log: DataFrame, k_routes: int = 15, min_samples: int = 5,
                 k_cells: int = 20) -> dict[str, DataFrame]:
         """The four coverage reports over the published tables."""
+        counted = cleaning.clean_histogram(self.clean)
         return {
-            "coverage_counts": reports.coverage_counts(raw_log, self.clean),
-            "top_routes": reports.top_routes(self.clean, k_routes),
+            "coverage_counts": reports.coverage_counts(raw_log, counted),
+            "top_routes": reports.top_routes(counted, k_routes),
             "low_coverage": reports.low_coverage(self.stats, min_samples, k_cells),
-            "unique_pairs": reports.unique_pairs(self.clean),
+            "unique_pairs": reports.unique_pairs(counted),
         }
 
 
