@@ -1,178 +1,149 @@
-"""Stop order along each route direction, and travel times chained over it.
+"""Travel times between stops several hops apart, and the stop order of each direction.
 
 The log holds stop-to-stop segments, mostly between neighbouring stops and
-sometimes across a stop a vehicle passed between two polls. The order of a
-direction's stops is read off the kept segments: a stop's successor is the
-stop its segments most often end at, and an edge is kept only when each end
-is the other's most frequent partner, so the kept edges form simple chains.
-Each stop's distance to the end of its chain is found by pointer jumping
-(list ranking): every round each stop adds the distance of the stop it points
-to and jumps to that stop's target, so a chain of n stops needs about log2(n)
-rounds, each a join of the small stop table with itself. Stops on a cycle
-never reach an end and get no position.
-
-A request from A to B on a direction where B lies after A on one chain is
-answered with the hop medians summed along the chain at the request's UTC
-weekday and hour. A hop without samples in that cell uses its median over
-all hours; a hop with no samples at all leaves the estimate empty. The sums
-are prefix sums per chain and cell, so each request costs two equi-joins.
+sometimes across a stop that a vehicle passed between two polls. Both jobs
+work on the stop pairs of one route direction at a time: the network sets
+their number, however long the log is.
+
+A request from A to B is answered with the samples of that very pair if there
+are any. Otherwise observed pairs are chained from A until B is reached, on
+loops and branches too. Of several ways the best-sampled one is taken, the one
+with the least sum of 1 / samples over its hops.
 """
 
 from __future__ import annotations
 
-import math
+from heapq import heappop, heappush
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptime.functions.times import utc_day_of_week, utc_hour
-from hoptime.operators.order_stats import COUNT, histogram_stats, value_histogram
+from hoptime.operators.order_stats import COUNT, histogram_stats
 from hoptime.schemas import PAIR
 
 RD = ["route_id", "direction_id"]
+STOPS = ["from_stop_id", "to_stop_id"]
 
 
-def pair_histogram(kept: DataFrame) -> DataFrame:
-    """Rows per (stop pair, travel time): one pass over the kept segments,
-    small enough (pairs x distinct seconds) to keep and reuse."""
-    return value_histogram(kept.where(F.col("from_stop_id") != F.col("to_stop_id")), PAIR,
-                           "travel_time_seconds")
+def pair_stats(counted: DataFrame) -> DataFrame:
+    """Samples, median, p10 and p90 of each stop pair over all hours (``pair_...``), without outliers.
 
-
-def stop_chains(hist: DataFrame) -> DataFrame:
-    """Chain edges (route_id, direction_id, from_stop_id, to_stop_id, n) from a
-    pair histogram: mutual most-frequent successor and predecessor, ties
-    broken by stop id."""
-    pairs = hist.groupBy(*PAIR).agg(F.sum(COUNT).alias("n"))
-    best_next = pairs.groupBy(*RD, "from_stop_id").agg(
-        F.min_by("to_stop_id", F.struct((-F.col("n")).alias("a"), F.col("to_stop_id").alias("b")))
-        .alias("to_stop_id"))
-    best_prev = pairs.groupBy(*RD, "to_stop_id").agg(
-        F.min_by("from_stop_id", F.struct((-F.col("n")).alias("a"), F.col("from_stop_id").alias("b")))
-        .alias("from_stop_id"))
-    keys = [*RD, "from_stop_id", "to_stop_id"]
-    return pairs.join(best_next, keys, "left_semi").join(best_prev, keys, "left_semi")
-
-
-def stop_positions(edges: DataFrame, max_stops: int | None = None) -> DataFrame:
-    """(route_id, direction_id, stop_id, chain_end, position): position is the
-    number of hops from the stop to ``chain_end``, the last stop of its chain.
-
-    ``max_stops`` bounds the chain length (the number of rounds is
-    ceil(log2(max_stops)) + 1); by default it is the largest number of
-    distinct stops on one direction, a single small aggregate.
+    ``counted`` has the flagged travel-time counts of the cells.
     """
-    spark = edges.sparkSession
-    nodes = edges.select(*RD, F.col("from_stop_id").alias("stop_id"),
-                         F.col("to_stop_id").alias("target"), F.lit(1).cast("long").alias("dist"))
-    ends = (edges.select(*RD, F.col("to_stop_id").alias("stop_id"))
-            .join(edges.select(*RD, F.col("from_stop_id").alias("stop_id")), [*RD, "stop_id"], "left_anti")
-            .distinct())
-    nodes = nodes.unionByName(ends.select("*", F.col("stop_id").alias("target"),
-                                          F.lit(0).cast("long").alias("dist")))
-    if max_stops is None:
-        longest = nodes.groupBy(*RD).count().agg(F.max("count")).first()[0]
-        max_stops = int(longest or 1)
-    rounds = math.ceil(math.log2(max(max_stops, 2))) + 1
-    nodes = nodes.checkpoint()
-    for _ in range(rounds):
-        ahead = nodes.select(*RD, F.col("stop_id").alias("target"),
-                             F.col("target").alias("_t2"), F.col("dist").alias("_d2"))
-        nodes = (nodes.join(ahead, [*RD, "target"], "left")
-                 .select(*RD, "stop_id",
-                         F.coalesce("_t2", "target").alias("target"),
-                         (F.col("dist") + F.coalesce("_d2", F.lit(0))).alias("dist"))
-                 .checkpoint())
-    return (nodes.join(ends.select(*RD, F.col("stop_id").alias("target")), [*RD, "target"], "left_semi")
-            .select(*RD, "stop_id", F.col("target").alias("chain_end"), F.col("dist").alias("position")))
-
-
-def chained_travel_time(requests: DataFrame, kept: DataFrame, stats: DataFrame,
-                        max_stops: int | None = None) -> DataFrame:
-    """Chained estimates for travel requests, one row per direction on whose
-    chain B follows A, or one row of NULLs when there is none.
-
-    Columns: request_id, direction_id, hops, chained_seconds, cell_hops
-    (hops priced from their own weekday-hour cell), fallback_hops (priced from
-    the all-hours median), missing_hops.
+    hist = (counted.where("is_outlier = 0 and from_stop_id <> to_stop_id")
+            .groupBy(*PAIR, "travel_time_seconds").agg(F.sum(COUNT).alias(COUNT)))
+    return histogram_stats(hist, PAIR, "travel_time_seconds", mad=False, prefix="pair_")
+
+
+def best_sampled_ways(samples: dict[str, dict[str, int]], start: str) -> dict[str, list[str]]:
+    """The stops on the way from ``start`` to every stop that observed pairs lead to."""
+    ways: dict[str, list[str]] = {}
+    ahead = [(0.0, [start])]
+    while ahead:
+        cost, way = heappop(ahead)
+        if way[-1] in ways:
+            continue
+        ways[way[-1]] = way
+        for stop, n in samples.get(way[-1], {}).items():
+            if stop not in ways:
+                heappush(ahead, (cost + 1 / n, [*way, stop]))
+    return ways | {stop: [start, stop] for stop in samples.get(start, {})}
+
+
+def _ways(pairs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``way``, an array of stops, for each distinct route and stop pair asked about, per direction."""
+    starts = pairs.select(*RD, "from_stop_id").distinct()
+    ends = pairs.select(*RD, "to_stop_id").distinct()
+    open_pairs = (asked.select("route_id", *STOPS).where("from_stop_id <> to_stop_id").distinct()
+                  .join(starts, ["route_id", "from_stop_id"]).join(ends, [*RD, "to_stop_id"]))
+
+    def find(questions: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        samples: dict[str, dict[str, int]] = {}
+        for a, b, n in zip(known["from_stop_id"], known["to_stop_id"], known["pair_sample_count"]):
+            samples.setdefault(a, {})[b] = n
+        found = []
+        for start, rows in questions.groupby("from_stop_id"):
+            ways = best_sampled_ways(samples, start)
+            found.append(rows.assign(way=rows["to_stop_id"].map(ways)).dropna(subset="way"))
+        columns = [*PAIR, "way"]
+        return pd.concat(found)[columns] if found else pd.DataFrame(columns=columns)
+
+    known = pairs.select(*[F.col(c).alias(c) for c in [*PAIR, "pair_sample_count"]])
+    return (open_pairs.groupBy(*RD).cogroup(known.groupBy(*RD))
+            .applyInPandas(find, ", ".join(f"{c} string" for c in PAIR) + ", way array<string>"))
+
+
+def chained_travel_time(requests: DataFrame, counted: DataFrame, stats: DataFrame) -> DataFrame:
+    """Estimates for travel requests, one row per direction that leads from A to B, or one row of NULLs.
+
+    Columns: request_id, direction_id, hops, chained_seconds (the sum of the
+    hops' medians), low_seconds and high_seconds, cell_hops (hops priced from
+    the cell of the requested UTC weekday and hour) and fallback_hops (priced
+    from all hours, as their cell has no samples). The range runs from the
+    10th to the 90th percentile for one hop; over several, the distances from
+    the median add up as those of independent hops do.
     """
-    hist = pair_histogram(kept).checkpoint()
-    edges = stop_chains(hist).checkpoint()
-    positions = stop_positions(edges, max_stops).checkpoint()
-    pair_median = histogram_stats(hist, PAIR, "travel_time_seconds", mad=False, percentiles=False,
-                                  prefix="pair_")
+    pairs = pair_stats(counted).checkpoint()
     asked = (requests.dropDuplicates(["request_id"])
-             .select("request_id", "route_id", "from_stop_id", "to_stop_id",
-                     utc_day_of_week("travel_at").alias("day_of_week"),
+             .select("request_id", "route_id", *STOPS, utc_day_of_week("travel_at").alias("day_of_week"),
                      utc_hour("travel_at").alias("hour_of_day")))
-    cells = asked.select("route_id", "day_of_week", "hour_of_day").distinct()
-
-    # Each hop, priced in each requested cell of its route.
-    hop_pos = positions.select(*RD, F.col("stop_id").alias("from_stop_id"), "chain_end", "position")
-    hops = (edges.join(hop_pos, [*RD, "from_stop_id"], "inner")
-            .join(pair_median.select(*RD, "from_stop_id", "to_stop_id", "pair_median_seconds"),
-                  [*RD, "from_stop_id", "to_stop_id"], "left")
-            .join(cells, "route_id", "inner")
-            .join(stats.select(*RD, "from_stop_id", "to_stop_id", "day_of_week", "hour_of_day",
-                               "median_seconds"),
-                  [*RD, "from_stop_id", "to_stop_id", "day_of_week", "hour_of_day"], "left"))
-    priced = hops.select(
-        *RD, "chain_end", "day_of_week", "hour_of_day", "position",
-        F.coalesce("median_seconds", "pair_median_seconds").alias("t"),
-        F.col("median_seconds").isNotNull().cast("long").alias("is_cell"),
-        (F.col("median_seconds").isNull() & F.col("pair_median_seconds").isNotNull()).cast("long")
-        .alias("is_fallback"),
-        (F.col("median_seconds").isNull() & F.col("pair_median_seconds").isNull()).cast("long")
-        .alias("is_missing"))
-    # Prefix sums from the chain end: cum(p) covers the hops starting at positions 1..p.
-    w = (Window.partitionBy(*RD, "chain_end", "day_of_week", "hour_of_day").orderBy("position")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = priced.select(*RD, "chain_end", "day_of_week", "hour_of_day", "position",
-                        F.sum(F.coalesce("t", F.lit(0.0))).over(w).alias("cum_t"),
-                        F.sum("is_cell").over(w).alias("cum_cell"),
-                        F.sum("is_fallback").over(w).alias("cum_fallback"),
-                        F.sum("is_missing").over(w).alias("cum_missing"))
-    # Position 0 (the chain end) has no hop of its own and sums to zero.
-    ends = (positions.where(F.col("position") == 0).select(*RD, "chain_end")
-            .join(cells, "route_id", "inner")
-            .select(*RD, "chain_end", "day_of_week", "hour_of_day", F.lit(0).cast("long").alias("position"),
-                    F.lit(0.0).alias("cum_t"), *[F.lit(0).cast("long").alias(c) for c in
-                                                 ("cum_cell", "cum_fallback", "cum_missing")]))
-    cum = cum.unionByName(ends)
-
-    a = positions.select(*RD, F.col("stop_id").alias("from_stop_id"), "chain_end",
-                         F.col("position").alias("pos_a"))
-    b = positions.select(*RD, F.col("stop_id").alias("to_stop_id"), "chain_end",
-                         F.col("position").alias("pos_b"))
-    placed = (asked.join(a, ["route_id", "from_stop_id"], "inner")
-              .join(b, ["route_id", "direction_id", "chain_end", "to_stop_id"], "inner")
-              .where(F.col("pos_a") > F.col("pos_b")))
-    key = [*RD, "chain_end", "day_of_week", "hour_of_day"]
-    ca = cum.select(*key, F.col("position").alias("pos_a"),
-                    *[F.col(c).alias(f"{c}_a") for c in ("cum_t", "cum_cell", "cum_fallback", "cum_missing")])
-    cb = cum.select(*key, F.col("position").alias("pos_b"),
-                    *[F.col(c).alias(f"{c}_b") for c in ("cum_t", "cum_cell", "cum_fallback", "cum_missing")])
-    answered = placed.join(ca, [*key, "pos_a"], "inner").join(cb, [*key, "pos_b"], "inner")
-    missing = F.col("cum_missing_a") - F.col("cum_missing_b")
-    answers = answered.select(
-        "request_id", "direction_id",
-        (F.col("pos_a") - F.col("pos_b")).alias("hops"),
-        F.when(missing == 0, F.col("cum_t_a") - F.col("cum_t_b")).alias("chained_seconds"),
-        (F.col("cum_cell_a") - F.col("cum_cell_b")).alias("cell_hops"),
-        (F.col("cum_fallback_a") - F.col("cum_fallback_b")).alias("fallback_hops"),
-        missing.alias("missing_hops"))
-    return (asked.select("request_id").join(answers, "request_id", "left")
-            .select("request_id", "direction_id", "hops", "chained_seconds", "cell_hops",
-                    "fallback_hops", "missing_hops"))
-
-
-def stop_sequences(kept: DataFrame) -> DataFrame:
-    """Each direction's stop order read off the kept segments:
-    route_id, direction_id, chain_end, position (hops to the chain end),
-    stop_id, next_stop_id and the kept samples of that hop."""
-    edges = stop_chains(pair_histogram(kept).checkpoint()).checkpoint()
-    positions = stop_positions(edges)
-    nxt = edges.select(*RD, F.col("from_stop_id").alias("stop_id"),
-                       F.col("to_stop_id").alias("next_stop_id"), F.col("n").alias("hop_samples"))
-    return (positions.join(nxt, [*RD, "stop_id"], "left")
-            .select(*RD, "chain_end", "position", "stop_id", "next_stop_id", "hop_samples"))
+    question = ["route_id", *STOPS, "day_of_week", "hour_of_day"]
+    hop = F.explode(F.arrays_zip(F.expr("slice(way, 1, size(way) - 1)").alias("a"),
+                                 F.expr("slice(way, 2, size(way) - 1)").alias("b")))
+    hops = (asked.select(*question).distinct().where("day_of_week is not null")
+            .join(_ways(pairs, asked), ["route_id", *STOPS])
+            .select(*question, "direction_id", hop.alias("hop"))
+            .select(*[F.col(c).alias(f"asked_{c}") if c in STOPS else c for c in question], "direction_id",
+                    F.col("hop.a").alias("from_stop_id"), F.col("hop.b").alias("to_stop_id")))
+    of_cell = stats.select(*PAIR, "day_of_week", "hour_of_day", "median_seconds", "p10_seconds", "p90_seconds")
+    median, p10, p90 = (F.coalesce(f"{c}_seconds", f"pair_{c}_seconds") for c in ("median", "p10", "p90"))
+    total = F.sum(median)
+    answers = (hops.join(pairs, PAIR).join(of_cell, [*PAIR, "day_of_week", "hour_of_day"], "left")
+               .groupBy("route_id", *[F.col(f"asked_{c}").alias(c) for c in STOPS], "day_of_week", "hour_of_day",
+                        "direction_id")
+               .agg(F.count("*").alias("hops"), total.alias("chained_seconds"),
+                    (total - F.sqrt(F.sum(F.pow(median - p10, F.lit(2))))).alias("low_seconds"),
+                    (total + F.sqrt(F.sum(F.pow(p90 - median, F.lit(2))))).alias("high_seconds"),
+                    F.count("median_seconds").alias("cell_hops"),
+                    F.count_if(F.col("median_seconds").isNull()).alias("fallback_hops")))
+    return (asked.join(answers, question, "left")
+            .select("request_id", "direction_id", "hops", "chained_seconds", "low_seconds", "high_seconds",
+                    "cell_hops", "fallback_hops"))
+
+
+def stop_sequences(counted: DataFrame) -> DataFrame:
+    """Each direction's stop order: route_id, direction_id, chain_end, position
+    (hops to the chain end), stop_id, next_stop_id and the samples of that hop.
+
+    The most travelled pairs are linked first, each stop to one next stop and
+    from one previous stop. A loop is cut at its least travelled pair, and the
+    less used branch of a fork is a chain of its own, so every stop is listed once.
+    """
+    def order(pairs: pd.DataFrame) -> pd.DataFrame:
+        after: dict[str, tuple[str, int]] = {}
+        first_of: dict[str, str] = {}  # the chain's first stop, known at its last one
+        last_of: dict[str, str] = {}
+        pairs = pairs.sort_values(["pair_sample_count", *STOPS], ascending=[False, True, True])
+        for a, b, n in zip(pairs["from_stop_id"], pairs["to_stop_id"], pairs["pair_sample_count"]):
+            for stop in (a, b):
+                if stop not in after and stop not in first_of:
+                    first_of[stop] = last_of[stop] = stop
+            if a in first_of and b in last_of and first_of[a] != b:
+                after[a] = b, n
+                first, last = first_of.pop(a), last_of.pop(b)
+                first_of[last], last_of[first] = first, last
+        rows = []
+        for stop, last in last_of.items():
+            chain = [stop]
+            while chain[-1] != last:
+                chain.append(after[chain[-1]][0])
+            rows += [(last, len(chain) - 1 - i, s, *after.get(s, (None, None))) for i, s in enumerate(chain)]
+        out = pd.DataFrame(rows, columns=["chain_end", "position", "stop_id", "next_stop_id", "hop_samples"])
+        out["hop_samples"] = out["hop_samples"].astype("Int64")
+        return out.assign(**{c: pairs[c].iloc[0] for c in RD})
+
+    return pair_stats(counted).select(*PAIR, "pair_sample_count").groupBy(*RD).applyInPandas(
+        order, "route_id string, direction_id string, chain_end string, position long, stop_id string, "
+               "next_stop_id string, hop_samples long")

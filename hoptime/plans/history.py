@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hoptime.operators import analysis, chaining, cleaning, model, predict, reports
+from hoptime.operators.order_stats import COUNT, histogram_stats
+from hoptime.schemas import CELL
 from hoptime.session import configure, scratch_root
 from hoptime.sources.tables import read_table
 
@@ -161,9 +163,11 @@ def _stats_once(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
 
 
 def multi_hop_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Travel requests answered by chaining hop medians along each direction's stop order."""
-    stats, kept = _stats_once(spark, tables_dir)
-    return chaining.chained_travel_time(read_table(spark, tables_dir, "travel_requests"), kept, stats)
+    """Travel requests answered by chaining the observed stop pairs of each direction."""
+    scratch_root(spark)
+    counted = load_history(spark, tables_dir).counted.checkpoint()
+    stats = histogram_stats(counted.select(*CELL, "travel_time_seconds", COUNT), CELL, "travel_time_seconds", mad=False)
+    return chaining.chained_travel_time(read_table(spark, tables_dir, "travel_requests"), counted, stats)
 
 
 def travel_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,6 +186,4 @@ def travel_time_model_backtest(spark: SparkSession, tables_dir: str,
 
 def stop_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stop order of every route direction, derived from the clean log."""
-    h = load_history(spark, tables_dir)
-    scratch_root(spark)
-    return chaining.stop_sequences(cleaning.kept(h.clean))
+    return chaining.stop_sequences(load_history(spark, tables_dir).counted)
