@@ -46,27 +46,33 @@ def compress(ids: np.ndarray, smallest_count: int = 24, least_gain: float = 0.01
     known = np.zeros(0, dtype=np.int64)
     while len(symbols) > 1:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        cells = ((pairs * SPREAD) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+        cells = pairs * SPREAD
+        cells >>= np.uint64(64 - CELL_BITS)
+        cells = cells.view(np.int64)
         owner = np.zeros(1 << CELL_BITS, dtype=np.uint64)
         owner[cells] = pairs  # one pair of each cell is counted, others wait for a later pass
         own = owner[cells] == pairs
-        count = np.bincount(cells[own], minlength=1 << CELL_BITS)
+        count = np.bincount(cells[own], minlength=1 << CELL_BITS).astype(np.int32)
         count[count < smallest_count] = 0
-        weight = np.where(own, count[cells], 0)
+        weight = count[cells]
+        weight *= own
         # a pair yields to a more frequent one that overlaps it, and to an equal one on its left
         taken = weight > 0
         taken[1:] &= weight[1:] > weight[:-1]
-        again = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1  # one id many times over: every other pair
+        same = symbols[1:] == symbols[:-1]
+        again = np.flatnonzero(same[1:] & same[:-1]) + 1  # one id many times over: every other pair
         fresh = np.diff(again, prepend=-1) != 1
         nth = np.arange(len(again))
         second = again[(nth - np.maximum.accumulate(np.where(fresh, nth, 0))) % 2 == 1]
         taken[second] = weight[second] > 0
         taken[:-1] &= weight[:-1] >= weight[1:]
-        used = np.flatnonzero(np.bincount(cells[taken], minlength=1 << CELL_BITS) > 2)
+        at = np.flatnonzero(taken)
+        cell = cells[at]
+        used = np.flatnonzero(np.bincount(cell, minlength=1 << CELL_BITS) > 2)
         name = np.zeros(1 << CELL_BITS, dtype=np.uint32)
         name[used] = next_symbol + np.arange(len(used), dtype=np.uint32)
-        at = np.flatnonzero(taken)
-        at = at[name[cells[at]] > 0]
+        names = name[cell]
+        at, names = at[names > 0], names[names > 0]
         if len(at) < least_gain * len(symbols):
             break
         new = np.stack([owner[used] >> np.uint64(32), owner[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64)
@@ -76,7 +82,7 @@ def compress(ids: np.ndarray, smallest_count: int = 24, least_gain: float = 0.01
         lengths.append(part.sum(axis=1))
         known = np.concatenate([known, lengths[-1]])
         next_symbol += len(used)
-        symbols[at] = name[cells[at]]
+        symbols[at] = names
         stays = np.ones(len(symbols), dtype=bool)
         stays[at + 1] = False
         symbols = symbols[stays]
