@@ -4,8 +4,9 @@ Every text is reduced to two histograms: its characters by class and its
 common words. Both are compared with references of its language by
 Jensen-Shannon distance. The references are measured on the corpus itself:
 the median share of each bin over all different texts that pass the simple
-limits, so neither junk nor copies shift them. Short texts have unsteady
-histograms and are not judged by them.
+limits, so neither junk nor copies shift them. How far common words may stray
+is measured on the same texts, and always less than a text without any common
+word does. Short texts have unsteady histograms and are not judged by them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ COMMON_WORDS = {
     "es": "la que el los se del las un por con una su para al lo como no más es y",
 }
 VOCABULARY = sorted({w.encode() for words in COMMON_WORDS.values() for w in words.split()})
+LISTED = frozenset(VOCABULARY)
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -70,7 +72,7 @@ def measure(text: str) -> tuple:
     lines = [line for line in data.split(b"\n") if line.strip()]
     classes = np.bincount(_class_of[np.frombuffer(data, np.uint8)], minlength=CLASSES + 1)[:CLASSES]
     plain = data.translate(_words_only).split()
-    found = Counter(w for w in plain if len(w) < 5)
+    found = Counter(w for w in plain if w in LISTED)
     common = [found[w] for w in VOCABULARY]
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated_words(words),
@@ -92,26 +94,41 @@ def _scaled(histogram: Column) -> Column:
     return F.transform(histogram, lambda x: x / total)
 
 
-def references(features: DataFrame, least_words: int) -> DataFrame:
-    """One row per known language: the median share of every bin, scaled to sum to 1."""
+def references(features: DataFrame, least_words: int, word_spreads: float) -> DataFrame:
+    """One row per known language: the median share of every bin, scaled to sum to 1, and the limit of word distance.
+
+    The limit lies ``word_spreads`` standard deviations above the median
+    distance, the deviation taken from the upper quartile. It stays between 0.6
+    and 0.9 of the distance of a text without common words, so that such a text
+    always exceeds it and a few texts that are much alike do not narrow it.
+    """
     fit = (features.where(F.col("lang").isin(*COMMON_WORDS) & ~F.col("base_failed") & (F.col("n_words") >= least_words))
            .dropDuplicates(["text_key"]))
     bins = {"classes": CLASSES, "common": len(VOCABULARY) + 1}
     medians = fit.groupBy("lang").agg(*[
         F.array(*[F.percentile_approx(F.col(name)[i], 0.5, 1000) for i in range(n)]).alias(name)
         for name, n in bins.items()])
-    return medians.select("lang", *[_scaled(F.col(name)).alias(f"usual_{name}") for name in bins])
+    usual = medians.select("lang", *[_scaled(F.col(name)).alias(f"usual_{name}") for name in bins])
+    none = F.array(*[F.lit(0.0)] * len(VOCABULARY), F.lit(1.0))
+    spread = (fit.join(F.broadcast(usual), "lang").groupBy("lang")
+              .agg(F.percentile_approx(js_distance(F.col("common"), F.col("usual_common")), [0.5, 0.75], 1000).alias("d")))
+    middle, upper = F.col("d")[0], F.col("d")[1]
+    bare = js_distance(none, F.col("usual_common"))
+    limit = F.least(0.9 * bare, F.greatest(0.6 * bare, middle + word_spreads * (upper - middle) / 0.6745))
+    return usual.join(F.broadcast(spread), "lang").select(*usual.columns, limit.alias("most_word_distance"))
 
 
 def judge_quality(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   base_words: int = 50, least_words: int = 100, most_class_distance: float = 0.2,
-                  most_word_distance: float = 0.45) -> DataFrame:
+                  word_spreads: float = 3.0) -> DataFrame:
     """Counts, distances and a verdict for every document.
 
     ``base_failed``: fewer than ``base_words`` words, or more than half of
     them in repeated three-word windows. Otherwise a text of at least
     ``least_words`` words is kept if both its distances to the reference of
-    its language stay within the limits. Texts in a language without a
+    its language stay within the limits: ``most_class_distance`` for characters,
+    and for common words ``word_spreads`` standard deviations above what is
+    usual in the language. Texts in a language without a
     reference, or without a language, are kept.
 
     A null text counts as empty and fails; repeated rows are judged each; an
@@ -131,12 +148,12 @@ def judge_quality(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     features = (df.select(F.col(id_col).cast("long").alias("id"), F.col(lang_col).cast("string").alias("lang"),
                           F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
                 .mapInArrow(run, FEATURES_SQL).withColumn("base_failed", failed).checkpoint())
-    usual = references(features, 2 * base_words)  # at most one row per language of COMMON_WORDS
+    usual = references(features, 2 * base_words, word_spreads)  # at most one row per language of COMMON_WORDS
     judged = features.join(F.broadcast(usual), "lang", "left").withColumns({
         "class_distance": js_distance(F.col("classes"), F.col("usual_classes")),
         "word_distance": js_distance(F.col("common"), F.col("usual_common"))})
     strange = (F.col("n_words") >= least_words) & (
-        (F.col("class_distance") > most_class_distance) | (F.col("word_distance") > most_word_distance))
+        (F.col("class_distance") > most_class_distance) | (F.col("word_distance") > F.col("most_word_distance")))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).alias("kept"),
                          "class_distance", "word_distance")

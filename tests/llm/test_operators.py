@@ -104,6 +104,23 @@ def test_quality_counts_and_verdicts(spark, nothing):
     assert quality.judge_quality(nothing).collect() == []
 
 
+def test_quality_rejects_clean_text_without_common_words(spark):
+    """Made-up sentences: a keyword list with ordinary letters and marks is no prose of its language."""
+    def sentences(seed: int, share: float, common: str) -> str:
+        pick = random.Random(seed)
+        words = [pick.choice(common.split()) if pick.random() < share else
+                 "".join(pick.choices("bcdfglmnprstv", k=3)) + pick.choice("aeiou") + "ra" for _ in range(400)]
+        return " ".join(" ".join(words[i:i + 10]).capitalize() + "." for i in range(0, 400, 10))
+
+    rows = [(100 * n + i, sentences(100 * n + i, 0.0 if i >= 40 else 0.3, common), lang)
+            for n, (lang, common) in enumerate(quality.COMMON_WORDS.items()) for i in range(44)]
+    out = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in out if not r["kept"]} == {i for i, _, _ in rows if i % 100 >= 40}
+    assert not any(r["base_failed"] for r in out)
+    nicht = quality.VOCABULARY.index(b"nicht")
+    assert quality.measure("Das ist nicht gut")[-1][nicht] == 0.25
+
+
 def test_toxicity_generalises_to_unseen_spellings(spark, nothing):
     # "grumblefoo" stands for an insult here
     rows = [(i, prose(i, 40) + (f" grumblefoo{SYLLABLES[i % 8]} grumblefoo" if i % 5 == 0 else ""), int(i % 5 == 0))
