@@ -4,7 +4,9 @@ Every shingle of a document arrives in random registers at the times of a
 Poisson process whose rate is the shingle's weight. The first arrival in each
 register makes the signature; a shingle whose next arrival comes after the
 last register's first one can stop. Two signatures agree in a register with
-the probability Jaccard similarity of the documents.
+the probability Jaccard similarity of the documents. Links are defined on plain
+sets of shingles, so repetition adds at most a quarter to a weight: a line that
+only one of two near copies repeats does not keep them apart.
 
 Signatures are cut into bands. Documents that share a band are not compared
 in all pairs: each is first compared with the band's most central member and
@@ -45,6 +47,11 @@ def shingles(text: str, words: int) -> np.ndarray:
     return Substrings(data).hash(starts[:len(starts) - size + 1], ends[size - 1:])
 
 
+def damped(counts: np.ndarray) -> np.ndarray:
+    """Weights from 1 to 1.25 that grow with the counts."""
+    return 1.25 - 0.25 / counts
+
+
 def signature(items: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
     """ProbMinHash: the item that arrives first in every register."""
     first = np.full(registers, np.inf)
@@ -183,8 +190,8 @@ def near_duplicates(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
         out = RowBuffer(SIGNED)
         for batch in batches:
             for doc_id, key, text in zip(batch["id"].to_pylist(), batch["copy_of"].to_pylist(), texts_of(batch["text"])):
-                items, weights = counted(shingles(text, words))
-                first = signature(items, weights.astype(float), bands * rows).reshape(bands, rows)
+                items, counts = counted(shingles(text, words))
+                first = signature(items, damped(counts), bands * rows).reshape(bands, rows)
                 keys = np.zeros(bands, dtype=np.uint64)
                 for column in first.T:
                     keys = mix(keys ^ column, 3)

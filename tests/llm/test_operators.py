@@ -210,6 +210,16 @@ def test_near_duplicate_chains_stay_whole(spark):
     assert out == {i: i // 1000 * 1000 for i, _ in rows}
 
 
+def test_near_duplicates_may_differ_in_repetition(spark):
+    """Made-up pairs: the second text repeats one line of the first two hundred times."""
+    rows = []
+    for i in range(0, 40, 2):
+        words = prose(300 + i, 200).split()
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words + words[-8:] * 200))]
+    out = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in out} == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_sketches_of_similar_texts_look_alike():
     rng = np.random.default_rng(5)
     for size in (1, 30, 300, 5000):
