@@ -42,6 +42,8 @@ def runs_of(data: np.ndarray) -> np.ndarray:
 
 def _per_document(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted runs and sorted word hashes of a block, each with the number of its document in the last bits."""
+    if len(texts) > 1 << int(DOC_BITS):
+        raise ValueError(f"a block of {len(texts)} rows is too large to number its documents")
     runs, words = [], []
     for i, text in enumerate(texts.to_pylist()):
         data = np.frombuffer(text.encode().lower(), dtype=np.uint8)

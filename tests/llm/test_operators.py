@@ -244,6 +244,13 @@ def test_language_model_prefers_its_own_kind_of_text(spark, nothing):
     assert (10 ** language_model.score_runs(runs, counts)).sum() == pytest.approx(1)
 
 
+def test_many_equal_rows_without_id_are_scored_each(spark):
+    table = spark.range(70_000).selectExpr("cast(null as long) doc_id", "if(id % 2 = 0, 'ab', 'a b c') text")
+    table = table.unionByName(spark.range(70_000).selectExpr("cast(null as long) doc_id", "'x y' text"))
+    out = language_model.score_texts(table, F.lit(False)).groupBy("n_tokens").count().collect()
+    assert {r["n_tokens"]: r["count"] for r in out} == {2: 35_000, 4: 35_000, 3: 70_000}
+
+
 def test_search_equals_brute_force(spark):
     pick = np.random.default_rng(3)
     vectors = np.round(pick.normal(size=(300, 12)), 1)
