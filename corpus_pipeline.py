@@ -17,38 +17,45 @@ from hoptime.llm.near_duplicates import near_duplicates
 from hoptime.llm.packing import pack_examples
 from hoptime.llm.quality import judge_quality
 from hoptime.llm.repeated_passages import cut_repeated_passages
+from hoptime.llm.row_keys import with_row_keys
 from hoptime.llm.tokens import tokenizer_file
 from hoptime.llm.toxicity import fit_toxicity, score_toxicity
 from hoptime.session import new_run_dir
 from hoptime.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not rejected; those without an id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+KEY = "_row_key"  # verdicts hold for rows, as ids may be missing or shared
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows whose key is not among the ids of ``rejected``."""
+    return keyed.join(rejected.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifier, fit on the labelled ones, does not reject."""
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return _without(docs, score_toxicity(docs, model).where("predicted = 1"))
+    keyed = with_row_keys(docs, "doc_id", KEY)
+    return _without(keyed, score_toxicity(keyed, model, id_col=KEY).where("predicted = 1"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, judge_quality(docs).where("not kept"))
+    keyed = with_row_keys(docs, "doc_id", KEY)
+    return _without(keyed, judge_quality(keyed, id_col=KEY).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> class_id"))
+    keyed = with_row_keys(docs, "doc_id", KEY)
+    return _without(keyed, near_duplicates(keyed, id_col=KEY).where("doc_id <> class_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one holds."""
     text = F.col("kept").cast("string")
     new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return cut_repeated_passages(docs, whole_characters=True).select(
+    return cut_repeated_passages(with_row_keys(docs, "doc_id", KEY), id_col=KEY, whole_characters=True).select(
         *[new[c].alias(c) if c in new else F.col(f"document.`{c}`") for c in docs.columns])
 
 
