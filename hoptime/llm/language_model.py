@@ -8,8 +8,9 @@ shortest to equal chances for what is left. Every different byte seen in a
 context gives half an occurrence to its escape.
 
 The probability of a byte depends on the five before it only, so each
-distinct run of six bytes is scored once for the whole corpus. The trie is
-split by the last two bytes of the contexts.
+distinct run of six bytes is scored once for the whole corpus. Its counts are
+first summed over all blocks, spread by the whole run. Only the distinct runs
+then meet by the last two bytes of their contexts, where the trie is split.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptime.llm.blocks import ask_corpus, finish_blocks, in_blocks
+from hoptime.llm.blocks import finish_blocks, in_blocks
 from hoptime.llm.rolling import Substrings, mix, word_bounds
 
 CONTEXT, SHORTEST = 5, 2
@@ -27,6 +28,8 @@ START, END = 0xFE, 0xFF  # never part of UTF-8
 DOC_BITS = np.uint64(16)
 
 QUESTIONS = "block int, part int, runs binary, run_counts binary, words binary, word_counts binary"
+SUMMED = "part int, contexts int, runs binary, run_counts binary"
+SCORED = "part int, runs binary, run_scores binary"
 ANSWERS = "block int, part int, run_scores binary, word_counts binary, all_words long, different_words long"
 SCORES = ("doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
@@ -100,6 +103,39 @@ def score_runs(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return total
 
 
+def part_of(keys: np.ndarray, parts: int, salt: int = 0) -> np.ndarray:
+    """The part that collects each key from all blocks."""
+    return (mix(keys, salt) % np.uint64(parts)).astype(np.int64)
+
+
+def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def sum_runs(asked: pa.Table, parts: int) -> pa.Table:
+    """Each distinct run of one part once, with its count in all blocks, by the two nearest bytes of its context."""
+    rows, keys = [], _joined(asked["runs"], "<u8")
+    if len(keys):
+        runs, counts, _ = _summed(keys, _joined(asked["run_counts"], "<u4").astype(np.int64))
+        contexts = part_of(runs >> np.uint64(32), parts, 2)
+        order = np.argsort(contexts, kind="stable")
+        first = _distinct(contexts[order])
+        rows = [(asked["part"][0].as_py(), int(contexts[at[0]]), runs[at].tobytes(), counts[at].tobytes())
+                for at in np.split(order, first[1:])]
+    return pa.table([pa.array([row[i] for row in rows], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+                    names=["part", "contexts", "runs", "run_counts"])
+
+
+def score_contexts(summed: pa.Table) -> pa.Table:
+    """Scores of distinct runs, given with all others of their contexts."""
+    runs = _joined(summed["runs"], "<u8")
+    order, scores = np.argsort(runs), np.empty(len(runs))
+    scores[order] = score_runs(runs[order], _joined(summed["run_counts"], "<i8")[order])
+    cut = np.cumsum([len(x) // 8 for x in summed["runs"].to_pylist()])[:-1]
+    return pa.table([summed["part"], summed["runs"], pa.array([x.tobytes() for x in np.split(scores, cut)], pa.binary())],
+                    names=["part", "runs", "run_scores"])
+
+
 def score_texts(df: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text",
                 parts_per_block: float = 1.0) -> DataFrame:
     """Score every text with PPM and with a smoothed word frequency model.
@@ -118,17 +154,13 @@ def score_texts(df: DataFrame, training: Column, *, id_col: str = "doc_id", text
     docs = docs.withColumn("trains", F.coalesce(training, F.lit(False)))
     parts = max(1, round(blocks * parts_per_block))
 
-    def split(keys: np.ndarray, kind: int) -> np.ndarray:
-        whole = keys >> np.uint64(32) if kind == 0 else keys  # the two nearest context bytes, or the word
-        return (mix(whole, kind) % np.uint64(parts)).astype(np.int64)
-
     def tables(block: pa.Table) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For runs and for words: all with their document, where distinct ones begin, these, and their parts."""
         out = []
         for kind, all_of in enumerate(_per_document(block["text"])):
             keys = all_of >> DOC_BITS
             first = _distinct(keys)
-            out.append((all_of, first, keys[first], split(keys[first], kind)))
+            out.append((all_of, first, keys[first], part_of(keys[first], parts, kind)))
         return out
 
     def ask(block: pa.Table) -> pa.Table:
@@ -144,20 +176,19 @@ def score_texts(df: DataFrame, training: Column, *, id_col: str = "doc_id", text
                          *(pa.array(c, pa.binary()) for c in columns)],
                         names=["block", "part", "runs", "run_counts", "words", "word_counts"])
 
-    def answer(asked: pa.Table) -> pa.Table:
-        out = []
-        for keys_col, counts_col, scored in (("runs", "run_counts", True), ("words", "word_counts", False)):
-            keys = [np.frombuffer(x, "<u8") for x in asked[keys_col].to_pylist()]
-            counts = np.concatenate([np.frombuffer(x, "<u4") for x in asked[counts_col].to_pylist()])
-            if not len(counts):
-                out.append([b""] * len(keys))
-                total, different = 0, 0
-                continue
-            distinct, sums, place = _summed(np.concatenate(keys), counts.astype(np.int64))
+    def answer(asked: pa.Table, scored: pa.Table) -> pa.Table:
+        runs, scores = _joined(scored["runs"], "<u8"), _joined(scored["run_scores"], "<f8")
+        order = np.argsort(runs)
+        runs, scores = runs[order], scores[order]
+        out = [[scores[np.searchsorted(runs, np.frombuffer(x, "<u8"))].tobytes() for x in asked["runs"].to_pylist()]]
+        words, total, different = _joined(asked["words"], "<u8"), 0, 0
+        if len(words):
+            _, sums, place = _summed(words, _joined(asked["word_counts"], "<u4").astype("<i8"))
             total, different = int(sums.sum()), int((sums > 0).sum())
-            values = score_runs(distinct, sums) if scored else sums.astype("<i8")
-            cut = np.cumsum([len(k) for k in keys])[:-1]
-            out.append([x.tobytes() for x in np.split(values[place], cut)])
+            cut = np.cumsum([len(x) // 8 for x in asked["words"].to_pylist()])[:-1]
+            out.append([x.tobytes() for x in np.split(sums[place], cut)])
+        else:
+            out.append([b""] * len(asked))
         n = len(asked)
         return pa.table([asked["block"], asked["part"], pa.array(out[0], pa.binary()), pa.array(out[1], pa.binary()),
                          pa.array([total] * n, pa.int64()), pa.array([different] * n, pa.int64())],
@@ -180,4 +211,8 @@ def score_texts(df: DataFrame, training: Column, *, id_col: str = "doc_id", text
                          pa.array([trained] * n, pa.int64()), pa.array(base), pa.array(np.bincount(doc, log_p, n))],
                         names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return finish_blocks(docs, ask_corpus(docs, ask, QUESTIONS, answer, ANSWERS), finish, SCORES)
+    asked = docs.groupBy("block").applyInArrow(ask, QUESTIONS)
+    scored = (asked.groupBy("part").applyInArrow(lambda rows: sum_runs(rows, parts), SUMMED)
+              .groupBy("contexts").applyInArrow(score_contexts, SCORED))
+    answers = asked.groupBy("part").cogroup(scored.groupBy("part")).applyInArrow(answer, ANSWERS)
+    return finish_blocks(docs, answers, finish, SCORES)

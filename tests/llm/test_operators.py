@@ -6,10 +6,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hoptime.llm import (language_model, near_duplicates, packing, quality, repeated_passages, search, sharding,
+from hoptime.llm import (blocks, language_model, near_duplicates, packing, quality, repeated_passages, search, sharding,
                          token_files, toxicity, transducer)
 from hoptime.llm.repair import compress, decode_range, expand
 from hoptime.llm.suffix_array import suffix_array
@@ -244,6 +245,22 @@ def test_language_model_prefers_its_own_kind_of_text(spark, nothing):
     assert (10 ** language_model.score_runs(runs, counts)).sum() == pytest.approx(1)
 
 
+def test_runs_of_one_context_meet_only_once_each(spark, monkeypatch):
+    runs = np.array([int.from_bytes(b"e " + bytes([a, b, 99, 100]), "big") for a in range(99) for b in range(99)], np.uint64)
+    sizes = np.bincount(language_model.part_of(runs, 16), minlength=16)
+    assert sizes.max() < 1.3 * sizes.mean()
+    asked = pa.table({"part": [3] * 50, "runs": [runs.tobytes()] * 50, "run_counts": [np.full(len(runs), 2, "<u4").tobytes()] * 50})
+    summed = language_model.sum_runs(asked, 16)
+    assert summed["runs"].to_pylist() == [runs.tobytes()]
+    assert set(np.frombuffer(summed["run_counts"][0].as_py(), "<i8")) == {100}
+    # many blocks give the scores of a single one
+    table = spark.createDataFrame([(i, prose(i, 80)) for i in range(60)], "doc_id long, text string")
+    score = lambda: {r["doc_id"]: pytest.approx(tuple(r)) for r in language_model.score_texts(table, F.col("id") < 40).collect()}
+    whole = score()
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 7)
+    assert {i: tuple(r.expected) for i, r in score().items()} == whole
+
+
 def test_many_equal_rows_without_id_are_scored_each(spark):
     table = spark.range(70_000).selectExpr("cast(null as long) doc_id", "if(id % 2 = 0, 'ab', 'a b c') text")
     table = table.unionByName(spark.range(70_000).selectExpr("cast(null as long) doc_id", "'x y' text"))
