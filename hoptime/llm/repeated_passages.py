@@ -3,7 +3,9 @@
 A string of ``length`` bytes is represented by one of its shorter pieces, the
 one with the smallest hash, so equal strings have equal pieces wherever they
 stand. First the corpus is asked which pieces occur in more than one document.
-Only the stretches around those pieces are then brought together by piece. A
+Only the stretches around those pieces are then brought together by piece, equal
+ones of a block once, for the smallest id that holds them: all later holders in
+the block repeat that one, so a common passage does not crowd its piece. A
 suffix array over them puts equal strings next to each other, and every string
 whose neighbours include an earlier document is cut.
 """
@@ -37,11 +39,12 @@ class Stretches:
     def __init__(self, data: np.ndarray, length: int):
         self.length = length
         self.first = self.last = self.place = np.zeros(0, dtype=np.int64)
-        self.pieces = np.zeros(0, dtype=np.uint64)
+        self.pieces = self.whole = np.zeros(0, dtype=np.uint64)
         strings = len(data) - length + 1
         if strings <= 0:
             return
-        hashes = Substrings(data).all_of(PIECE)
+        substrings = Substrings(data)
+        hashes = substrings.all_of(PIECE)
         least, best, span, width = hashes, np.arange(len(hashes)), 1, length - PIECE + 1
         while span < width:  # the smallest hash among ``span`` pieces and its place, the first if equal
             step = min(span, width - span)
@@ -52,6 +55,16 @@ class Stretches:
         self.last = np.append(self.first[1:], strings) - 1
         self.place = best[self.first]
         self.pieces = hashes[self.place]
+        self.whole = substrings.hash(self.first, self.last + length)
+
+
+def first_holders(whole: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct stretch stands with its smallest id, and for every stretch the number of its distinct one."""
+    order = np.lexsort((ids, whole))
+    new = np.concatenate([[True], whole[order][1:] != whole[order][:-1]])[:len(whole)]
+    number = np.empty(len(whole), dtype=np.int64)
+    number[order] = np.cumsum(new) - 1
+    return order[new], number
 
 
 def _by_part(part: np.ndarray, parts: int) -> list[np.ndarray]:
@@ -170,12 +183,12 @@ def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: st
         return pa.table([asked["block"], asked["part"], pa.array(out, pa.binary())], names=["block", "part", "shared"])
 
     def shared_stretches(block: pa.Table, answers: pa.Table) -> tuple:
-        """Documents, stretches and parts of the block whose piece is shared."""
+        """Texts, and of all stretches whose piece is shared: document, id, bounds, piece and hash."""
         texts = buffers(block)
         cuts = [Stretches(data, length) for data in texts]
         doc = np.repeat(np.arange(len(texts)), [len(c.pieces) for c in cuts])
-        pieces, first, last, place = (np.concatenate([getattr(c, name) for c in cuts])
-                                      for name in ("pieces", "first", "last", "place"))
+        pieces, first, last, place, whole = (np.concatenate([getattr(c, name) for c in cuts])
+                                             for name in ("pieces", "first", "last", "place", "whole"))
         distinct = counted(pieces)[0]
         flags = np.zeros(len(distinct), dtype=bool)
         replies = {row["part"]: row["shared"] for row in answers.to_pylist()}
@@ -185,7 +198,8 @@ def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: st
         wanted = distinct[flags]
         at = np.minimum(np.searchsorted(wanted, pieces), max(0, len(wanted) - 1))
         keep = np.flatnonzero(wanted[at] == pieces) if len(wanted) else np.zeros(0, int)
-        return texts, doc[keep], first[keep], last[keep], place[keep], pieces[keep]
+        ids = np.array([latest if i is None else i for i in block["id"].to_pylist()], dtype="<i8")
+        return texts, doc[keep], ids[doc[keep]], first[keep], last[keep], place[keep], pieces[keep], whole[keep]
 
     def in_order(block: pa.Table) -> pa.Table:
         """Rows arrive in any order, but ``show`` and ``cut`` must see the same one."""
@@ -193,14 +207,15 @@ def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: st
 
     def show(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = in_order(block)
-        texts, doc, first, last, place, pieces = shared_stretches(block, answers)
-        ids = np.array([latest if i is None else i for i in block["id"].to_pylist()], dtype="<i8")
+        texts, doc, ids, first, last, place, pieces, whole = shared_stretches(block, answers)
+        holders, _ = first_holders(whole, ids)
+        doc, ids, first, last, place, pieces = (x[holders] for x in (doc, ids, first, last, place, pieces))
         raw = [data.tobytes() for data in texts]
         rows = []
         for number, at in enumerate(_by_part(part_of(pieces), parts)):
             stretches = [raw[d][a:p] + MARK + raw[d][p + PIECE:b + length] for d, a, p, b in zip(
                 doc[at].tolist(), first[at].tolist(), place[at].tolist(), last[at].tolist())]
-            rows.append((block["block"][0].as_py(), number, pieces[at].tobytes(), ids[doc[at]].tobytes(),
+            rows.append((block["block"][0].as_py(), number, pieces[at].tobytes(), ids[at].tobytes(),
                          np.array([len(s) for s in stretches], dtype="<u1").tobytes(), b"".join(stretches)))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), *[pa.binary()] * 4))],
                         names=["block", "part", "pieces", "docs", "lengths", "bytes"])
@@ -221,12 +236,15 @@ def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: st
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = in_order(block)
         flags = answers.filter(pc.is_valid(answers["shared"]))
-        texts, doc, first, _, _, pieces = shared_stretches(block, flags)
+        texts, doc, ids, first, last, _, pieces, whole = shared_stretches(block, flags)
+        holders, number_of = first_holders(whole, ids)
         covered = {row["part"]: row["covered"] for row in answers.to_pylist() if row["covered"] is not None}
-        bits = np.zeros(len(pieces), dtype=np.uint64)
-        for number, at in enumerate(_by_part(part_of(pieces), parts)):
+        bits = np.zeros(len(holders), dtype=np.uint64)
+        for number, at in enumerate(_by_part(part_of(pieces[holders]), parts)):
             if len(at):
                 bits[at] = np.frombuffer(covered[number], "<u8")
+        all_strings = np.uint64(0xFFFFFFFFFFFFFFFF) >> (63 - (last - first)).astype(np.uint64)
+        bits = np.where(ids > ids[holders][number_of], all_strings, bits[number_of])
         string = np.arange(length - PIECE + 1, dtype=np.uint64)
         row, offset = np.nonzero((bits[:, None] >> string) & np.uint64(1))
         begins, of = first[row] + offset, doc[row]

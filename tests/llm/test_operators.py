@@ -192,6 +192,20 @@ def test_repeated_passages_are_cut_exactly(docs, nothing):
     assert repeated_passages.cut_repeated_passages(nothing).collect() == []
 
 
+def test_copies_of_a_stretch_are_sent_once(spark):
+    found = repeated_passages.Stretches(np.frombuffer(BASE.encode(), np.uint8), 50)
+    copies, ids = np.tile(found.whole, 40), np.repeat(np.arange(40)[::-1], len(found.whole))
+    holders, number = repeated_passages.first_holders(copies, ids)
+    assert len(holders) == len(set(found.whole.tolist())) and set(ids[holders]) == {0}
+    assert (copies[holders][number] == copies).all()
+    # made-up texts around one passage: only its first holder keeps it, whatever the order of rows
+    passage = prose(70, 40)
+    rows = [(i, f"{prose(400 + i, 30)} #{i}# {passage} %{i}%") for i in range(60)][::-1]
+    out = repeated_passages.cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r["doc_id"] for r in out if passage.encode() in bytes(r["kept"])] == [0]
+    assert all(r["n_removed"] >= len(passage) for r in out if r["doc_id"])
+
+
 def test_near_duplicates_share_a_group(docs, nothing):
     out = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()}
     assert out == {i: {2: 1, 3: 1, 7: 6}.get(i, i) for i, _ in TEXTS}
