@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptime.llm import (language_model, near_duplicates, packing, quality, repeated_passages, search, sharding,
-                         token_files, toxicity, transducer)
+                         token_alignment, token_files, toxicity, transducer)
 from hoptime.llm.tokens import tokenizer_file
 from hoptime.session import new_run_dir
 from hoptime.sources.tables import read_table
@@ -93,3 +93,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What stays of every document once passages of earlier documents are cut."""
     texts = repeated_passages.cut_repeated_passages(read_table(spark, tables_dir, "documents"))
     return texts.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with a checksum of the groups they form."""
+    aligned = token_alignment.align_tokenizers(read_table(spark, tables_dir, "documents"),
+                                               tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", checksum).drop("groups")

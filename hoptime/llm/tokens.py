@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 
 import numpy as np
 import tiktoken
@@ -40,12 +41,42 @@ def load_encoding(path: str) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
+# The split pattern gives up on about a million spaces in a row, so runs of this length are cut out before it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
+def _encode_around_space(encoding: tiktoken.Encoding, text: str, special: str | set[str]) -> list[int]:
+    """Ids of a text with very long runs of white space, the same as without cutting it.
+
+    The pattern takes such a run whole at the end of a text and before a
+    special token. Otherwise its last character belongs to what follows.
+    """
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        ends = run.end() == len(text) or special and text.startswith(tuple(encoding.special_tokens_set), run.end())
+        end = run.end() - (not ends)
+        ids += encoding.encode(text[start:run.start()], allowed_special=special, disallowed_special=())
+        ids += encoding._encode_single_piece(text[run.start():end].encode())
+        start = end
+    return ids + encoding.encode(text[start:], allowed_special=special, disallowed_special=())
+
+
 def encode(encoding: tiktoken.Encoding, text: str, end_id: int | None = None) -> np.ndarray:
     """Ids of a text as little-endian 32-bit integers, with an end id if given.
 
     The string of a special token inside the text becomes that token.
     """
-    ids = encoding.encode(text, allowed_special="all")
+    if len(text) >= 100_000 and LONG_SPACE.search(text):
+        ids = _encode_around_space(encoding, text, "all")
+    else:
+        ids = encoding.encode(text, allowed_special="all")
     if end_id is not None:
         ids.append(end_id)
     return np.array(ids, dtype="<u4")
+
+
+def encode_plain(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The same, with strings of special tokens taken as any other text."""
+    if len(text) >= 100_000 and LONG_SPACE.search(text):
+        return np.array(_encode_around_space(encoding, text, set()), dtype="<u4")
+    return np.array(encoding.encode_ordinary(text), dtype="<u4")
