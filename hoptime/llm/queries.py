@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptime.llm import (language_model, near_duplicates, packing, quality, repeated_passages, search, sharding,
-                         token_alignment, token_files, toxicity, transducer)
+from hoptime.llm import (language_model, near_duplicates, packing, quality, repeated_passages, repeated_words, search,
+                         sharding, token_alignment, token_files, toxicity, transducer)
 from hoptime.llm.tokens import tokenizer_file
 from hoptime.session import new_run_dir
 from hoptime.sources.tables import read_table
@@ -101,3 +101,9 @@ def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return aligned.withColumn("groups_sha256", checksum).drop("groups")
+
+
+def documents_without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once runs of 20 words that occur earlier are removed."""
+    texts = repeated_words.cut_repeated_words(read_table(spark, tables_dir, "documents"))
+    return texts.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
