@@ -1,12 +1,13 @@
 """How the tokens of two tokenizers correspond, over a whole corpus.
 
 Both tokenizers cut the same bytes. Where they cut at the same place, a group
-of tokens ends; two tokens are linked if they share bytes. The first pass over
-the documents finds the linked id pairs and counts them task by task. The
-distinct pairs get a minimal perfect hash, so counts are plain vectors without
-keys, which are summed as a tree. The second pass aligns the documents again
-and looks the counts up; the pairs stored beside the vector are compared, so a
-pair is never taken for another.
+of tokens ends; two tokens are linked if they share bytes. Texts are encoded
+once and their ids stored, two bytes each. The first pass over these finds the
+linked id pairs and counts them task by task. The distinct pairs get a minimal
+perfect hash, so counts are plain vectors without keys, which are summed as a
+tree. The second pass aligns the documents again and looks the counts up; the
+pairs stored beside the vector are compared, so a pair is never taken for
+another.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from hoptime.session import new_run_dir
 CHUNK_BYTES = 1 << 20  # text that is aligned in one go
 HELD_PAIRS = 1 << 20  # distinct pairs that a task counts before it hands them on
 B_BITS = np.uint64(32)
+ENCODED = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("a", pa.binary()), ("b", pa.binary())])
 ALIGNED = pa.schema([*((c, pa.int64()) for c in (
     "row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")), ("groups", pa.string())])
 
@@ -64,6 +66,32 @@ def _written(a_size: int, b_size: int) -> list[str]:
     return [f"{i}{mark}" for size, marks in ((a_size, ",|"), (b_size, ",;")) for i in range(size) for mark in marks]
 
 
+def _unsigned(size: int) -> str:
+    """The smallest type that holds all ids of a vocabulary."""
+    return "<u2" if size <= 1 << 16 else "<u4"
+
+
+def encode_both(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
+    """Ids of every text by both tokenizers as packed arrays, empty unless both keep its bytes."""
+    types = [_unsigned(len(byte_level_tokens(a_file))), _unsigned(len(piece_tokens(b_file)[1]))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = RowBuffer(ENCODED)
+        encoding, (model, b_bytes) = load_encoding(a_file), piece_tokens(b_file)
+        for rows, texts in _chunks(batches):
+            for row, text, pieces in zip(rows, texts, model.encode(texts, num_threads=1)):
+                ids, raw = np.zeros(0), b" " + text.encode()
+                if text and b"".join(map(b_bytes.__getitem__, pieces)) == raw:  # byte-level ids keep all bytes
+                    ids = encode_plain(encoding, " " + text)
+                else:
+                    pieces = []
+                a, b = ids.astype(types[0]).tobytes(), np.array(pieces, dtype=types[1]).tobytes()
+                yield from out.add((*row, a, b), len(a) + len(b) + 80)
+        yield from out.flush()
+
+    return docs.mapInArrow(run, "row long, doc_id long, a binary, b binary")
+
+
 @dataclass
 class Alignment:
     """The tokens of several texts, one after the other, and where they meet."""
@@ -77,32 +105,34 @@ class Alignment:
     text_ends: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[str], a_file: str, b_file: str) -> "Alignment":
-        encoding, a_bytes = load_encoding(a_file), byte_level_tokens(a_file)
-        model, b_bytes = piece_tokens(b_file)
-        a, b, sizes = [], [], []
-        for text, pieces in zip(texts, model.encode(texts, num_threads=1)):
-            raw = b" " + text.encode()
-            ids = encode_plain(encoding, " " + text) if text else np.zeros(0, dtype="<u4")
-            same = (text != "" and b"".join(map(b_bytes.__getitem__, pieces)) == raw
-                    and b"".join(map(a_bytes.__getitem__, ids.tolist())) == raw)
-            a.append(ids if same else ids[:0])
-            b.append(np.array(pieces if same else [], dtype="<u4"))
-            sizes.append(len(raw) if same else 0)
-        a_all, b_all = np.concatenate(a), np.concatenate(b)
-        return cls(a_all, b_all, np.array([len(x) for x in a]), np.array([len(x) for x in b]),
-                   np.cumsum(_sizes(byte_level_tokens, a_file)[a_all]), np.cumsum(_sizes(piece_tokens, b_file)[b_all]),
-                   np.cumsum(sizes))
+    def of(cls, encoded: pa.RecordBatch, a_file: str, b_file: str) -> "Alignment":
+        ids, counts, ends = [], [], []
+        for column, tokens_of, path in (("a", byte_level_tokens, a_file), ("b", piece_tokens, b_file)):
+            sizes = _sizes(tokens_of, path)
+            kind = np.dtype(_unsigned(len(sizes)))
+            packed = encoded[column].to_pylist()
+            ids.append(np.frombuffer(b"".join(packed), kind))
+            counts.append(np.array([len(x) // kind.itemsize for x in packed]))
+            ends.append(np.cumsum(sizes[ids[-1]]))
+        text_ends = np.concatenate([[0], ends[0]])[np.cumsum(counts[0])]
+        return cls(*ids, *counts, *ends, text_ends)
+
+    @functools.cached_property
+    def _cuts(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each byte, whether a token of A and of B ends before it."""
+        cuts = np.zeros((2, int(self.text_ends[-1]) + 1 if len(self.text_ends) else 1), dtype=bool)
+        cuts[0, self.a_ends] = cuts[1, self.b_ends] = True
+        return cuts[0], cuts[1]
 
     @functools.cached_property
     def meets(self) -> np.ndarray:
         """Where tokens of both end."""
-        return np.intersect1d(self.a_ends, self.b_ends, assume_unique=True)
+        return np.flatnonzero(self._cuts[0] & self._cuts[1])
 
     @functools.cached_property
     def link_ends(self) -> np.ndarray:
         """Where the shared bytes of each link end: wherever a token of either does."""
-        return np.union1d(self.a_ends, self.b_ends)
+        return np.flatnonzero(self._cuts[0] | self._cuts[1])
 
     def pairs(self) -> np.ndarray:
         """The id pair of every link, A's id in the upper half."""
@@ -120,9 +150,9 @@ class Alignment:
         of_a, of_b = np.searchsorted(self.meets, self.a_ends), np.searchsorted(self.meets, self.b_ends)
         codes = np.empty(len(self.a) + len(self.b), dtype=np.int64)
         codes[np.arange(len(of_a)) + np.searchsorted(of_b, of_a)] = (
-            2 * self.a.astype(np.int64) + np.isin(self.a_ends, self.meets, assume_unique=True))
+            2 * self.a.astype(np.int64) + self._cuts[1][self.a_ends])
         codes[np.arange(len(of_b)) + np.searchsorted(of_a, of_b, side="right")] = (
-            2 * (a_size + self.b.astype(np.int64)) + np.isin(self.b_ends, self.meets, assume_unique=True))
+            2 * (a_size + self.b.astype(np.int64)) + self._cuts[0][self.b_ends])
         written, start = _written(a_size, b_size), 0
         for end in np.cumsum(self.n_a + self.n_b).tolist():
             yield "".join(map(written.__getitem__, codes[start:end].tolist()))[:-1]
@@ -144,7 +174,15 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], li
         yield rows, texts
 
 
-def linked_pairs(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Encoded texts, as many at once as ``CHUNK_BYTES`` of ids hold, one at least."""
+    for batch in batches:
+        size = np.cumsum([len(x) for x in batch["a"].to_pylist()]) // CHUNK_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
+def linked_pairs(encoded: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """``pair`` and ``n``: how often two ids are linked, summed within each task."""
 
     def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -159,8 +197,8 @@ def linked_pairs(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for _, texts in _chunks(batches):
-            parts.append(np.unique(Alignment.of(texts, a_file, b_file).pairs(), return_counts=True))
+        for part in _slices(batches):
+            parts.append(np.unique(Alignment.of(part, a_file, b_file).pairs(), return_counts=True))
             held += len(parts[-1][0])
             if held > 2 * HELD_PAIRS:
                 parts = [add_up(parts)]
@@ -171,7 +209,7 @@ def linked_pairs(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         if parts:
             yield from hand_on(parts)
 
-    return docs.mapInArrow(count, "pair long, n long")
+    return encoded.mapInArrow(count, "pair long, n long")
 
 
 @dataclass
@@ -244,9 +282,11 @@ def align_tokenizers(df: DataFrame, a_file: str, b_file: str, *, id_col: str = "
     spark = df.sparkSession
     docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     docs = with_row_keys(docs, "doc_id", "row").select("row", "doc_id", "text")
-    path = new_run_dir(spark, "token-pairs")
-    linked_pairs(docs, a_file, b_file).write.parquet(path)
-    found = spark.read.parquet(path)
+    path = new_run_dir(spark, "token-alignment")
+    encode_both(docs, a_file, b_file).write.parquet(f"{path}/ids")
+    encoded = spark.read.parquet(f"{path}/ids")
+    linked_pairs(encoded, a_file, b_file).write.parquet(f"{path}/pairs")
+    found = spark.read.parquet(f"{path}/pairs")
     distinct = found.select("pair").distinct()
     parts = max(1, -(-distinct.count() // most_pairs))
     part = F.pmod(F.xxhash64("pair"), F.lit(parts))
@@ -261,22 +301,23 @@ def align_tokenizers(df: DataFrame, a_file: str, b_file: str, *, id_col: str = "
     def look_up(counts: Broadcast, first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out = RowBuffer(ALIGNED)
-            for rows, texts in _chunks(batches):
-                found = Alignment.of(texts, a_file, b_file)
+            for part in _slices(batches):
+                found = Alignment.of(part, a_file, b_file)
                 pairs, at = np.unique(found.pairs(), return_inverse=True)
                 n = counts.value.of(pairs)
                 top = (n > 0) & (n == best[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)])
                 columns = [found.n_a, found.n_b, found.per_text(found.meets), found.per_text(found.link_ends),
                            found.per_text(found.link_ends, top[at].astype(np.int64)),
                            found.per_text(found.link_ends, n[at])]
-                groups = found.groups(a_size, b_size) if first else [""] * len(rows)
-                for row in zip(rows, *(c.tolist() for c in columns), groups):
-                    yield from out.add((*row[0], *row[1:]), len(row[-1]) + 80)
+                groups = found.groups(a_size, b_size) if first else [""] * len(part)
+                ids = part["row"].to_pylist(), part["doc_id"].to_pylist()
+                for row in zip(*ids, *(c.tolist() for c in columns), groups):
+                    yield from out.add(row, len(row[-1]) + 80)
             yield from out.flush()
         return run
 
     fields = ", ".join(f"{f.name} {'string' if f.name == 'groups' else 'long'}" for f in ALIGNED)
-    aligned = [docs.mapInArrow(look_up(counts, i == 0), fields) for i, counts in enumerate(held)]
+    aligned = [encoded.mapInArrow(look_up(counts, i == 0), fields) for i, counts in enumerate(held)]
     if parts > 1:
         same = [F.max(c).alias(c) for c in ("n_a", "n_b", "n_groups", "n_links", "groups")]
         aligned = [functools.reduce(DataFrame.union, aligned).groupBy("row", "doc_id").agg(

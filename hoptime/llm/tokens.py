@@ -79,4 +79,4 @@ def encode_plain(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """The same, with strings of special tokens taken as any other text."""
     if len(text) >= 100_000 and LONG_SPACE.search(text):
         return np.array(_encode_around_space(encoding, text, set()), dtype="<u4")
-    return np.array(encoding.encode_ordinary(text), dtype="<u4")
+    return encoding.encode_to_numpy(text, disallowed_special=())
