@@ -14,26 +14,36 @@ from pyspark.sql import functions as F
 
 from hoptime.functions.times import parse_iso_instant
 
-END_MARK = "end of payload"
-
 DELIVERY_PATH = "$.Siri.ServiceDelivery.VehicleMonitoringDelivery"
 JOURNEY = "MonitoredVehicleJourney"
 
 _INTEGRAL_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
-def parse_payload(text: Column) -> Column:
+def _end_mark(text: Column) -> Column:
+    """A number that the text does not hold: its own hash."""
+    return F.xxhash64(text)
+
+
+def parse_marked(text: Column) -> Column:
+    """The text parsed as the first of two elements of an array, its hash being the second.
+
+    The parser stops after the first complete value. With anything more or
+    less in the text, the array does not hold exactly one value and the hash.
+    Keep the result in a column of its own for ``whole_value``, or it is parsed
+    again for every use.
+    """
+    return as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _end_mark(text).cast("string"), F.lit("]"))))
+
+
+def whole_value(marked: Column, text: Column) -> Column:
     """The payload as VARIANT when it is exactly one JSON value, else NULL.
 
     Surrounding white space is allowed and a repeated key keeps its last
-    value (``spark.sql.variant.allowDuplicateKeys``). The parser stops after
-    the first complete value, so the text is parsed as the first of two
-    elements of an array: with anything more or less in it, the array does not
-    hold exactly the text's value and the end mark.
+    value (``spark.sql.variant.allowDuplicateKeys``).
     """
-    both = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
-    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "string") == END_MARK)
-    return F.when(whole, F.get(both, F.lit(0)))
+    whole = (F.size(marked) == 2) & (F.try_variant_get(F.get(marked, F.lit(1)), "$", "bigint") == _end_mark(text))
+    return F.when(whole, F.get(marked, F.lit(0)))
 
 
 def is_object(v: Column) -> Column:
@@ -146,13 +156,6 @@ def observation_parts(activity: Column) -> list[Column]:
     ]
 
 
-def _reason(objects: Column, observed_at: Column, vehicle: Column, stop: Column) -> Column:
-    return (F.when(~objects, F.lit("not_object"))
-            .when(observed_at.isNull(), F.lit("no_time"))
-            .when(is_missing(vehicle), F.lit("no_vehicle"))
-            .when(is_missing(stop), F.lit("no_next_stop")))
-
-
 _PART_NAMES = ["vehicle", "line", "published", "direction", "trip", "stop"]
 
 
@@ -196,24 +199,3 @@ def observation_fields() -> list[Column]:
         c("observed_at"),
         reason.alias("reason"),
     ]
-
-
-def reject_reason(activity: Column) -> Column:
-    """First reason an activity yields no observation, NULL when it does:
-    'not_object' (activity or journey not an object), 'no_time',
-    'no_vehicle', 'no_next_stop'."""
-    journey = F.try_variant_get(activity, f"$.{JOURNEY}", "variant")
-    return _reason(is_object(activity) & is_object(journey), _recorded_at(activity),
-                   _journey_field(activity, "VehicleRef"),
-                   _journey_field(activity, "MonitoredCall.StopPointRef"))
-
-
-def is_trackable(activity: Column) -> Column:
-    """Whether an activity yields an observation."""
-    return reject_reason(activity).isNull()
-
-
-def tag_activities(acts: Column) -> Column:
-    """Each activity of the array with its position and reject reason."""
-    return F.transform(acts, lambda a, i: F.struct(
-        i.alias("pos"), a.alias("activity"), reject_reason(a).alias("reason")))

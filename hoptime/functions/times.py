@@ -72,9 +72,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 # ISO-8601 extended form with seconds and a required offset:
-# YYYY-MM-DDTHH:MM:SS, an optional fraction of 1 to 6 digits, then Z or +-HH:MM.
+# YYYY-MM-DDTHH:MM:SS, an optional fraction of 1 to 6 digits, then Z or +-HH:MM with hours to 23 and minutes to 59.
 ISO_INSTANT_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|([+-])(\d{2}):(\d{2}))\z"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 )
 
 
@@ -82,25 +82,16 @@ def parse_iso_instant(text: Column) -> Column:
     """Parse an ISO-8601 instant with an offset to a UTC timestamp, else NULL.
 
     Anything that does not match the pattern exactly (bare years, times
-    without an offset, junk, impossible dates) gives NULL.
+    without an offset, junk, impossible dates) gives NULL. Once it matches,
+    every part is known by its place.
     """
-    pat = ISO_INSTANT_PATTERN
-    ok = text.rlike(pat)
-    date_part = F.regexp_extract(text, pat, 1)
-    time_part = F.regexp_extract(text, pat, 2)
-    fraction = F.rpad(F.regexp_extract(text, pat, 3), 6, "0")
-    sign = F.regexp_extract(text, pat, 5)
-    off_h = F.regexp_extract(text, pat, 6)
-    off_m = F.regexp_extract(text, pat, 7)
+    offset_size = F.when(text.endswith("Z"), F.lit(1)).otherwise(F.lit(6))
+    fraction = F.rpad(F.substring(text, F.lit(21), F.length(text) - 20 - offset_size), 6, "0")
     # The wall clock read as UTC (the trailing Z pins the zone), then the offset undone.
-    wall_utc = F.try_to_timestamp(
-        F.concat(date_part, F.lit("T"), time_part, F.lit("."), fraction, F.lit("Z")),
-        F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"),
-    )
-    offset_minutes = F.when(F.regexp_extract(text, pat, 4) == "Z", F.lit(0)).otherwise(
-        F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (off_h.cast("int") * 60 + off_m.cast("int"))
-    )
-    valid_offset = (off_h == "") | ((off_h.cast("int") < 24) & (off_m.cast("int") < 60))
-    utc_micros = F.unix_micros(wall_utc) - offset_minutes.cast("long") * 60 * MICROS_PER_SECOND
-    return F.when(ok & valid_offset & wall_utc.isNotNull(), F.timestamp_micros(utc_micros))
+    wall_utc = F.try_to_timestamp(F.concat(F.substring(text, 1, 19), F.lit("."), fraction, F.lit("Z")),
+                                  F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"))
+    minutes = F.substring(text, -5, 2).cast("int") * 60 + F.substring(text, -2, 2).cast("int")
+    offset = (F.when(text.endswith("Z"), F.lit(0))
+              .when(F.substring(text, -6, 1) == "-", -minutes).otherwise(minutes))
+    utc_micros = F.unix_micros(wall_utc) - offset.cast("long") * 60 * MICROS_PER_SECOND
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.timestamp_micros(utc_micros))

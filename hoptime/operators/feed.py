@@ -2,9 +2,9 @@
 
 Input rows are polls: ``poll_seq``, ``fetched_at`` and the raw ``payload``
 text. A poll landed twice appears as identical rows with the same poll_seq.
-Payloads are parsed once into VARIANT; per-poll summaries are computed with
-higher-order functions over the activity array, so that only small summary
-rows (never payloads) are shuffled when copies are collapsed.
+Payloads are parsed once into VARIANT and each field of an activity is read
+once; copies are collapsed afterwards, so that only small rows (never
+payloads) are shuffled.
 """
 
 from __future__ import annotations
@@ -23,80 +23,79 @@ OBSERVATION_COLUMNS = ["seq", "poll_seq", "vehicle_ref", "route_id", "direction_
 def parsed_polls(polls: DataFrame) -> DataFrame:
     """Polls with the payload parsed (``doc``, NULL when not JSON) and the
     activity array (``acts``); the raw text is dropped."""
-    doc = J.parse_payload(F.col("payload"))
-    return (polls.select("poll_seq", "fetched_at", doc.alias("doc"))
+    return (polls.select("poll_seq", "fetched_at", "payload", J.parse_marked(F.col("payload")).alias("_marked"))
+            .select("poll_seq", "fetched_at", J.whole_value(F.col("_marked"), F.col("payload")).alias("doc"))
             .withColumn("acts", J.activities(F.col("doc"))))
 
 
-def poll_summary(polls: DataFrame, collapse_copies: bool = True) -> DataFrame:
-    """One row per poll_seq: is_json, delivery shape and counters.
+def activity_rows(polls: DataFrame) -> DataFrame:
+    """One row per element of each poll's activity array (copies included), as
+    VARIANT with its position. A poll without activities, or not in JSON, has
+    one row with neither."""
+    return parsed_polls(polls).select("poll_seq", "fetched_at", F.col("doc").isNotNull().alias("is_json"),
+                                      F.posexplode_outer("acts").alias("pos", "activity"))
 
-    ``processed`` counts activities that become observations, ``vehicles_seen``
-    counts activities (not distinct vehicles). Copies collapse after the
-    per-row work, so only these few columns cross the shuffle. A stream passes
-    ``collapse_copies=False`` and collapses them when reading its output, so
-    it keeps no state per poll.
+
+def collected_activities(polls: DataFrame) -> DataFrame:
+    """``activity_rows`` with the tracker's fields in place of the activity, and
+    the first reason why it cannot be tracked, if any.
+
+    Everything the collector reports can be read from these rows, so a job
+    that needs more than one output writes them once and parses no payload again.
     """
-    p = parsed_polls(polls)
-    usable = F.filter(F.col("acts"), J.is_trackable)
-    per_row = p.select(
-        "poll_seq", "fetched_at",
-        F.col("doc").isNotNull().alias("is_json"),
-        J.delivery_shape(F.col("doc")).alias("delivery_shape"),
-        F.when(F.col("doc").isNotNull(), F.size("acts")).otherwise(F.lit(0)).cast("long")
-        .alias("activity_count"),
-        F.when(F.col("doc").isNotNull(), F.size(usable)).otherwise(F.lit(0)).cast("long")
-        .alias("processed"),
-    )
-    # Copies of a poll give identical rows: a hash distinct collapses them map-side.
-    return per_row.distinct() if collapse_copies else per_row
+    keys = ["poll_seq", "fetched_at", "is_json", "pos"]
+    return (activity_rows(polls).select(*keys, *J.observation_parts(F.col("activity")))
+            .select(*keys, *J.observation_texts())
+            .select(*keys, *J.observation_fields()))
 
 
-def feed_scan(polls: DataFrame) -> DataFrame:
-    """One row per poll in poll_seq order: is_json, delivery_shape, activity_count."""
-    return (poll_summary(polls)
-            .select("poll_seq", "fetched_at", "is_json", "delivery_shape", "activity_count")
-            .orderBy("poll_seq"))
+def trackable(collected: DataFrame) -> DataFrame:
+    """Collected activities that can be tracked, with their order of arrival
+    (``seq`` = poll_seq * 1000000 + pos)."""
+    seq = F.col("poll_seq") * SEQ_PER_POLL + F.col("pos")
+    return (collected.where(F.col("pos").isNotNull() & F.col("reason").isNull())
+            .select(seq.alias("seq"), *OBSERVATION_COLUMNS[1:], "fetched_at"))
 
 
-def activity_rows(polls: DataFrame, keep: str = "all") -> DataFrame:
-    """One row per element of each poll's activity array (copies included):
-    poll_seq, fetched_at, pos, the activity as VARIANT and its reject reason.
+def poll_counts(collected: DataFrame) -> DataFrame:
+    """Per poll: is_json, ``vehicles_seen`` (activities, not distinct vehicles) and
+    how many of these are ``processed``. Copies of a poll must have been collapsed."""
+    seen = F.col("pos").isNotNull()
+    return collected.groupBy("poll_seq").agg(
+        F.min("fetched_at").alias("fetched_at"), F.bool_or("is_json").alias("is_json"),
+        F.count_if(seen & F.col("reason").isNull()).alias("processed"),
+        F.count_if(seen).alias("vehicles_seen"))
 
-    ``keep`` selects 'all', 'valid' or 'rejected' activities. The choice is
-    made inside the array, before the explode, so the filter stays above the
-    generator instead of being pushed (and re-evaluated) below it.
-    """
-    tagged = J.tag_activities(F.col("acts"))
-    if keep == "valid":
-        tagged = F.filter(tagged, lambda t: t["reason"].isNull())
-    elif keep == "rejected":
-        tagged = F.filter(tagged, lambda t: t["reason"].isNotNull())
-    # The outer form avoids an inferred size(...) > 0 filter, which would
-    # parse every payload a second time below the generator.
-    return (parsed_polls(polls)
-            .select("poll_seq", "fetched_at", F.explode_outer(tagged).alias("t"))
-            .where(F.col("t").isNotNull())
-            .select("poll_seq", "fetched_at", F.col("t.pos").cast("int").alias("pos"),
-                    F.col("t.activity").alias("activity"), F.col("t.reason").alias("reason")))
+
+def feed_scan(polls: DataFrame) -> DataFrame:
+    """One row per poll in poll_seq order: is_json, delivery_shape, activity_count."""
+    doc = F.col("doc")
+    rows = parsed_polls(polls).select(
+        "poll_seq", "fetched_at", doc.isNotNull().alias("is_json"), J.delivery_shape(doc).alias("delivery_shape"),
+        F.when(doc.isNotNull(), F.size("acts")).otherwise(F.lit(0)).cast("long").alias("activity_count"))
+    # Copies of a poll give identical rows: a hash distinct collapses them map-side.
+    return rows.distinct().orderBy("poll_seq")
 
 
 def feed_activities(polls: DataFrame) -> DataFrame:
     """One row per activity of each distinct poll: pos and whether it is an object."""
-    return (activity_rows(polls)
+    return (activity_rows(polls).where(F.col("pos").isNotNull())
             .select("poll_seq", "pos", J.is_object(F.col("activity")).alias("is_object"))
             .distinct())
 
 
+def _as_computed(rows: DataFrame) -> DataFrame:
+    """The same rows, but filters on them stay above their columns.
+
+    The optimizer moves filters below the projection that computes their
+    columns, and would read the fields of every activity twice.
+    """
+    return rows.select(F.explode(F.array(F.struct(*rows.columns))).alias("_row")).select("_row.*")
+
+
 def observation_rows(polls: DataFrame) -> DataFrame:
-    """Trackable activities projected to tracker fields (copies included;
-    ``seq`` = poll_seq * 1000000 + pos)."""
-    acts = activity_rows(polls, keep="valid")
-    keys = ["seq", "poll_seq", "pos", "fetched_at"]
-    return (acts.select((F.col("poll_seq") * SEQ_PER_POLL + F.col("pos")).alias("seq"),
-                        "poll_seq", "pos", "fetched_at", *J.observation_parts(F.col("activity")))
-            .select(*keys, *J.observation_texts())
-            .select(*keys, *J.observation_fields()))
+    """Trackable activities of every row of ``polls``, copies included."""
+    return trackable(_as_computed(collected_activities(polls)))
 
 
 def feed_observations(polls: DataFrame, with_fetched_at: bool = False) -> DataFrame:
@@ -107,30 +106,34 @@ def feed_observations(polls: DataFrame, with_fetched_at: bool = False) -> DataFr
 
 def rejected_activities(polls: DataFrame) -> DataFrame:
     """Activities the collector skips, with the first reason each fails."""
-    return activity_rows(polls, keep="rejected").select("poll_seq", "pos", "reason").distinct()
+    rejected = F.col("pos").isNotNull() & F.col("reason").isNotNull()
+    return _as_computed(collected_activities(polls)).where(rejected).select("poll_seq", "pos", "reason").distinct()
+
+
+def counted_polls(polls: DataFrame) -> DataFrame:
+    """``poll_counts`` of raw polls. Copies collapse once only the reject reason of
+    each activity is left, so no more than that is shuffled."""
+    rows = collected_activities(polls).select("poll_seq", "fetched_at", "is_json", "pos", "reason")
+    return poll_counts(rows.distinct())
 
 
-def tick_metrics(polls: DataFrame, collapse_copies: bool = True) -> DataFrame:
-    """Per JSON poll: processed, skipped and vehicles_seen (activities)."""
-    return (poll_summary(polls, collapse_copies).where(F.col("is_json"))
-            .select("poll_seq", "processed",
-                    (F.col("activity_count") - F.col("processed")).alias("skipped"),
-                    F.col("activity_count").alias("vehicles_seen")))
+def tick_metrics(counts: DataFrame) -> DataFrame:
+    """Per JSON poll of ``poll_counts``: processed, skipped and vehicles_seen."""
+    skipped = F.col("vehicles_seen") - F.col("processed")
+    return counts.where("is_json").select("poll_seq", "processed", skipped.alias("skipped"), "vehicles_seen")
 
 
-def unreadable_polls(polls: DataFrame) -> DataFrame:
-    """One row: how many polls hold no JSON value, copies counted once."""
-    bad = polls.select("poll_seq", J.parse_payload(F.col("payload")).isNull().alias("bad")).where("bad")
-    return bad.distinct().agg(F.count(F.lit(1)).alias("n"))
+def unreadable_polls(counts: DataFrame) -> DataFrame:
+    """One row: how many polls of ``poll_counts`` hold no JSON value."""
+    return counts.where("not is_json").agg(F.count(F.lit(1)).alias("n"))
 
 
-def flow_hourly(polls: DataFrame) -> DataFrame:
+def flow_hourly(counts: DataFrame) -> DataFrame:
     """Per UTC hour of fetch: polls, JSON polls, activities and observations."""
-    return (poll_summary(polls)
-            .groupBy(utc_hour_start("fetched_at").alias("hour_start"))
+    return (counts.groupBy(utc_hour_start("fetched_at").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("polls"),
                  F.count_if("is_json").alias("json_polls"),
-                 F.sum("activity_count").alias("activities"),
+                 F.sum("vehicles_seen").alias("activities"),
                  F.sum("processed").alias("observations")))
 
 

@@ -31,7 +31,7 @@ def rejected_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_tick_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.tick_metrics(_polls(spark, tables_dir))
+    return feed.tick_metrics(feed.counted_polls(_polls(spark, tables_dir)))
 
 
 def feed_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def feed_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_flow_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.flow_hourly(_polls(spark, tables_dir))
+    return feed.flow_hourly(feed.counted_polls(_polls(spark, tables_dir)))
 
 
 def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,23 +43,23 @@ def run_collector(store: RunStore, polls: DataFrame, prior_state: DataFrame | No
 
     Observations are tracked per vehicle in poll order, resuming from
     ``prior_state``. The run writes the new segments (with the write time in
-    ``recorded_at_utc``), the upserted vehicle state, the per-poll counters
-    and the number of polls that could not be read, and publishes them together.
+    ``recorded_at_utc``), the upserted vehicle state and one row of counters per
+    poll, unreadable ones included, and publishes them together.
     """
     run_id = store.new_run("collect")
-    # Payloads are parsed once: the observations are written with the run and
-    # tracking reads them back, so segments and state do not re-parse JSON.
-    store.write(run_id, "observations", feed.feed_observations(polls))
-    obs = tracking.filter_line(store.read(run_id, "observations"), line_ref, direction_ref)
+    # Payloads are parsed once: everything the run reports is read from these rows.
+    store.write(run_id, "activities", feed.collected_activities(polls).distinct())
+    activities = store.read(run_id, "activities")
+    obs = tracking.filter_line(feed.trackable(activities).drop("fetched_at"), line_ref, direction_ref)
     tracked = tracking.track(obs, prior_state, min_seconds, max_seconds)
     segments = tracked.segments().withColumn("recorded_at_utc", F.current_timestamp())
     store.write(run_id, "segments", segments.select(*LOG_COLUMNS))
     store.write(run_id, "vehicle_state", tracked.vehicle_state().select(*STATE_COLUMNS))
-    store.write(run_id, "tick_metrics", feed.tick_metrics(polls))
-    store.write(run_id, "unreadable_polls", feed.unreadable_polls(polls))
+    store.write(run_id, "polls", feed.poll_counts(activities))
+    counts = store.read(run_id, "polls")
     store.publish(run_id)
     return CollectResult(run_id, store.read(run_id, "segments"), store.read(run_id, "vehicle_state"),
-                         store.read(run_id, "tick_metrics"), store.read(run_id, "unreadable_polls"))
+                         feed.tick_metrics(counts), feed.unreadable_polls(counts))
 
 
 def collect_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

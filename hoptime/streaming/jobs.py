@@ -15,6 +15,7 @@ its run already published and writes nothing, so no row is written twice.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,16 +118,17 @@ class TrackerSink:
 
 @dataclass
 class TableSink:
-    """Writes each micro-batch of a stream as one published run of ``table``."""
+    """Writes what ``compute`` makes of each micro-batch as one published run of ``table``."""
 
     store: RunStore
     table: str
+    compute: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in _published_batches(self.store):
             return
         run_id = self.store.new_run(_batch_run_label(batch_id))
-        self.store.write(run_id, self.table, batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        self.store.write(run_id, self.table, self.compute(batch).withColumn("batch_id", F.lit(batch_id).cast("long")))
         self.store.publish(run_id)
 
 
@@ -204,9 +206,12 @@ def start_tick_metrics_stream(polls: DataFrame, store: RunStore, checkpoint: str
                               trigger_interval: str | None = POLL_INTERVAL) -> StreamingQuery:
     """Per-poll counters (processed, skipped, vehicles_seen) per micro-batch.
     Polls that are not JSON give no row. The stream is stateless: copies of a
-    poll give identical rows, collapsed in ``tick_metrics_table``."""
-    return _start(feed.tick_metrics(polls, collapse_copies=False), TableSink(store, "tick_metrics"),
-                  checkpoint, trigger_interval)
+    poll in different batches give identical rows, collapsed in ``tick_metrics_table``."""
+
+    def count(batch: DataFrame) -> DataFrame:
+        return feed.tick_metrics(feed.counted_polls(batch))
+
+    return _start(polls, TableSink(store, "tick_metrics", count), checkpoint, trigger_interval)
 
 
 def tick_metrics_table(store: RunStore) -> DataFrame:
