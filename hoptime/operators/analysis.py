@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptime.functions.times import MICROS_PER_DAY, utc_week_start
@@ -96,3 +96,44 @@ def prediction_backtest(bounded: DataFrame, cutoff: dt.datetime = dt.datetime(20
                  F.avg(F.when(matched, F.abs(x - F.col("median_seconds")))).alias("mean_abs_error"),
                  F.count_if(matched & (F.col("p10_seconds") <= x) & (x <= F.col("p90_seconds")))
                  .alias("within_range")))
+
+
+# Time buckets from fine to coarse, each as the weekday part and the hour part of its key (-1: not used).
+BUCKET_SCHEMES = ["weekday_hour", "daytype_hour", "hour", "all"]
+
+
+def bucket_choice_backtest(bounded: DataFrame, cutoff: dt.datetime = dt.datetime(2024, 4, 22)) -> DataFrame:
+    """How well medians of ever coarser time buckets predict the rows after the cutoff.
+
+    All schemes share one count of travel times per cell, before and after the
+    cutoff. ``common_abs_error`` is taken over the rows that the finest buckets
+    can predict, so that schemes compare on equal rows.
+    """
+    cutoff_micros = int((cutoff - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    counted = (bounded.withColumn("_train", F.unix_micros("arrive_time_utc") < F.lit(cutoff_micros))
+               .groupBy(*CELL, "_train", "travel_time_seconds").agg(F.count(F.lit(1)).alias(COUNT)))
+    day, hour, unused = F.col("day_of_week"), F.col("hour_of_day"), F.lit(-1)
+    parts = [(day, hour), ((day >= 5).cast("int"), hour), (unused, hour), (unused, unused)]
+    buckets = F.explode(F.array(*[F.struct(F.lit(name).alias("scheme"), d.alias("_day"), h.alias("_hour"))
+                                  for name, (d, h) in zip(BUCKET_SCHEMES, parts)]))
+    counted = counted.select("*", buckets.alias("_b")).select("*", "_b.*").drop("_b")
+    keys = [*PAIR, "scheme", "_day", "_hour"]
+    medians = counted.where("_train").groupBy(*keys).agg(
+        F.percentile("travel_time_seconds", F.lit(0.5), F.col(COUNT)).alias("_median"))
+    tested = counted.where("not _train").join(medians, keys, "left")
+    same_rows = Window.partitionBy(*CELL, "travel_time_seconds")
+    finest = F.max(F.when(F.col("scheme") == BUCKET_SCHEMES[0], F.col("_median"))).over(same_rows)
+    tested = tested.withColumn("_common", finest.isNotNull())
+    error, n = F.abs(F.col("travel_time_seconds") - F.col("_median")) * F.col(COUNT), F.col(COUNT)
+    matched = F.col("_median").isNotNull()
+
+    def mean(where: Column) -> Column:
+        return F.sum(F.when(where, error)) / F.sum(F.when(where, n))
+
+    scores = tested.groupBy("scheme").agg(
+        F.sum(n).alias("test_rows"), F.sum(F.when(matched, n)).alias("matched"), mean(matched).alias("mean_abs_error"),
+        mean(matched & F.col("_common")).alias("common_abs_error"))
+    schemes = bounded.sparkSession.createDataFrame([(s,) for s in BUCKET_SCHEMES], "scheme string")
+    return schemes.join(scores, "scheme", "left").select(
+        "scheme", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("test_rows", "matched")],
+        "mean_abs_error", "common_abs_error")

@@ -9,24 +9,25 @@ statistics turn out small and splits when one cell is skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptime.functions.stats import modified_z, outlier_flag
 from hoptime.functions.times import bucket_label, utc_day_of_week, utc_hour
 from hoptime.operators.order_stats import exact_stats, histogram_stats, value_histogram
-from hoptime.schemas import BUCKET_COLUMNS, CELL, SEGMENT_COLUMNS, STATS_COLUMNS
+from hoptime.schemas import BUCKET_COLUMNS, CELL, LOG_COLUMNS, META, SEGMENT_COLUMNS, STATS_COLUMNS
 
 DEFAULT_MIN_SECONDS = 10
 DEFAULT_MAX_SECONDS = 1800
 DEFAULT_Z_CUTOFF = 6.0
 
 
-def time_buckets(segments: DataFrame) -> DataFrame:
+def time_buckets(segments: DataFrame, *more: str) -> DataFrame:
     """Normalise segment rows and label them with their UTC arrival bucket.
 
     Rows without a travel time are dropped; NULL route, direction, vehicle and
-    trip become '' (unknown is a real key); the write time is dropped.
+    trip become '' (unknown is a real key); the write time is dropped, unless
+    it is among the columns that ``more`` keeps.
     """
     norm = [F.coalesce(F.col(c), F.lit("")).alias(c)
             for c in ("route_id", "direction_id", "vehicle_ref", "trip_id")]
@@ -35,9 +36,9 @@ def time_buckets(segments: DataFrame) -> DataFrame:
             .select("id", *norm, "from_stop_id", "to_stop_id", "depart_time_utc",
                     "arrive_time_utc", "travel_time_seconds",
                     utc_day_of_week("arrive_time_utc").alias("day_of_week"),
-                    utc_hour("arrive_time_utc").alias("hour_of_day"))
+                    utc_hour("arrive_time_utc").alias("hour_of_day"), *more)
             .withColumn("time_bucket", bucket_label("day_of_week", "hour_of_day"))
-            .select(*BUCKET_COLUMNS))
+            .select(*BUCKET_COLUMNS, *more))
 
 
 def hard_bounds(bucketed: DataFrame, min_seconds: int = DEFAULT_MIN_SECONDS,
@@ -123,7 +124,25 @@ def approx_segment_stats(bounded: DataFrame, relative_error: float = 0.001) -> D
                     F.col("_q")[2].cast("double").alias("approx_p90")))
 
 
+def merge_copies(log: DataFrame) -> DataFrame:
+    """One row per group of copies in the segment log, and how many ``copies`` it had.
+
+    Copies agree in vehicle, stops and times, NULL equal to NULL. The row with
+    the smallest id stays; its route, direction and trip are each taken from
+    the first copy, in id order, that knows them.
+    """
+    def known(c: str) -> Column:
+        return F.coalesce(F.min_by(c, F.when(F.col(c) != "", F.col("id"))), F.min_by(c, "id")).alias(c)
+
+    keys = ["vehicle_ref", "from_stop_id", "to_stop_id", "depart_time_utc", "arrive_time_utc"]
+    return (log.groupBy(*keys)
+            .agg(F.min("id").alias("id"), *[known(c) for c in META],
+                 *[F.min_by(c, "id").alias(c) for c in ("travel_time_seconds", "recorded_at_utc")],
+                 F.count(F.lit(1)).alias("copies"))
+            .select(*LOG_COLUMNS, "copies"))
+
+
 __all__ = [
     "time_buckets", "hard_bounds", "segment_stats", "flag_outliers", "segments_clean",
-    "flagged_outliers", "kept", "approx_segment_stats", "SEGMENT_COLUMNS",
+    "flagged_outliers", "kept", "merge_copies", "approx_segment_stats", "SEGMENT_COLUMNS",
 ]

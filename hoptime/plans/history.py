@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoptime.operators import analysis, chaining, cleaning, model, predict, reports
+from hoptime.operators import analysis, chaining, cleaning, model, predict, reports, runs
 from hoptime.operators.order_stats import COUNT, histogram_stats
 from hoptime.schemas import CELL
 from hoptime.session import configure, scratch_root
@@ -145,8 +145,27 @@ def prediction_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typical_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests = read_table(spark, tables_dir, "travel_requests")
+    asked = predict.asked_about(load_history(spark, tables_dir).bounded, requests)
+    return predict.typical_travel_time(requests, cleaning.segment_stats(asked))
+
+
+def answers_when_asked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel requests answered from the statistics as they stood when each was asked."""
+    log = load_history(spark, tables_dir).raw
+    return predict.answers_when_asked(read_table(spark, tables_dir, "travel_requests"),
+                                      cleaning.hard_bounds(cleaning.time_buckets(log, "recorded_at_utc")))
+
+
+def vehicle_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unbroken run of a vehicle: real time end to end, and the sum of typical times."""
     h = load_history(spark, tables_dir)
-    return predict.typical_travel_time(read_table(spark, tables_dir, "travel_requests"), h.stats)
+    return runs.vehicle_runs(h.bounded, h.stats)
+
+
+def bucket_choice_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which time buckets predict the held-out last week best."""
+    return analysis.bucket_choice_backtest(load_history(spark, tables_dir).bounded)
 
 
 def travel_time_statements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptime.functions.times import MICROS_PER_DAY
+from hoptime.functions.times import MICROS_PER_DAY, utc_date
 from hoptime.operators import cleaning, feed, reports, tracking
 from hoptime.plans.history import CleanedHistory
 from hoptime.schemas import CELL, LOG_COLUMNS, SEGMENT_HISTORY, STATE_COLUMNS, STATS_COLUMNS
@@ -38,13 +38,15 @@ class CollectResult:
 def run_collector(store: RunStore, polls: DataFrame, prior_state: DataFrame | None = None,
                   line_ref: str | None = None, direction_ref: str | None = None,
                   min_seconds: int = tracking.COLLECTOR_MIN_SECONDS,
-                  max_seconds: int = tracking.COLLECTOR_MAX_SECONDS) -> CollectResult:
+                  max_seconds: int = tracking.COLLECTOR_MAX_SECONDS,
+                  first_id: Column | int = 0) -> CollectResult:
     """The collector as a batch job over landed polls.
 
     Observations are tracked per vehicle in poll order, resuming from
     ``prior_state``. The run writes the new segments (with the write time in
     ``recorded_at_utc``), the upserted vehicle state and one row of counters per
-    poll, unreadable ones included, and publishes them together.
+    poll, unreadable ones included, and publishes them together. Segment ids
+    are the closing sighting's seq, counted from ``first_id``.
     """
     run_id = store.new_run("collect")
     # Payloads are parsed once: everything the run reports is read from these rows.
@@ -52,7 +54,7 @@ def run_collector(store: RunStore, polls: DataFrame, prior_state: DataFrame | No
     activities = store.read(run_id, "activities")
     obs = tracking.filter_line(feed.trackable(activities).drop("fetched_at"), line_ref, direction_ref)
     tracked = tracking.track(obs, prior_state, min_seconds, max_seconds)
-    segments = tracked.segments().withColumn("recorded_at_utc", F.current_timestamp())
+    segments = tracked.segments().withColumns({"id": F.col("id") + first_id, "recorded_at_utc": F.current_timestamp()})
     store.write(run_id, "segments", segments.select(*LOG_COLUMNS))
     store.write(run_id, "vehicle_state", tracked.vehicle_state().select(*STATE_COLUMNS))
     store.write(run_id, "polls", feed.poll_counts(activities))
@@ -147,15 +149,25 @@ def clean_refresh(spark: SparkSession, tables_dir: str, min_seconds: int = 10,
 
 
 class SegmentLog:
-    """An append-only segment log: a base table plus published append runs."""
+    """A segment log: a base table, published runs that append to it, and now
+    and then a merged log that stands for all it was made from."""
 
     def __init__(self, store: RunStore, base: DataFrame | None = None):
         self.store = store
         self.base = base
 
+    def _merged(self) -> tuple[DataFrame | None, set[str]]:
+        """The last merged log, and the runs it holds."""
+        run_id = self.store.latest("segment_log")
+        if run_id is None:
+            return self.base, set()
+        runs = self.store.read(run_id, "merged_runs").collect()  # one short name per run
+        return self.store.read(run_id, "segment_log"), {r["run_id"] for r in runs}
+
     def read(self) -> DataFrame:
-        appended = self.store.read_all("segments", SEGMENT_HISTORY)
-        parts = [p for p in (self.base, appended) if p is not None]
+        start, held = self._merged()
+        appended = self.store.read_all("segments", SEGMENT_HISTORY, without=held)
+        parts = [p for p in (start, appended) if p is not None]
         if not parts:
             raise ValueError("the segment log is empty")
         out = parts[0].select(*LOG_COLUMNS)
@@ -163,16 +175,17 @@ class SegmentLog:
             out = out.unionByName(p.select(*LOG_COLUMNS))
         return out
 
+    def next_id(self) -> Column:
+        """The first free id, as a scalar subquery: no rows travel to the driver."""
+        return self.read().select((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("m")).scalar()
+
     def append(self, segments: DataFrame) -> str:
         """Append tracker segments with fresh ids and the write time.
 
         New ids are the closing sighting's seq offset by the first free id of the
-        log (seq may be 0), so they never collide with stored ids or with each other. The
-        offset is a scalar subquery: no rows travel to the driver.
+        log (seq may be 0), so they never collide with stored ids or with each other.
         """
-        current = self.read()
-        offset = current.select((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("m")).scalar()
-        rows = (segments.withColumn("id", F.col("id") + offset)
+        rows = (segments.withColumn("id", F.col("id") + self.next_id())
                 .withColumn("recorded_at_utc", F.current_timestamp())
                 .select(*LOG_COLUMNS))
         run_id = self.store.new_run("append")
@@ -180,6 +193,30 @@ class SegmentLog:
         self.store.publish(run_id)
         return run_id
 
+    def compact(self) -> DataFrame:
+        """Merge segments written more than once and rewrite the log by arrival date.
+
+        The merged log takes the place of all it was made from with one marker,
+        so readers see the old log or the new. Runs appended meanwhile are not
+        among ``merged_runs`` and stay part of the log. Rows are dealt by ranges
+        of date and id: a date may fill many files, and no file holds many dates.
+        """
+        held = self.store.published()
+        run_id = self.store.new_run("compact")
+        merged = cleaning.merge_copies(self.read()).withColumn("arrive_date", utc_date("arrive_time_utc"))
+        self.store.write(run_id, "segment_log", merged.repartitionByRange("arrive_date", "id"), ["arrive_date"])
+        self.store.write(run_id, "merged_runs",
+                         self.store.spark.createDataFrame([(r,) for r in held], "run_id string").coalesce(1))
+        self.store.publish(run_id)
+        return self.store.read(run_id, "segment_log").select(*LOG_COLUMNS, "copies")
+
+
+def compact_segment_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored log with copies merged and their metadata recovered, rewritten by arrival date."""
+    configure(spark)
+    store = RunStore(spark, new_run_dir(spark, "compact"))
+    return SegmentLog(store, read_table(spark, tables_dir, "segment_history")).compact()
+
 
 def _appended_log(spark: SparkSession, tables_dir: str, root: str) -> SegmentLog:
     log = SegmentLog(RunStore(spark, f"{root}/log"), read_table(spark, tables_dir, "segment_history"))

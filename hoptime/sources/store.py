@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,9 +73,9 @@ class RunStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(run_id, table))
 
-    def read_all(self, table: str, schema=None) -> DataFrame | None:
-        """The union of ``table`` over every published run that holds it."""
-        paths = [self.path(r, table) for r in self.published() if self.has(r, table)]
+    def read_all(self, table: str, schema=None, without: Collection[str] = ()) -> DataFrame | None:
+        """The union of ``table`` over every published run that holds it, but for those ``without``."""
+        paths = [self.path(r, table) for r in self.published() if r not in without and self.has(r, table)]
         if not paths:
             return None
         reader = self.spark.read
