@@ -124,6 +124,19 @@ def approx_segment_stats(bounded: DataFrame, relative_error: float = 0.001) -> D
                     F.col("_q")[2].cast("double").alias("approx_p90")))
 
 
+def compare_with_memory(segments: DataFrame, stats: DataFrame, z_cutoff: float = DEFAULT_Z_CUTOFF) -> DataFrame:
+    """New segments within bounds, with the stored statistics of their cell and whether these make them outliers.
+
+    Without such a cell the statistics are NULL, sample_count is 0 and nothing is flagged.
+    """
+    memory = stats.select(*CELL, "median_seconds", "mad_seconds", "p10_seconds", "p90_seconds", "sample_count")
+    flag = outlier_flag(F.col("travel_time_seconds"), F.col("median_seconds"), F.col("mad_seconds"), z_cutoff)
+    return (hard_bounds(time_buckets(segments)).join(memory, CELL, "left")
+            .select("id", "vehicle_ref", "route_id", "direction_id", "from_stop_id", "to_stop_id", "arrive_time_utc",
+                    "travel_time_seconds", "median_seconds", "p10_seconds", "p90_seconds",
+                    F.coalesce("sample_count", F.lit(0)).cast("long").alias("sample_count"), flag.alias("is_outlier")))
+
+
 def merge_copies(log: DataFrame) -> DataFrame:
     """One row per group of copies in the segment log, and how many ``copies`` it had.
 

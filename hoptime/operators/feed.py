@@ -9,7 +9,7 @@ payloads) are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptime.functions import json_fields as J
@@ -137,6 +137,48 @@ def flow_hourly(counts: DataFrame) -> DataFrame:
                  F.sum("processed").alias("observations")))
 
 
+# Polls whose numbers are compared with each other when ranges are merged or looked up.
+RANGE_POLLS = 100_000
+
+
+def _chunk(seq: str) -> Column:
+    return F.floor(F.col(seq) / RANGE_POLLS)
+
+
+def merge_ranges(ranges: DataFrame | None, polls: DataFrame) -> DataFrame:
+    """Ranges of poll numbers (``first_poll`` to ``last_poll``) with those of ``polls`` added.
+
+    Ranges end at every 100,000th number, so they merge chunk by chunk and stay
+    few however many polls there are.
+    """
+    more = polls.select(F.col("poll_seq").alias("first_poll"), F.col("poll_seq").alias("last_poll")).distinct()
+    rows = (more if ranges is None else ranges.unionByName(more)).withColumn("_chunk", _chunk("first_poll"))
+    w = Window.partitionBy("_chunk").orderBy("first_poll", "last_poll")
+    reached = F.max("last_poll").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first_poll") > reached + 1, F.lit(True)).cast("int")
+    return (rows.withColumn("_starts", starts).withColumn("_range", F.sum("_starts").over(w))
+            .groupBy("_chunk", "_range").agg(F.min("first_poll").alias("first_poll"), F.max("last_poll").alias("last_poll"))
+            .select("first_poll", "last_poll"))
+
+
+def new_polls(polls: DataFrame, ranges: DataFrame | None) -> DataFrame:
+    """Polls whose number is in none of the ranges.
+
+    Polls mostly land in order, so all beyond the last range are read with a
+    filter that reaches the scan. Of the earlier ones only the numbers are
+    compared; payloads are read for those that landed late.
+    """
+    last = ranges.agg(F.max("last_poll")).first()[0] if ranges is not None else None
+    if last is None:
+        return polls
+    earlier = polls.where(F.col("poll_seq") <= last)
+    known = ranges.withColumn("_chunk", _chunk("first_poll"))
+    inside = F.col("poll_seq").between(F.col("first_poll"), F.col("last_poll"))
+    numbers = earlier.select("poll_seq").distinct().withColumn("_chunk", _chunk("poll_seq")).alias("n")
+    late = numbers.join(known.alias("k"), (F.col("n._chunk") == F.col("k._chunk")) & inside, "left_anti").select("poll_seq")
+    return polls.where(F.col("poll_seq") > last).unionByName(earlier.join(late, "poll_seq", "left_semi").select(polls.columns))
+
+
 def key_profile(polls: DataFrame) -> DataFrame:
     """How many objects carry each key at the activity, journey and
     monitored-call levels (each distinct activity counted once)."""

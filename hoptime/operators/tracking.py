@@ -108,8 +108,16 @@ class Tracked:
         return segment_rows(self.sightings)
 
     def vehicle_state(self) -> DataFrame:
+        return self.full_state().select(*STATE_COLUMNS)
+
+    def full_state(self) -> DataFrame:
+        """The vehicle state with ``last_observed_at``, the time of the last report handled."""
         return final_state(self.chunks, self.prior)
 
+    def late(self) -> Column:
+        """Whether a sighting was recorded before the vehicle's previous one."""
+        return F.coalesce(F.col("observed_at") < F.col("prev_observed_at"), F.lit(False))
+
 
 def track(valid: DataFrame, prior: DataFrame | None = None,
           min_seconds: int = COLLECTOR_MIN_SECONDS, max_seconds: int = COLLECTOR_MAX_SECONDS,
@@ -216,6 +224,11 @@ def track(valid: DataFrame, prior: DataFrame | None = None,
     return Tracked(decided, chunks, prior, min_seconds, max_seconds)
 
 
+def _last_observed(prior: DataFrame) -> Column:
+    """When a saved state's vehicle last reported, if the state tells."""
+    return F.col("last_observed_at") if "last_observed_at" in prior.columns else F.lit(None).cast("timestamp")
+
+
 def _seed_chunks(prior: DataFrame) -> DataFrame:
     """Saved states with a usable stop, shaped as a chunk before all others."""
     stop = F.col("current_stop_id")
@@ -226,7 +239,7 @@ def _seed_chunks(prior: DataFrame) -> DataFrame:
         stop.alias("first_stop"),
         first_seen.alias("first_time"),
         stop.alias("last_stop"),
-        first_seen.alias("last_time"),
+        _last_observed(prior).alias("last_time"),
         F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in META]).alias("last_meta"),
         F.lit(None).cast("timestamp").alias("last_change_time"),
     )
@@ -256,18 +269,19 @@ def final_state(chunks: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """
     last = (chunks.where(F.col("_ck") != F.lit(SEED_CHUNK))
             .groupBy("vehicle_ref")
-            .agg(F.max_by(F.struct("last_meta", "last_stop", "exit_first_seen"), F.col("_ck"))
+            .agg(F.max_by(F.struct("last_meta", "last_stop", "exit_first_seen", "last_time"), F.col("_ck"))
                  .alias("_s")))
     updated = last.select(
         "vehicle_ref",
         *[F.col("_s.last_meta")[c].alias(c) for c in META],
         F.col("_s.last_stop").alias("current_stop_id"),
         F.col("_s.exit_first_seen.t").alias("current_stop_first_seen_utc"),
+        F.col("_s.last_time").alias("last_observed_at"),
     )
     if prior is None:
         return updated
     untouched = prior.join(updated.select("vehicle_ref"), "vehicle_ref", "left_anti")
-    return updated.unionByName(untouched.select(*STATE_COLUMNS))
+    return updated.unionByName(untouched.select(*STATE_COLUMNS, _last_observed(prior).alias("last_observed_at")))
 
 
 def stop_changes(decided: DataFrame) -> DataFrame:

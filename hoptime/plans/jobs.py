@@ -39,31 +39,59 @@ def run_collector(store: RunStore, polls: DataFrame, prior_state: DataFrame | No
                   line_ref: str | None = None, direction_ref: str | None = None,
                   min_seconds: int = tracking.COLLECTOR_MIN_SECONDS,
                   max_seconds: int = tracking.COLLECTOR_MAX_SECONDS,
-                  first_id: Column | int = 0) -> CollectResult:
+                  first_id: Column | int = 0, label: str = "collect") -> CollectResult:
     """The collector as a batch job over landed polls.
 
-    Observations are tracked per vehicle in poll order, resuming from
-    ``prior_state``. The run writes the new segments (with the write time in
-    ``recorded_at_utc``), the upserted vehicle state and one row of counters per
-    poll, unreadable ones included, and publishes them together. Segment ids
-    are the closing sighting's seq, counted from ``first_id``.
+    Polls that a run in the store has collected are passed over, and tracking
+    resumes from the vehicle state that the last run stored, or from
+    ``prior_state`` in the first. Observations are tracked per vehicle in poll
+    order. The run publishes together:
+
+    - ``segments``: the new ones, with the write time in ``recorded_at_utc``; ids
+      are the closing sighting's seq, counted from ``first_id``
+    - ``vehicle_state``: one row per vehicle, upserted
+    - ``polls``: one row of counters per new poll, unreadable ones included
+    - ``landed``: how many copies of each poll landed, of earlier ones too
+    - ``collected``: the ranges of poll numbers collected so far
     """
-    run_id = store.new_run("collect")
+    latest = store.latest("collected")
+    ranges = store.read(latest, "collected") if latest else None
+    if latest:
+        prior_state = store.read(latest, "vehicle_state")
+    fresh = feed.new_polls(polls, ranges)
+    run_id = store.new_run(label)
     # Payloads are parsed once: everything the run reports is read from these rows.
-    store.write(run_id, "activities", feed.collected_activities(polls).distinct())
+    store.write(run_id, "activities", feed.collected_activities(fresh).distinct())
     activities = store.read(run_id, "activities")
     obs = tracking.filter_line(feed.trackable(activities).drop("fetched_at"), line_ref, direction_ref)
     tracked = tracking.track(obs, prior_state, min_seconds, max_seconds)
-    segments = tracked.segments().withColumns({"id": F.col("id") + first_id, "recorded_at_utc": F.current_timestamp()})
-    store.write(run_id, "segments", segments.select(*LOG_COLUMNS))
-    store.write(run_id, "vehicle_state", tracked.vehicle_state().select(*STATE_COLUMNS))
-    store.write(run_id, "polls", feed.poll_counts(activities))
-    counts = store.read(run_id, "polls")
+    store.write(run_id, "events", tracked.sightings.withColumn("late", tracked.late())
+                .where((F.col("outcome") == "emitted") | F.col("late")))
+    events = store.read(run_id, "events")
+    segments = tracking.segment_rows(events)
+    store.write(run_id, "segments", segments.withColumns(
+        {"id": F.col("id") + first_id, "recorded_at_utc": F.current_timestamp()}).select(*LOG_COLUMNS))
+    store.write(run_id, "vehicle_state", tracked.full_state())
+    per_poll = events.groupBy(F.floor(F.col("seq") / tracking.SEQ_PER_POLL).alias("poll_seq")).agg(
+        F.count_if("late").alias("late"), F.count_if(F.col("outcome") == "emitted").alias("segments"))
+    store.write(run_id, "polls", feed.poll_counts(activities).join(per_poll, "poll_seq", "left")
+                .fillna(0, ["late", "segments"]))
+    store.write(run_id, "landed", polls.groupBy("poll_seq").agg(F.count(F.lit(1)).alias("copies")))
+    store.write(run_id, "collected", feed.merge_ranges(ranges, store.read(run_id, "polls")))
     store.publish(run_id)
-    return CollectResult(run_id, store.read(run_id, "segments"), store.read(run_id, "vehicle_state"),
+    counts = store.read(run_id, "polls")
+    return CollectResult(run_id, store.read(run_id, "segments"), store.read(run_id, "vehicle_state").select(*STATE_COLUMNS),
                          feed.tick_metrics(counts), feed.unreadable_polls(counts))
 
 
+def collection_audit(store: RunStore) -> DataFrame:
+    """What became of every landed poll, over all runs of the collector."""
+    copies = store.read_all("landed").groupBy("poll_seq").agg(F.sum("copies").alias("copies"))
+    return copies.join(store.read_all("polls"), "poll_seq").select(
+        "poll_seq", "copies", "is_json", "vehicles_seen", (F.col("vehicles_seen") - F.col("processed")).alias("skipped"),
+        "late", "segments")
+
+
 def collect_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     store = RunStore(spark, new_run_dir(spark, "collect"))

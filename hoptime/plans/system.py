@@ -8,30 +8,14 @@ is never collected twice, and a run that broke off is simply repeated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hoptime.operators import predict
+from hoptime.operators import feed, predict
 from hoptime.plans.jobs import SegmentLog, run_clean_refresh, run_collector
 from hoptime.session import configure, new_run_dir
 from hoptime.sources.store import RunStore
 from hoptime.sources.tables import read_polls, read_table
 
 
-def new_polls(polls: DataFrame, collected: DataFrame | None) -> DataFrame:
-    """Polls that are not among the collected ones.
-
-    Polls mostly land in order, so all beyond the last collected one are read
-    with a filter that reaches the scan. Of the earlier ones only the numbers are
-    compared; payloads are read for those that landed late.
-    """
-    last = collected.agg(F.max("poll_seq")).first()[0] if collected is not None else None
-    if last is None:
-        return polls
-    earlier = polls.where(F.col("poll_seq") <= last)
-    late = earlier.select("poll_seq").distinct().join(collected, "poll_seq", "left_anti")
-    return polls.where(F.col("poll_seq") > last).unionByName(earlier.join(late, "poll_seq", "left_semi").select(polls.columns))
-
-
 def run_system(store: RunStore, polls: DataFrame, requests: DataFrame, first_log: DataFrame,
                first_state: DataFrame) -> DataFrame:
     """Collect the polls that are new, extend the segment log, publish statistics and
@@ -41,11 +25,10 @@ def run_system(store: RunStore, polls: DataFrame, requests: DataFrame, first_log
     Without new polls nothing is collected, and the answers stay the same.
     """
     log = SegmentLog(store, first_log)
-    fresh = new_polls(polls, store.read_all("polls"))
-    if not fresh.select("poll_seq").isEmpty():
-        latest = store.latest("vehicle_state")
-        state = store.read(latest, "vehicle_state") if latest else first_state
-        run_collector(store, fresh, state, first_id=log.next_id())
+    collected = store.latest("collected")
+    ranges = store.read(collected, "collected") if collected else None
+    if not feed.new_polls(polls, ranges).select("poll_seq").isEmpty():
+        run_collector(store, polls, first_state, first_id=log.next_id())
     stats = run_clean_refresh(store, log.read()).stats
     run_id = store.new_run("answers")
     answers = predict.typical_travel_time(requests, stats.withColumn("statement", predict.statement()), "statement")

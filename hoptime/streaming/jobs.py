@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoptime.operators import cleaning, feed, tracking
-from hoptime.schemas import CELL, FEED_POLLS, LOG_COLUMNS, STATE_COLUMNS, VEHICLE_SIGHTINGS
+from hoptime.plans.jobs import run_collector
+from hoptime.schemas import CELL, FEED_POLLS, STATE_COLUMNS, VEHICLE_SIGHTINGS
 from hoptime.session import configure
 from hoptime.sources.store import RunStore
 from hoptime.streaming import tracker
@@ -59,9 +60,7 @@ def read_json_poll_stream(spark: SparkSession, landing_dir: str,
     is the file's modification time.
 
     Files enter the stream in modification-time order, so they must be landed
-    in poll order (one per poll interval, as a collector writes them). A poll
-    landing after a later one of the same vehicle was tracked is taken as a
-    copy and skipped.
+    in poll order (one per poll interval, as a collector writes them).
     """
     reader = (spark.readStream.format("text").option("wholetext", True)
               .option("recursiveFileLookup", True).option("pathGlobFilter", "poll-*.json"))
@@ -94,11 +93,13 @@ def _published_batches(store: RunStore) -> set[int]:
 
 @dataclass
 class TrackerSink:
-    """Writes one micro-batch of tracker events: segments and state deltas,
-    published together. ``recorded_at`` adds the write time to segments."""
+    """Writes one micro-batch of tracker events: its segments, and the vehicle
+    state table with the changed vehicles replaced, published together. With a
+    ``memory`` of cell statistics, the segments are compared with it as well."""
 
     store: RunStore
-    recorded_at: bool = False
+    saved_state: DataFrame | None = None
+    memory: DataFrame | None = None
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         if batch_id in _published_batches(self.store):
@@ -106,16 +107,40 @@ class TrackerSink:
         events = events.persist()
         try:
             run_id = self.store.new_run(_batch_run_label(batch_id))
-            segments = tracker.segment_rows(events)
-            if self.recorded_at:
-                segments = segments.withColumn("recorded_at_utc", F.current_timestamp()).select(*LOG_COLUMNS)
-            self.store.write(run_id, "segments", segments)
-            self.store.write(run_id, "vehicle_state_delta", tracker.state_rows(events))
+            self.store.write(run_id, "segments", tracker.segment_rows(events))
+            if self.memory is not None:
+                written = self.store.read(run_id, "segments")
+                self.store.write(run_id, "checked_segments", cleaning.compare_with_memory(written, self.memory))
+            changed = tracker.state_rows(events).select(*STATE_COLUMNS)
+            latest = self.store.latest("vehicle_state")
+            stored = self.store.read(latest, "vehicle_state") if latest else self.saved_state
+            if stored is not None:
+                kept = stored.join(changed.select("vehicle_ref"), "vehicle_ref", "left_anti")
+                changed = changed.unionByName(kept.select(*STATE_COLUMNS))
+            self.store.write(run_id, "vehicle_state", changed)
             self.store.publish(run_id)
         finally:
             events.unpersist()
 
 
+@dataclass
+class CollectorSink:
+    """Runs the collector on each micro-batch of polls.
+
+    The vehicle state, one row per vehicle, is read from the last run and
+    published with the segments and counters that it belongs to. Bad polls and
+    activities are counted and the stream goes on.
+    """
+
+    store: RunStore
+    saved_state: DataFrame | None
+    options: dict
+
+    def __call__(self, polls: DataFrame, batch_id: int) -> None:
+        if batch_id not in _published_batches(self.store):
+            run_collector(self.store, polls, self.saved_state, label=_batch_run_label(batch_id), **self.options)
+
+
 @dataclass
 class TableSink:
     """Writes what ``compute`` makes of each micro-batch as one published run of ``table``."""
@@ -150,14 +175,16 @@ def start_tracker_stream(observations: DataFrame, store: RunStore, checkpoint: s
                          saved_state: DataFrame | None = None,
                          min_seconds: int = tracking.COLLECTOR_MIN_SECONDS,
                          max_seconds: int = tracking.COLLECTOR_MAX_SECONDS,
-                         recorded_at: bool = False,
-                         trigger_interval: str | None = POLL_INTERVAL) -> StreamingQuery:
+                         trigger_interval: str | None = POLL_INTERVAL,
+                         memory: DataFrame | None = None) -> StreamingQuery:
     """Track a stream of usable observations; commit segments and state per batch.
 
-    ``trigger_interval=None`` processes what has landed and stops.
+    ``trigger_interval=None`` processes what has landed and stops. Given stored
+    cell statistics as ``memory``, every new segment is compared with them
+    (``checked_segments``); they do not change while the stream runs.
     """
     events = tracker.tracker_events(observations, saved_state, min_seconds, max_seconds)
-    return _start(events, TrackerSink(store, recorded_at), checkpoint, trigger_interval)
+    return _start(events, TrackerSink(store, saved_state, memory), checkpoint, trigger_interval)
 
 
 def stream_segments(store: RunStore) -> DataFrame:
@@ -168,24 +195,20 @@ def stream_segments(store: RunStore) -> DataFrame:
     return out
 
 
-def current_state(store: RunStore, saved_state: DataFrame | None = None) -> DataFrame:
-    """The vehicle state table: the saved table upserted with every committed
-    batch's deltas, the delta with the highest ``last_seq`` winning."""
-    deltas = store.read_all("vehicle_state_delta")
-    parts = []
-    if saved_state is not None:
-        parts.append(saved_state.select(*STATE_COLUMNS, F.lit(None).cast("long").alias("last_seq")))
-    if deltas is not None:
-        parts.append(deltas.select(*STATE_COLUMNS, "last_seq"))
-    if not parts:
-        raise ValueError("no state: neither a saved table nor a committed batch")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    order = F.coalesce(F.col("last_seq"), F.lit(-(2 ** 63)))
-    latest = rows.groupBy("vehicle_ref").agg(
-        F.max_by(F.struct(*STATE_COLUMNS[1:]), order).alias("_s"))
-    return latest.select("vehicle_ref", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:]])
+def checked_segments(store: RunStore) -> DataFrame:
+    """All new segments within the cleaner's bounds, next to what the memory holds of their cell."""
+    out = store.read_all("checked_segments")
+    if out is None:
+        raise ValueError("the stream has committed no batch yet")
+    return out
+
+
+def current_state(store: RunStore) -> DataFrame:
+    """The vehicle state table as the last batch left it, one row per vehicle."""
+    latest = store.latest("vehicle_state")
+    if latest is None:
+        raise ValueError("the stream has committed no batch yet")
+    return store.read(latest, "vehicle_state").select(*STATE_COLUMNS)
 
 
 def sighting_observations(sightings: DataFrame, line_ref: str | None = None,
@@ -194,14 +217,6 @@ def sighting_observations(sightings: DataFrame, line_ref: str | None = None,
     return tracking.filter_line(tracking.usable_rows(sightings), line_ref, direction_ref)
 
 
-def feed_observation_stream(polls: DataFrame, line_ref: str | None = None,
-                            direction_ref: str | None = None) -> DataFrame:
-    """Trackable activities of a poll stream; bad polls and activities are
-    skipped row by row, so the stream goes on."""
-    obs = feed.observation_rows(polls).select(*feed.OBSERVATION_COLUMNS)
-    return tracking.filter_line(obs, line_ref, direction_ref)
-
-
 def start_tick_metrics_stream(polls: DataFrame, store: RunStore, checkpoint: str,
                               trigger_interval: str | None = POLL_INTERVAL) -> StreamingQuery:
     """Per-poll counters (processed, skipped, vehicles_seen) per micro-batch.
@@ -221,46 +236,27 @@ def tick_metrics_table(store: RunStore) -> DataFrame:
     return rows.drop("batch_id").distinct()
 
 
-@dataclass
-class CollectorStreams:
-    tracker: StreamingQuery
-    counters: StreamingQuery
-
-    def await_termination(self) -> None:
-        self.tracker.awaitTermination()
-        self.counters.awaitTermination()
-
-    def stop(self) -> None:
-        self.tracker.stop()
-        self.counters.stop()
-
-
 def start_collector_stream(spark: SparkSession, polls: DataFrame, root: str,
                            saved_state: DataFrame | None = None, line_ref: str | None = None,
                            direction_ref: str | None = None,
                            min_seconds: int = tracking.COLLECTOR_MIN_SECONDS,
                            max_seconds: int = tracking.COLLECTOR_MAX_SECONDS,
-                           trigger_interval: str | None = POLL_INTERVAL) -> CollectorStreams:
-    """The collector as two queries over one poll stream, checkpointed under ``root``:
-    the tracker (segments with their write time, and vehicle state, committed
-    together per batch) and the per-poll counters."""
+                           trigger_interval: str | None = POLL_INTERVAL) -> StreamingQuery:
+    """The collector over a stream of polls, with its progress and outputs under ``root``.
+
+    A poll landed twice is collected once. One that lands after later ones is
+    tracked when it comes, as a collector would that receives it late.
+    """
     configure(spark)
-    store = RunStore(spark, f"{root}/out")
-    obs = feed_observation_stream(polls, line_ref, direction_ref)
-    t = start_tracker_stream(obs, store, f"{root}/checkpoint/tracker", saved_state,
-                             min_seconds, max_seconds, recorded_at=True,
-                             trigger_interval=trigger_interval)
-    c = start_tick_metrics_stream(polls, RunStore(spark, f"{root}/counters"),
-                                  f"{root}/checkpoint/counters", trigger_interval)
-    return CollectorStreams(t, c)
+    options = {"line_ref": line_ref, "direction_ref": direction_ref, "min_seconds": min_seconds, "max_seconds": max_seconds}
+    return _start(polls, CollectorSink(RunStore(spark, f"{root}/out"), saved_state, options), f"{root}/checkpoint",
+                  trigger_interval)
 
 
-def collector_outputs(spark: SparkSession, root: str,
-                      saved_state: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def collector_outputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(segments, vehicle state, per-poll counters) a collector stream committed."""
     store = RunStore(spark, f"{root}/out")
-    return (stream_segments(store), current_state(store, saved_state),
-            tick_metrics_table(RunStore(spark, f"{root}/counters")))
+    return stream_segments(store), current_state(store), feed.tick_metrics(store.read_all("polls"))
 
 
 APPROX_ACCURACY = 10_000

@@ -61,8 +61,8 @@ def test_json_landing_stream_matches_batch(spark):
             landed = (T0 + dt.timedelta(seconds=30 * p)).replace(tzinfo=dt.timezone.utc).timestamp()
             os.utime(path, (landed, landed))
         stream = S.read_json_poll_stream(spark, landing, files_per_trigger=7)
-        S.start_collector_stream(spark, stream, store_root, saved, trigger_interval=None).await_termination()
-    segments, state, counters = S.collector_outputs(spark, store_root, saved)
+        S.start_collector_stream(spark, stream, store_root, saved, trigger_interval=None).awaitTermination()
+    segments, state, counters = S.collector_outputs(spark, store_root)
 
     rows = [(p, f"landing/vm/2024-03-04/poll-{p}.json", T0, text) for p, text in polls.items()]
     batch_polls = spark.createDataFrame(rows + rows[:1], FEED_POLLS)
@@ -74,3 +74,15 @@ def test_json_landing_stream_matches_batch(spark):
     assert state.exceptAll(batch.vehicle_state).count() == 0
     assert counters.count() == 39
     assert counters.where(F.col("poll_seq") == 17).count() == 0
+
+    # A poll that lands after later ones is new, and its reports are late; one landed again is only counted.
+    for p, text in ((0, _payload(0)), (5, polls[5])):
+        folder = os.path.join(landing, f"2024-03-0{4 if p == 0 else 5}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"poll-{p}.json"), "w") as f:
+            f.write(text)
+    stream = S.read_json_poll_stream(spark, landing)
+    S.start_collector_stream(spark, stream, store_root, saved, trigger_interval=None).awaitTermination()
+    audit = {r["poll_seq"]: r for r in jobs.collection_audit(RunStore(spark, f"{store_root}/out")).collect()}
+    assert len(audit) == 41 and audit[0]["late"] == 2 and sum(r["late"] for r in audit.values()) == 2
+    assert not audit[17]["is_json"] and sum(r["segments"] for r in audit.values()) == want.count()

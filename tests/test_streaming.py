@@ -49,8 +49,10 @@ def test_stream_with_restart_matches_batch(spark):
 
     batch = tracking.track(tracking.valid_sightings(spark.createDataFrame(rows, VEHICLE_SIGHTINGS)), saved)
     _same(S.stream_segments(store), batch.segments())
-    _same(S.current_state(store, saved), batch.vehicle_state())
+    _same(S.current_state(store), batch.vehicle_state())
     assert len(store.published()) >= 4
+    stored = store.read(store.latest("vehicle_state"), "vehicle_state")
+    assert stored.count() == stored.select("vehicle_ref").distinct().count()  # one row per vehicle after any batch
 
 
 def test_line_filter_in_stream(spark):
