@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hoptime.functions.stats import modified_z, outlier_flag
 from hoptime.functions.times import bucket_label, utc_day_of_week, utc_hour
-from hoptime.operators.order_stats import exact_stats, histogram_stats, value_histogram
+from hoptime.operators.order_stats import histogram_stats, value_histogram
 from hoptime.schemas import BUCKET_COLUMNS, CELL, LOG_COLUMNS, META, SEGMENT_COLUMNS, STATS_COLUMNS
 
 DEFAULT_MIN_SECONDS = 10
@@ -49,8 +49,17 @@ def hard_bounds(bucketed: DataFrame, min_seconds: int = DEFAULT_MIN_SECONDS,
 
 def segment_stats(bounded: DataFrame) -> DataFrame:
     """One row per cell: sample count, median, MAD, p10 and p90 (exact)."""
-    stats = exact_stats(bounded, CELL, "travel_time_seconds")
-    return (stats
+    return counted_stats(cell_counts(bounded))
+
+
+def cell_counts(bounded: DataFrame) -> DataFrame:
+    """How many rows each cell has of every travel time. Counts of further rows can be added to them."""
+    return value_histogram(bounded, CELL, "travel_time_seconds")
+
+
+def counted_stats(counts: DataFrame) -> DataFrame:
+    """``segment_stats`` from ``cell_counts``."""
+    return (histogram_stats(counts, CELL, "travel_time_seconds")
             .withColumn("time_bucket", bucket_label("day_of_week", "hour_of_day"))
             .select(*STATS_COLUMNS))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hoptime.functions.times import MICROS_PER_DAY, utc_date
 from hoptime.operators import cleaning, feed, reports, tracking
+from hoptime.operators.order_stats import COUNT
 from hoptime.plans.history import CleanedHistory
 from hoptime.schemas import CELL, LOG_COLUMNS, SEGMENT_HISTORY, STATE_COLUMNS, STATS_COLUMNS
 from hoptime.session import configure, new_run_dir
@@ -138,14 +139,16 @@ def run_clean_refresh(store: RunStore, segment_log: DataFrame,
                       z_cutoff: float = cleaning.DEFAULT_Z_CUTOFF) -> CleanResult:
     """Rebuild segment_stats and segments_clean from the whole log.
 
-    Statistics are written first and the clean rows are flagged against the
-    written statistics; the four coverage reports follow. All are then
+    Travel times are counted once per cell (``cell_counts``, to which
+    ``run_growth`` adds later). Statistics are read off the counts and the
+    clean rows are flagged against the written statistics; the four coverage reports follow. All are then
     published as one run, replacing the previous one for every reader at once. Rerunning on the same log
     produces the same tables.
     """
     history = CleanedHistory.of(segment_log, min_seconds, max_seconds, z_cutoff)
     run_id = store.new_run("clean")
-    store.write(run_id, "segment_stats", history.stats)
+    store.write(run_id, "cell_counts", cleaning.cell_counts(history.bounded))
+    store.write(run_id, "segment_stats", cleaning.counted_stats(store.read(run_id, "cell_counts")))
     stats = store.read(run_id, "segment_stats")
     store.write(run_id, "segments_clean", cleaning.segments_clean(history.bounded, stats, z_cutoff))
     result = CleanResult(run_id, stats, store.read(run_id, "segments_clean"))
@@ -286,26 +289,48 @@ def upsert_stats(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return keep.select(*STATS_COLUMNS).unionByName(changes.select(*STATS_COLUMNS))
 
 
+def run_growth(store: RunStore, segments: DataFrame, z_cutoff: float = cleaning.DEFAULT_Z_CUTOFF) -> DataFrame:
+    """Add new segments to the published statistics and clean rows, and return the changed cells.
+
+    Only cells that the new segments fall into are worked on: their counts are
+    added to the stored ones, their statistics read off the sums, and their
+    rows flagged anew. All other cells are taken over as they are. The result
+    equals a refresh over the whole grown log.
+    """
+    latest = store.latest("cell_counts")
+    if latest is None:
+        raise ValueError("no statistics are published yet")
+    counts, stats, clean = (store.read(latest, t) for t in ("cell_counts", "segment_stats", "segments_clean"))
+    added = cleaning.hard_bounds(cleaning.time_buckets(segments))
+    run_id = store.new_run("grown")
+
+    def within(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(store.read(run_id, "touched_counts").select(*CELL).distinct(), CELL, how)
+
+    fresh = cleaning.cell_counts(added)
+    stored = counts.join(fresh.select(*CELL).distinct(), CELL, "left_semi")
+    store.write(run_id, "touched_counts", stored.unionByName(fresh).groupBy(*CELL, "travel_time_seconds")
+                .agg(F.sum(COUNT).alias(COUNT)))
+    touched = store.read(run_id, "touched_counts")
+    store.write(run_id, "changes", stats_changes(within(stats, "left_semi"), cleaning.counted_stats(touched)))
+    changes = store.read(run_id, "changes")
+    store.write(run_id, "cell_counts", within(counts, "left_anti").unionByName(touched))
+    store.write(run_id, "segment_stats", upsert_stats(stats, changes))
+    rows = within(clean, "left_semi").drop("is_outlier").unionByName(added)
+    flagged = cleaning.segments_clean(rows, store.read(run_id, "segment_stats"), z_cutoff)
+    store.write(run_id, "segments_clean", within(clean, "left_anti").select(flagged.columns).unionByName(flagged))
+    store.publish(run_id)
+    return changes
+
+
 def stats_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cells whose statistics change or appear when the sightings' segments
-    join the log. They are upserted into the stored statistics, which are
-    published anew with the clean rows flagged by them."""
+    join the log. Statistics and clean rows are published anew with them."""
     configure(spark)
     root = new_run_dir(spark, "upsert")
-    stats_store = RunStore(spark, f"{root}/stats")
-    base = read_table(spark, tables_dir, "segment_history")
-    first = run_clean_refresh(stats_store, base)
-    log = _appended_log(spark, tables_dir, root)
-    grown = CleanedHistory.of(log.read())
-    changes = stats_changes(first.stats, grown.stats)
-    run_id = stats_store.new_run("changes")
-    stats_store.write(run_id, "changes", changes)
-    changes = stats_store.read(run_id, "changes")
-    stats_store.write(run_id, "segment_stats", upsert_stats(first.stats, changes))
-    stats_store.write(run_id, "segments_clean", cleaning.segments_clean(
-        grown.bounded, stats_store.read(run_id, "segment_stats")))
-    stats_store.publish(run_id)
-    return changes
+    store = RunStore(spark, f"{root}/stats")
+    run_clean_refresh(store, read_table(spark, tables_dir, "segment_history"))
+    return run_growth(store, _appended_log(spark, tables_dir, root).store.read_all("segments", SEGMENT_HISTORY))
 
 
 # ------------------------------------------------------ incremental tracking

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from hoptime.plans import jobs
 from hoptime.schemas import SEGMENT_HISTORY
 from hoptime.session import new_run_dir
@@ -30,3 +33,17 @@ def test_appended_ids_are_new_even_for_the_first_sighting(spark):
     stored.append(spark.createDataFrame([row], SEGMENT_HISTORY))
     ids = stored.read().select("id")
     assert ids.distinct().count() == ids.count() == log.count() + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_statistics_that_grew_equal_a_refresh_of_the_whole_log(spark, folder):
+    log = read_table(spark, tables_dir(folder), "segment_history")
+    parts = [log.where(F.col("id") % 10 != 0), log.where(F.col("id") % 20 == 0), log.where(F.col("id") % 20 == 10)]
+    grown, whole = (RunStore(spark, new_run_dir(spark, "test-grown")) for _ in range(2))
+    jobs.run_clean_refresh(grown, parts[0])
+    for part in parts[1:]:
+        assert jobs.run_growth(grown, part).count() > 0
+    jobs.run_clean_refresh(whole, log)
+    for table in ("cell_counts", "segment_stats", "segments_clean"):
+        got, want = (s.read(s.latest(table), table) for s in (grown, whole))
+        assert rows_of(got.select(want.columns)) == rows_of(want)
