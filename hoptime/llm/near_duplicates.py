@@ -173,7 +173,7 @@ def stray_pairs(members: DataFrame, sketches: DataFrame, least: float) -> DataFr
 
 def near_duplicates(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     least: float = 0.8, bands: int = 32, rows: int = 5) -> DataFrame:
-    """The group of every document, and how many links and copies it has.
+    """The group of every document, and how many copies of its text there are.
 
     Documents are linked when the Jaccard similarity of their runs of
     ``words`` words is at least ``least``; ``class_id`` is the smallest id of
@@ -235,19 +235,14 @@ def near_duplicates(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
                 .join(whole.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
                 .mapInArrow(compare, "a long, b long, similarity double").checkpoint())
 
-    links = verified(pairs)
-    groups = connected(links)
+    groups = connected(verified(pairs))
     placed = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("group", F.coalesce("group", "id")))
     more = verified(stray_pairs(placed, signs.select("id", "sketch"), least))
     groups = connected(groups.select(F.col("node").alias("a"), F.col("group").alias("b"))
                        .unionByName(more.select("a", "b")))
-    links = links.unionByName(more).dropDuplicates(["a", "b"])
-    degree = (links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id")
-              .agg(F.count("*").alias("links")))
-    classes = (texts.join(groups, texts["text_id"] == groups["node"], "left").join(degree, "text_id", "left")
-               .select("copy_of", F.coalesce("group", "text_id").alias("class_id"),
-                       F.coalesce("links", F.lit(0)).alias("links"), "copies"))
+    classes = (texts.join(groups, texts["text_id"] == groups["node"], "left")
+               .select("copy_of", F.coalesce("group", "text_id").alias("class_id"), "copies"))
     return (signed.select("id", "copy_of").join(classes, "copy_of", "left")
             .select(F.col("id").alias("doc_id"), F.when(F.col("id").isNotNull(), F.col("class_id")).alias("class_id"),
-                    "links", "copies"))
+                    "copies"))
