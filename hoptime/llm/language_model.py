@@ -1,20 +1,24 @@
 """Score texts by prediction by partial matching (PPM) over byte contexts.
 
-The model is a trie of byte contexts, from two to five bytes long, with the
+The model is a trie of byte contexts, from none to five bytes long, with the
 bytes that follow each in the training texts. A byte is predicted from the
 longest context; if it never followed that one, the model escapes to the next
-shorter context, leaving out the bytes already ruled out, and from the
-shortest to equal chances for what is left. Every different byte seen in a
-context gives half an occurrence to its escape.
+shorter context, leaving out the bytes already ruled out, and from the empty
+one to equal chances for what is left. Every different byte seen in a context
+gives half an occurrence to its escape.
 
 The probability of a byte depends on the five before it only, so each
 distinct run of six bytes is scored once for the whole corpus. Its counts are
 first summed over all blocks, spread by the whole run. Only the distinct runs
 then meet by the last two bytes of their contexts, where the trie is split.
+Contexts of one byte and none need only the 65,536 counts of byte pairs, which
+every task gets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from hoptime.llm.blocks import finish_blocks, in_blocks
 from hoptime.llm.rolling import Substrings, mix, word_bounds
 
-CONTEXT, SHORTEST = 5, 2
+CONTEXT, SPLIT = 5, 2  # the longest context, and how many of its bytes the trie is split by
 START, END = 0xFE, 0xFF  # never part of UTF-8
 DOC_BITS = np.uint64(16)
 
@@ -71,35 +75,68 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[order][first], np.add.reduceat(counts[order], first), place
 
 
-def score_runs(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def count_byte_pairs(texts: DataFrame) -> np.ndarray:
+    """How often each byte follows each other one in the column ``text``: 256 rows of 256 counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << 16, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                data = np.frombuffer(bytes([START]) + text.encode().lower() + bytes([END]), np.uint8).astype(np.uint16)
+                counts += np.bincount((data[:-1] << 8) | data[1:], minlength=1 << 16)
+        found = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(found, pa.int32()), pa.array(counts[found])], names=["pair", "n"])
+
+    out = np.zeros(1 << 16, dtype=np.int64)
+    for pair, n in texts.select("text").mapInArrow(run, "pair int, n long").groupBy("pair").agg(F.sum("n")).collect():
+        out[pair] = n
+    return out.reshape(256, 256)
+
+
+def score_runs(runs: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """log10 probability of the last byte of each distinct run after its context.
 
     ``counts``: how often each run occurs in the training texts (perhaps never).
-    All runs of a two-byte context have to be given together.
+    All runs of a two-byte context have to be given together. ``pairs``: the
+    counts of all byte pairs in the training texts.
     """
-    last, total = runs & np.uint64(0xFF), np.zeros(len(runs))
+    near, last = (runs >> np.uint64(8 * CONTEXT)).astype(np.int64), (runs & np.uint64(0xFF)).astype(np.int64)
+    total = np.zeros(len(runs))
     missing = np.ones(len(runs), dtype=bool)
     ruled_out, ruled_kinds = np.zeros(len(runs)), np.zeros(len(runs))
+
+    def predict(count: np.ndarray, mass: np.ndarray, kinds: np.ndarray) -> None:
+        """Charge bytes seen in a context, and the others for their escape from it."""
+        left, new = mass - ruled_out, kinds - ruled_kinds
+        hit = missing & (count > 0)
+        total[hit] += np.log10((count[hit] - 0.5) / left[hit])
+        missing[hit] = False
+        escapes = missing & (new > 0)
+        total[escapes] += np.log10(0.5 * new[escapes] / left[escapes])
+
     keys, seen, entry = runs, counts.astype(np.float64), np.arange(len(runs))
-    for length in range(CONTEXT, SHORTEST - 1, -1):
+    for length in range(CONTEXT, SPLIT - 1, -1):
         context = keys >> np.uint64(8)
         first = _distinct(context)
         of = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
-        mass, kinds = np.bincount(of, seen), np.bincount(of, seen > 0)
         here = of[entry]
-        count, left, new = seen[entry], mass[here] - ruled_out, kinds[here] - ruled_kinds
-        hit = missing & (count > 0)
-        total[hit] += np.log10((count[hit] - 0.5) / left[hit])
-        missing &= ~hit
-        escapes = missing & (new > 0)
-        total[escapes] += np.log10(0.5 * new[escapes] / left[escapes])
-        ruled_kinds = kinds[here]
-        if length > SHORTEST:
+        kinds = np.bincount(of, seen > 0)[here]
+        predict(seen[entry], np.bincount(of, seen)[here], kinds)
+        if length > SPLIT:
             # contexts one byte shorter: drop the farthest context byte
             shorter, seen_shorter, place = _summed((context >> np.uint64(8) << np.uint64(8)) | (keys & np.uint64(0xFF)), seen)
-            ruled_out = np.bincount(of, np.where(seen > 0, seen_shorter[place], 0))[here]
+            after = seen_shorter[place]
+        else:
+            after = pairs[(keys >> np.uint64(8 * SPLIT)).astype(np.int64), (keys & np.uint64(0xFF)).astype(np.int64)]
+        ruled_out, ruled_kinds = np.bincount(of, np.where(seen > 0, after, 0))[here], kinds
+        if length > SPLIT:
             keys, seen, entry = shorter, seen_shorter, place[entry]
-    total[missing] += -np.log10(256 - ruled_kinds[missing])
+    followed, single = pairs > 0, pairs.sum(axis=0)
+    kinds = followed.sum(axis=1)[near]
+    predict(pairs[near, last], pairs.sum(axis=1)[near], kinds)
+    ruled_out, ruled_kinds = (followed @ single)[near], kinds
+    kinds = np.full(len(runs), (single > 0).sum())
+    predict(single[last], np.full(len(runs), single.sum()), kinds)
+    total[missing] += -np.log10(256 - kinds[missing])
     return total
 
 
@@ -126,11 +163,11 @@ def sum_runs(asked: pa.Table, parts: int) -> pa.Table:
                     names=["part", "contexts", "runs", "run_counts"])
 
 
-def score_contexts(summed: pa.Table) -> pa.Table:
+def score_contexts(summed: pa.Table, pairs: np.ndarray) -> pa.Table:
     """Scores of distinct runs, given with all others of their contexts."""
     runs = _joined(summed["runs"], "<u8")
     order, scores = np.argsort(runs), np.empty(len(runs))
-    scores[order] = score_runs(runs[order], _joined(summed["run_counts"], "<i8")[order])
+    scores[order] = score_runs(runs[order], _joined(summed["run_counts"], "<i8")[order], pairs)
     cut = np.cumsum([len(x) // 8 for x in summed["runs"].to_pylist()])[:-1]
     return pa.table([summed["part"], summed["runs"], pa.array([x.tobytes() for x in np.split(scores, cut)], pa.binary())],
                     names=["part", "runs", "run_scores"])
@@ -153,6 +190,7 @@ def score_texts(df: DataFrame, training: Column, *, id_col: str = "doc_id", text
     docs, blocks = in_blocks(df, id_col, text_col)
     docs = docs.withColumn("trains", F.coalesce(training, F.lit(False)))
     parts = max(1, round(blocks * parts_per_block))
+    pairs = count_byte_pairs(docs.where("trains"))
 
     def tables(block: pa.Table) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For runs and for words: all with their document, where distinct ones begin, these, and their parts."""
@@ -213,6 +251,6 @@ def score_texts(df: DataFrame, training: Column, *, id_col: str = "doc_id", text
 
     asked = docs.groupBy("block").applyInArrow(ask, QUESTIONS)
     scored = (asked.groupBy("part").applyInArrow(lambda rows: sum_runs(rows, parts), SUMMED)
-              .groupBy("contexts").applyInArrow(score_contexts, SCORED))
+              .groupBy("contexts").applyInArrow(lambda rows: score_contexts(rows, pairs), SCORED))
     answers = asked.groupBy("part").cogroup(scored.groupBy("part")).applyInArrow(answer, ANSWERS)
     return finish_blocks(docs, answers, finish, SCORES)
