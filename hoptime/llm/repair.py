@@ -1,9 +1,9 @@
 """Re-Pair grammar compression of token ids.
 
-Frequent pairs of neighbouring ids are replaced by new symbols, again and
-again, until pairs are rare. A shard stores one rule (a pair) and one
-expansion length per symbol, so any range of ids can be decoded without
-expanding what stands before it.
+Pairs of neighbouring ids that occur more than once are replaced by new
+symbols, again and again, until no pair repeats. A shard stores one rule (a
+pair) and one expansion length per symbol, so any range of ids can be decoded
+without expanding what stands before it.
 """
 
 from __future__ import annotations
@@ -12,9 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CELL_BITS = 17  # the tables of a pass stay in a core's own cache
-SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that spreads pairs over the cells
-
 
 @dataclass
 class Grammar:
@@ -32,62 +29,77 @@ class Grammar:
         return out
 
 
-def compress(ids: np.ndarray, smallest_count: int = 24, least_gain: float = 0.01) -> Grammar:
+def _by_pair(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal pairs next to each other, and the pairs in it."""
+    bits = len(pairs).bit_length()
+    if int(pairs.max()).bit_length() + bits <= 64:  # sorting plain numbers is much faster than finding an order
+        packed = np.sort((pairs << np.uint64(bits)) | np.arange(len(pairs), dtype=np.uint64))
+        return (packed & np.uint64((1 << bits) - 1)).astype(np.int64), packed >> np.uint64(bits)
+    order = np.argsort(pairs, kind="stable")
+    return order, pairs[order]
+
+
+def _overlapping(at: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Which pairs of one symbol overlap the pair before: every second one of a run, as in ``aaaa``."""
+    overlap, runs = np.zeros(len(at), dtype=bool), np.flatnonzero(same)
+    begins = np.diff(at[runs], prepend=-2) != 1
+    nth = np.arange(len(runs))
+    overlap[runs] = (nth - np.maximum.accumulate(np.where(begins, nth, 0))) % 2 == 1
+    return overlap
+
+
+def compress(ids: np.ndarray) -> Grammar:
     """Build the grammar of one shard of ids.
 
-    Each pass counts all pairs, gives every pair seen at least
-    ``smallest_count`` times a symbol, and replaces it wherever no more
-    frequent pair overlaps it. Passes end when one saves less than
-    ``least_gain`` of the symbols.
+    Each pass counts all pairs that may repeat and gives every repeated one a
+    symbol, which replaces it wherever no more frequent pair overlaps it. The
+    most frequent pair is thus always replaced everywhere. Passes end when no
+    pair occurs twice without overlapping itself. A pair that yielded at some
+    places gets another symbol there if it still repeats.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
-    symbols, rules = ids.astype(np.uint32), []
-    lengths, next_symbol = [], base
-    known = np.zeros(0, dtype=np.int64)
+    symbols, next_symbol = ids.astype(np.uint32), base
+    rules, lengths = [np.zeros((0, 2), dtype=np.int64)], np.zeros(0, dtype=np.int64)
+    may_repeat = np.ones(len(symbols), dtype=bool)  # a pair seen once stays single until a neighbour is replaced
     while len(symbols) > 1:
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        cells = pairs * SPREAD
-        cells >>= np.uint64(64 - CELL_BITS)
-        cells = cells.view(np.int64)
-        owner = np.zeros(1 << CELL_BITS, dtype=np.uint64)
-        owner[cells] = pairs  # one pair of each cell is counted, others wait for a later pass
-        own = owner[cells] == pairs
-        count = np.bincount(cells[own], minlength=1 << CELL_BITS).astype(np.int32)
-        count[count < smallest_count] = 0
-        weight = count[cells]
-        weight *= own
-        # a pair yields to a more frequent one that overlaps it, and to an equal one on its left
-        taken = weight > 0
-        taken[1:] &= weight[1:] > weight[:-1]
-        same = symbols[1:] == symbols[:-1]
-        again = np.flatnonzero(same[1:] & same[:-1]) + 1  # one id many times over: every other pair
-        fresh = np.diff(again, prepend=-1) != 1
-        nth = np.arange(len(again))
-        second = again[(nth - np.maximum.accumulate(np.where(fresh, nth, 0))) % 2 == 1]
-        taken[second] = weight[second] > 0
-        taken[:-1] &= weight[:-1] >= weight[1:]
-        at = np.flatnonzero(taken)
-        cell = cells[at]
-        used = np.flatnonzero(np.bincount(cell, minlength=1 << CELL_BITS) > 2)
-        name = np.zeros(1 << CELL_BITS, dtype=np.uint32)
-        name[used] = next_symbol + np.arange(len(used), dtype=np.uint32)
-        names = name[cell]
-        at, names = at[names > 0], names[names > 0]
-        if len(at) < least_gain * len(symbols):
+        may_repeat[-1] = False  # nothing follows
+        at = np.flatnonzero(may_repeat)
+        overlap = _overlapping(at, symbols[at] == symbols[at + 1])
+        waiting, at = at[overlap], at[~overlap]
+        if not len(at):
             break
-        new = np.stack([owner[used] >> np.uint64(32), owner[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64)
+        bits = np.uint64(next_symbol.bit_length())
+        order, pairs = _by_pair((symbols[at].astype(np.uint64) << bits) | symbols[at + 1])
+        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        count = np.diff(np.append(first, len(pairs)))
+        weight = np.empty(len(at), dtype=np.int64)  # the count, then the pair's number, so that no two pairs tie
+        weight[order] = np.repeat(np.where(count > 1, (count << 32) | np.arange(len(count)), 0), count)
+        at, weight = at[weight > 0], weight[weight > 0]
+        may_repeat[:] = False
+        may_repeat[at] = may_repeat[waiting] = True
+        touch, wins = np.diff(at) == 1, np.ones(len(at), dtype=bool)
+        wins[1:] &= ~touch | (weight[1:] > weight[:-1])
+        wins[:-1] &= ~touch | (weight[:-1] > weight[1:])
+        at, pair = at[wins], weight[wins] & 0xFFFFFFFF
+        used = np.flatnonzero(np.bincount(pair, minlength=len(count)) > 1)
+        if not len(used):
+            break
+        name = np.zeros(len(count), dtype=np.uint32)
+        name[used] = next_symbol + np.arange(len(used), dtype=np.uint32)
+        at, names = at[name[pair] > 0], name[pair][name[pair] > 0]
+        sides = pairs[first[used]]
+        new = np.stack([sides >> bits, sides & np.uint64((1 << int(bits)) - 1)], axis=1).astype(np.int64)
         part = np.ones(new.shape, dtype=np.int64)
-        part[new >= base] = known[new[new >= base] - base]
+        part[new >= base] = lengths[new[new >= base] - base]
         rules.append(new)
-        lengths.append(part.sum(axis=1))
-        known = np.concatenate([known, lengths[-1]])
+        lengths = np.concatenate([lengths, part.sum(axis=1)])
         next_symbol += len(used)
         symbols[at] = names
+        may_repeat[at] = may_repeat[np.maximum(at - 1, 0)] = True
         stays = np.ones(len(symbols), dtype=bool)
         stays[at + 1] = False
-        symbols = symbols[stays]
-    return Grammar(base, np.concatenate(rules).astype(np.uint32) if rules else np.zeros((0, 2), np.uint32),
-                   known.astype(np.uint32), symbols)
+        symbols, may_repeat = symbols[stays], may_repeat[stays]
+    return Grammar(base, np.concatenate(rules).astype(np.uint32), lengths.astype(np.uint32), symbols)
 
 
 def expand(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoptime.llm.arrow_rows import RowBuffer, texts_of
-from hoptime.llm.repair import Grammar, compress, expand
+from hoptime.llm.repair import Grammar, compress, decode_range
 from hoptime.llm.tokens import encode, load_encoding
 
 SHARDS = pa.schema([("task", pa.int32()), ("part", pa.int32()), ("n_ids", pa.int64()),
@@ -69,10 +69,12 @@ def write_token_files(df: DataFrame, path: str, tokenizer: str, *, end_id: int,
        .write.option("compression", "zstd").parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
     """One row per document: its id, where it starts among all ids, and its ids.
 
     ``token_ids`` holds little-endian 32-bit integers, the end id included.
+    With ``doc_ids``, only these documents are returned: shards without them
+    are skipped, and of the others only the symbols that cover them are expanded.
     """
     shards = spark.read.schema(SHARDS_SQL).parquet(path)
     before = Window.orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)
@@ -80,6 +82,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     if shards.count() <= SMALL:  # one short row per million ids; with more, both sides are shuffled
         starts = F.broadcast(starts)
 
+    wanted = None if doc_ids is None else set(doc_ids)
+    if wanted is not None:
+        shards = shards.where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, sorted(wanted))).cast("array<long>")))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = RowBuffer(DOCS)
         for batch in batches:
@@ -87,10 +93,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 row = {name: batch[name][i].as_py() for name in SHARDS.names}
                 grammar = Grammar(row["base"], np.frombuffer(row["rules"], "<u4").reshape(-1, 2),
                                   np.frombuffer(row["rule_lengths"], "<u4"), np.frombuffer(row["symbols"], "<u4"))
-                ids, at = expand(grammar, grammar.symbols), 0
+                whole, at = decode_range(grammar, 0, row["n_ids"]) if wanted is None else None, 0
                 for doc_id, length in zip(row["doc_ids"], row["doc_tokens"]):
-                    yield from out.add((row["task"], row["part"], doc_id, at, length,
-                                        ids[at:at + length].tobytes()), 64 + 4 * length)
+                    if wanted is None or doc_id in wanted:
+                        ids = decode_range(grammar, at, length) if whole is None else whole[at:at + length]
+                        yield from out.add((row["task"], row["part"], doc_id, at, length, ids.tobytes()), 64 + 4 * length)
                     at += length
         yield from out.flush()
 

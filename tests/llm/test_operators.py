@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -156,6 +158,8 @@ def test_token_files_return_what_went_in(spark, docs, nothing, library):
         ids = np.frombuffer(out[doc_id]["token_ids"], "<u4").tolist()
         assert ids == ids_of(library["byte_bpe_50k.json"], doc_id) + [0] and out[doc_id]["start"] == start
         start += len(ids)
+    some = token_files.read_token_files(spark, path, [12, 2, 999]).collect()
+    assert sorted((r["doc_id"], r) for r in some) == [(i, out[i]) for i in (2, 12)]
     token_files.write_token_files(nothing, path + "-empty", tokenizer_file("byte_bpe_50k.json"), end_id=0)
     assert token_files.read_token_files(spark, path + "-empty").collect() == []
 
@@ -170,6 +174,17 @@ def test_grammar_decodes_any_range():
             assert len(grammar.symbols) < len(ids)
 
 
+def test_grammar_leaves_no_pair_that_repeats():
+    pick = np.random.default_rng(2)
+    for ids in ([1, 2] * 2, [5] * 4, [5] * 3, [1, 2, 3, 9, 1, 2, 3], pick.integers(0, 40, 3000), pick.zipf(1.5, 3000) % 999,
+                np.repeat(pick.integers(0, 5, 500), pick.integers(1, 9, 500)), pick.integers(0, 2 ** 31, 50).repeat(2)):
+        grammar = compress(np.array(ids, dtype="<u4"))
+        assert expand(grammar, grammar.symbols).tolist() == list(ids)
+        ends = {}
+        for i, pair in enumerate(zip(grammar.symbols[:-1].tolist(), grammar.symbols[1:].tolist())):
+            assert i - ends.setdefault(pair, i) < 2, "a pair repeats without overlapping itself"
+
+
 def test_suffix_array_orders_all_suffixes():
     pick = random.Random(2)
     for _ in range(1500):
@@ -253,10 +268,44 @@ def test_language_model_prefers_its_own_kind_of_text(spark, nothing):
     assert out[100]["score"] / 200 > 2 * out[101]["score"] / 400
     assert all(r["score"] < 0 and r["base_score"] < 0 for r in out.values())
     assert language_model.score_texts(nothing, F.col("id") < 100).collect() == []
-    # all bytes after a known context share its whole probability
-    runs = np.array([int.from_bytes(bytes([5, 4, 3, 2, 1, s]), "big") for s in range(256)], dtype=np.uint64)
-    counts = np.where(np.arange(256) % 50 == 0, 3, 0)
-    assert (10 ** language_model.score_runs(runs, counts)).sum() == pytest.approx(1)
+
+
+def plain_ppm(training: list[str], text: str) -> float:
+    """Byte by byte, with one dictionary for all contexts."""
+    follow = defaultdict(Counter)
+    pad = lambda t: bytes([language_model.START]) * 5 + t.encode().lower() + bytes([language_model.END])
+    for data in map(pad, training):
+        for i in range(5, len(data)):
+            for length in range(6):
+                follow[data[i - length:i]][data[i]] += 1
+    data, total = pad(text), 0.0
+    for i in range(5, len(data)):
+        out = set()
+        for length in range(5, -1, -1):
+            left = {b: n for b, n in follow[data[i - length:i]].items() if b not in out}
+            if data[i] in left:
+                total += math.log10((left[data[i]] - 0.5) / sum(left.values()))
+                break
+            if left:
+                total += math.log10(0.5 * len(left) / sum(left.values()))
+            out |= left.keys()
+        else:
+            total -= math.log10(256 - len(out))
+    return total
+
+
+def test_language_model_equals_a_plain_one(spark):
+    texts = [prose(i, 30) for i in range(12)] + ["", "zq xj", "the \u00e9 THE", "q", "aaaaaaaaaaaa", BASE]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for training in (12, 1, 0):
+        out = {r["doc_id"]: r for r in language_model.score_texts(table, F.col("id") < training).collect()}
+        words = Counter(w for t in texts[:training] for w in [*t.lower().split(), None])
+        for i, t in enumerate(texts):
+            tokens = [*t.lower().split(), None]
+            base = sum(math.log10((words[w] + 0.5) / (words.total() + 0.5 * (len(words) + 1))) for w in tokens)
+            assert out[i]["n_known"] == sum(w in words for w in tokens)
+            assert out[i]["base_score"] == pytest.approx(base)
+            assert out[i]["score"] == pytest.approx(plain_ppm(texts[:training], t))
 
 
 def test_runs_of_one_context_meet_only_once_each(spark, monkeypatch):
