@@ -3,7 +3,8 @@
 Rows are ordered by a 63-bit key. Exact bytes are counted between candidate
 key boundaries; wherever a range is too heavy to place as a whole, the next
 round probes inside it. Once all ranges are light enough, they are dealt to
-the shards in key order and the rows move in a single exchange.
+the shards in key order and the rows move in a single exchange, which brings
+each slice of a shard to one task, ready to be written.
 
 Only built-in column functions are used.
 """
@@ -38,31 +39,33 @@ def _prefix(key: Column, bits: int) -> Column:
 
 
 def shard_by_bytes(df: DataFrame, shards: int, *, id_col: str = "doc_id", text_col: str = "text",
-                   overhead: int = 8, tolerance: float = 0.005) -> DataFrame:
+                   overhead: int = 8, tolerance: float = 0.005, slice_bytes: int = 64 << 20) -> DataFrame:
     """Put every row into one of ``shards`` shards of near-equal bytes.
 
     A row weighs the UTF-8 bytes of its text (null: none) plus ``overhead``.
-    Returns the columns of ``df`` (which may not be named like the new ones:
-    those are replaced) with ``size``, ``text_crc32``, ``shard`` and ``slot``,
+    Returns the columns of ``df`` (those named like the new ones are replaced)
+    with ``size``, ``text_crc32``, ``shard`` and ``slot``,
     the row's place in its shard counted from 0. No range larger than
     ``tolerance`` of a shard is moved as a whole unless a single row or rows
-    with one key make it up, so shards differ by about that share.
+    with one key make it up, so shards differ by about that share. A task gets
+    whole slices of about ``slice_bytes`` of a shard.
 
     Null ids and texts, repeated rows and single texts with any number of
     copies are all placed; an empty table gives no rows.
     """
     scratch_root(df.sparkSession)
-    text = F.col(text_col)
-    rows = df.withColumns({
-        "size": F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + F.lit(overhead),
-        "text_crc32": F.crc32(F.coalesce(text, F.lit("")).cast("binary")),
-        "_key": text_key(F.coalesce(text, F.lit("")), F.col(id_col)),
-    })
-    sizes = rows.select("_key", "size").checkpoint()
+    text, kept = F.col(text_col), [c for c in df.columns if c not in ("size", "text_crc32", "shard", "slot")]
+    rows = df.select(  # the caller's columns travel in one of ours, so that no names clash
+        F.struct(F.lit(0), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept))).alias("row"),
+        F.col(id_col).alias("id"),
+        (F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + F.lit(overhead)).alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        text_key(F.coalesce(text, F.lit("")), F.col(id_col)).alias("key"))
+    sizes = rows.select("key", "size").checkpoint()
     total = sizes.agg(F.sum("size")).first()[0] or 0
     most = max(1, int(total / shards * tolerance))
 
-    place, bits = _prefix(F.col("_key"), FIRST_BITS), FIRST_BITS
+    place, bits = _prefix(F.col("key"), FIRST_BITS), FIRST_BITS
     while True:
         ranges = sizes.groupBy(place.alias("range")).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
         if bits == KEY_BITS:
@@ -72,19 +75,18 @@ def shard_by_bytes(df: DataFrame, shards: int, *, id_col: str = "doc_id", text_c
         if not heavy:
             break
         bits = min(KEY_BITS, bits + MORE_BITS)
-        place = F.when(place.isin(heavy), _prefix(F.col("_key"), bits)).otherwise(place)
+        place = F.when(place.isin(heavy), _prefix(F.col("key"), bits)).otherwise(place)
 
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.coalesce(F.sum("bytes").over(before), F.lit(0)) + F.col("bytes") / 2
     in_shard = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     placed = (ranges
               .withColumn("shard", F.least(F.floor(middle * shards / F.lit(max(total, 1))), F.lit(shards - 1)).cast("int"))
-              .withColumn("first_slot", F.coalesce(F.sum("rows").over(in_shard), F.lit(0)))
-              .select(F.col("range").alias("_range"), "shard", "first_slot"))
+              .select("range", "shard", F.coalesce(F.sum("rows").over(in_shard), F.lit(0)).alias("first_slot"),
+                      F.floor(F.coalesce(F.sum("bytes").over(in_shard), F.lit(0)) / slice_bytes).alias("slice")))
     # one row per range: 2^14 and the few probed further, whatever the input
-    slot = F.row_number().over(Window.partitionBy("_range").orderBy("_key", id_col)).cast("long") - 1
-    kept = [c for c in df.columns if c not in ("size", "text_crc32", "shard", "slot")]
-    return (rows.drop("shard", "slot").withColumn("_range", place)
-            .withColumn("_slot", slot)
-            .join(F.broadcast(placed), "_range")
-            .select(*kept, "size", "text_crc32", "shard", (F.col("_slot") + F.col("first_slot")).alias("slot")))
+    slot = F.row_number().over(Window.partitionBy("shard", "slice", "range").orderBy("key", "id")).cast("long") - 1
+    return (rows.withColumn("range", place).join(F.broadcast(placed), "range")
+            .repartition("shard", "slice")
+            .withColumn("slot", slot + F.col("first_slot"))
+            .select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(kept)), "size", "text_crc32", "shard", "slot"))
