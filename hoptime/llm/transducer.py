@@ -11,6 +11,7 @@ import codecs
 import functools
 import heapq
 import json
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
@@ -27,9 +28,12 @@ CODES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("token_ids
                    ("decoded", pa.string())])
 CODES_SQL = "doc_id long, n_tokens long, token_ids binary, decoded string"
 
-# Scripts whose letters, digits and cases have long been settled in Unicode. Texts with any other
-# character are split by the tokenizer's own rules, as Unicode versions may differ on it.
-SETTLED = regex.compile(r"[\x00-᱿Ḁ-⯿　-鿯가-힣豈-�\U0001f300-\U0001f64f]*")
+# Scripts whose letters, digits and cases have long been settled in Unicode, without code points that had no
+# character yet in Python's tables. Texts with any other character are split by the tokenizer's own rules, as
+# Unicode versions may differ on it.
+SCRIPTS = [(0, 0x1C7F), (0x1E00, 0x2BFF), (0x3000, 0x9FEF), (0xAC00, 0xD7A3), (0xF900, 0xFFFD), (0x1F300, 0x1F64F)]
+SETTLED = re.compile("[" + "".join(re.escape(chr(c)) for first, last in SCRIPTS for c in range(first, last + 1)
+                                   if unicodedata.category(chr(c)) != "Cn") + "]*")
 
 
 class Merges:
