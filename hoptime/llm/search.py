@@ -1,10 +1,12 @@
 """Exact top-k search by inner product with the MaxScore method.
 
 Vectors are postings: one list of values per dimension. For each query the
-dimensions are split by how much they can still add. The essential ones are
-traversed for all candidates; the others are probed only for candidates that
-can still reach the k-th best score. Blocks of queries meet blocks of
-candidates, and the best of every block are merged.
+dimensions are ordered by how much they can add. Those at the end that even
+together cannot reach the k-th best score found so far are not essential: they
+are probed only for candidates that the essential ones leave competitive.
+
+A task sees one block of queries and one shard of the candidates, whatever the
+size of the tables; the best of all shards are merged.
 """
 
 from __future__ import annotations
@@ -45,45 +47,47 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def best_of_block(query: np.ndarray, own: int, ids: np.ndarray, postings: np.ndarray, low: np.ndarray,
-                  high: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k best candidates of a block for one query: scores and their places.
+                  high: np.ndarray, k: int, bar: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates of a block that may be among the k best of one query, the block's k best included if they
+    reach ``bar``: scores and their places.
 
-    ``postings`` holds one list per dimension; ``low`` and ``high`` bound its values.
+    ``postings`` holds one list per dimension; ``low`` and ``high`` bound its
+    values; ``bar`` is a score that k other candidates reach.
     """
     most = np.maximum(query * low, query * high)
     order = np.argsort(np.minimum(query * low, query * high) - most, kind="stable")
     rest = np.concatenate([np.cumsum(most[order][::-1])[::-1], [0]])  # what the dimensions from here on can add
-    essential = max(1, len(order) // 2)
-    score = query[order[:essential]] @ postings[order[:essential]]
     alive = np.flatnonzero(ids != own)
-    if len(alive) <= k:
-        alive_score = score[alive] + query[order[essential:]] @ postings[np.ix_(order[essential:], alive)]
-        return alive_score, alive
-    # the k candidates that lead so far give a score that the k best cannot be below
-    lead = alive[np.argpartition(-score[alive], k - 1)[:k]]
-    bar = (query @ postings[:, lead]).min()
-    partial, at = score[alive], essential
-    while at < len(order):
+    if len(alive) >= k:  # any k candidates give a score that the k best cannot be below
+        some = query @ postings[:, alive[:16 * k]]
+        bar = max(bar, np.partition(some, len(some) - k)[len(some) - k])
+    reach = np.flatnonzero(rest < bar)
+    at = max(1, reach[0]) if len(reach) else len(order)
+    partial = (query[order[:at]] @ postings[order[:at]])[alive]
+    while True:
         stays = partial + rest[at] >= bar
         alive, partial = alive[stays], partial[stays]
+        if at >= len(order):
+            return partial, alive
         dims = order[at:at + 8]
         partial = partial + query[dims] @ postings[np.ix_(dims, alive)]
-        at += 8
-    return partial, alive
+        at = min(at + 8, len(order))
 
 
 def search(queries: DataFrame, candidates: DataFrame, k: int, *, id_col: str = "vec_id",
-           vector_col: str = "embedding", scale: int = 256, block: int = 1024) -> DataFrame:
+           vector_col: str = "embedding", scale: int = 256, block: int = 1024, shard: int = 1 << 17) -> DataFrame:
     """The ``k`` candidates with the highest integer inner product for every query.
 
     Components are multiplied by ``scale`` and rounded down first. A query
     never finds the row with its own id. Ties go to the smaller id. With
     fewer than ``k`` candidates, all are returned. Vectors that are null or
     hold null or non-finite components take no part; shorter vectors count as
-    filled up with zeros; empty tables give no rows.
+    filled up with zeros; empty tables give no rows. ``block`` queries meet
+    about ``shard`` candidates in a task.
     """
     wanted = whole_numbers(queries, id_col, vector_col, scale)
-    blocks = max(1, -(-wanted.count() // block))
+    blocks, shards = max(1, -(-wanted.count() // block)), max(1, -(-candidates.count() // shard))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     def gather(rows: pa.Table) -> pa.Table:
         ids, postings = _pack(rows)
@@ -91,12 +95,15 @@ def search(queries: DataFrame, candidates: DataFrame, k: int, *, id_col: str = "
                          "query_postings": pa.array([postings], pa.binary())})
 
     asked = (wanted.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).groupBy("block")
-             .applyInArrow(gather, "block int, query_ids binary, query_postings binary"))
+             .applyInArrow(gather, "block int, query_ids binary, query_postings binary")
+             .withColumn("shard", every(shards)))
     against = (whole_numbers(candidates, id_col, vector_col, scale)
                .mapInArrow(_blocks, "ids binary, postings binary")
-               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+               .withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)).cast("int"))
+               .withColumn("block", every(blocks)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, best_yet = None, np.zeros((0, k))
         for batch in batches:
             for row in batch.to_pylist():
                 query_ids, ids = np.frombuffer(row["query_ids"], "<i8"), np.frombuffer(row["ids"], "<i8")
@@ -110,14 +117,17 @@ def search(queries: DataFrame, candidates: DataFrame, k: int, *, id_col: str = "
                 if float(np.abs(q).max()) * float(np.abs(x).max()) * max(1, size) < 2 ** 53:
                     q, x = q.astype(np.float64), x.astype(np.float64)
                 low, high = x.min(axis=1), x.max(axis=1)
+                if row["block"] != block:
+                    block, best_yet = row["block"], np.full((len(query_ids), k), -np.inf)
                 found = []
                 for i, own in enumerate(query_ids):
-                    score, at = best_of_block(np.ascontiguousarray(q[:, i]), own, ids, x, low, high, k)
+                    score, at = best_of_block(np.ascontiguousarray(q[:, i]), own, ids, x, low, high, k, best_yet[i, 0])
                     best = np.lexsort((ids[at], -score))[:k]
+                    best_yet[i] = np.sort(np.concatenate([best_yet[i], score[best]]))[-k:]  # the k-th best comes first
                     found.append((np.full(len(best), own), ids[at[best]], score[best].astype(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=FOUND)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (against.join(asked, "block").select("query_ids", "query_postings", "ids", "postings")
+    return (against.join(asked, ["block", "shard"]).select("block", "query_ids", "query_postings", "ids", "postings")
             .mapInArrow(run, "query_id long, vec_id long, score long")
             .withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

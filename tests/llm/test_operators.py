@@ -93,6 +93,16 @@ def test_shards_are_balanced_and_gapless(spark, nothing):
     assert sharding.shard_by_bytes(nothing, 7).collect() == []
 
 
+def test_shards_come_together_whatever_columns_are_called(spark):
+    names = "key range slice first_slot row id rows".split()
+    table = spark.range(2000).selectExpr("id doc_id", "repeat(cast(id as string), 9) text", "'old' shard",
+                                         *(f"id + {i} as `{n}`" for i, n in enumerate(names)), "id as `a.b`")
+    out = sharding.shard_by_bytes(table, 5)
+    for r in out.collect():
+        assert [r[n] - i for i, n in enumerate(names)] == [r["doc_id"]] * len(names) and r["a.b"] == r["doc_id"]
+    assert out.select("shard", F.spark_partition_id()).distinct().count() == 5
+
+
 def test_quality_counts_and_verdicts(spark, nothing):
     rows = [(i, prose(i, 300), "en") for i in range(30)]
     rows += [(100, " ".join(w + "%%%" for w in prose(100, 300).split()), "en"), (101, "one two three " * 100, "en"),
@@ -149,6 +159,14 @@ def test_streaming_bpe_equals_the_library(docs, nothing, library):
     assert np.frombuffer(transducer.encode_text(path, long_word), "<u4").tolist() == tokenizer.encode(long_word).ids
 
 
+def test_streaming_bpe_equals_the_library_on_every_character(library):
+    """Also on code points that have no character yet, or got one lately."""
+    path, tokenizer = tokenizer_file("word_bpe_49k.json"), library["word_bpe_49k.json"]
+    texts = [f"a{chr(c)}b {chr(c)}1" for c in range(0x11000) if not 0xD800 <= c < 0xE000]
+    for text, code in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(transducer.encode_text(path, text), "<u4").tolist() == code.ids, ascii(text)
+
+
 def test_token_files_return_what_went_in(spark, docs, nothing, library):
     path = new_run_dir(spark, "test-tokens")
     token_files.write_token_files(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id=0, shard_ids=2000)
@@ -346,6 +364,9 @@ def test_search_equals_brute_force(spark):
         assert [(r["vec_id"], r["score"]) for r in sorted(
             (r for r in found if r["query_id"] == q), key=lambda r: r["rank"])] == [(i, score[i]) for i in want]
     assert len(found) == 150
+    # candidates in many shards, and a threshold carried from batch to batch
+    spread = search.search(table.where("vec_id % 10 = 0"), table, 5, block=7, shard=50).collect()
+    assert sorted(spread) == sorted(found)
     few = search.search(table.where("vec_id = 0"), table.where("vec_id < 3"), 5).collect()
     assert sorted(r["vec_id"] for r in few) == [1, 2]
     assert search.search(table.where("vec_id = 0"), table.where("vec_id < 0"), 5).collect() == []
