@@ -74,7 +74,8 @@ def compress(ids: np.ndarray) -> Grammar:
         count = np.diff(np.append(first, len(pairs)))
         weight = np.empty(len(at), dtype=np.int64)  # the count, then the pair's number, so that no two pairs tie
         weight[order] = np.repeat(np.where(count > 1, (count << 32) | np.arange(len(count)), 0), count)
-        at, weight = at[weight > 0], weight[weight > 0]
+        repeats = weight > 0
+        at, weight = at[repeats], weight[repeats]
         may_repeat[:] = False
         may_repeat[at] = may_repeat[waiting] = True
         touch, wins = np.diff(at) == 1, np.ones(len(at), dtype=bool)
@@ -86,7 +87,8 @@ def compress(ids: np.ndarray) -> Grammar:
             break
         name = np.zeros(len(count), dtype=np.uint32)
         name[used] = next_symbol + np.arange(len(used), dtype=np.uint32)
-        at, names = at[name[pair] > 0], name[pair][name[pair] > 0]
+        names = name[pair]
+        at, names = at[names > 0], names[names > 0]
         sides = pairs[first[used]]
         new = np.stack([sides >> bits, sides & np.uint64((1 << int(bits)) - 1)], axis=1).astype(np.int64)
         part = np.ones(new.shape, dtype=np.int64)
@@ -103,14 +105,20 @@ def compress(ids: np.ndarray) -> Grammar:
 
 
 def expand(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:
-    """The ids that symbols stand for, replacing one level of rules at a time."""
-    while (inner := symbols >= grammar.base).any():
-        first = np.cumsum(1 + inner) - 1 - inner
-        out = np.repeat(symbols, 1 + inner)
-        pair = grammar.rules[symbols[inner] - grammar.base]
-        out[first[inner]], out[first[inner] + 1] = pair[:, 0], pair[:, 1]
-        symbols = out
-    return symbols.astype("<u4")
+    """The ids that symbols stand for.
+
+    Each symbol's place in the result is known from the expansion lengths, so
+    ids are written at once and only the symbols among them are opened further.
+    """
+    lengths = grammar.length_of(symbols)
+    place, out = np.cumsum(lengths) - lengths, np.empty(int(lengths.sum()), dtype="<u4")
+    while len(symbols):
+        inner = symbols >= grammar.base
+        out[place[~inner]] = symbols[~inner]
+        pair, left = grammar.rules[symbols[inner] - grammar.base], place[inner]
+        symbols = np.concatenate([pair[:, 0], pair[:, 1]])
+        place = np.concatenate([left, left + grammar.length_of(pair[:, 0])])
+    return out
 
 
 def decode_range(grammar: Grammar, start: int, length: int) -> np.ndarray:
