@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoptime.operators import analysis, chaining, cleaning, model, predict, reports, runs
+from hoptime.operators import analysis, chaining, cleaning, model, predict, ranges, reports, runs
 from hoptime.operators.order_stats import COUNT, histogram_stats
 from hoptime.schemas import CELL
 from hoptime.session import configure, scratch_root
@@ -168,6 +168,11 @@ def bucket_choice_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.bucket_choice_backtest(load_history(spark, tables_dir).bounded)
 
 
+def confidence_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A range for every segment of the last week that holds about four of five, learned from the weeks before."""
+    return ranges.confidence_ranges(load_history(spark, tables_dir).bounded)
+
+
 def travel_time_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict.travel_time_statements(load_history(spark, tables_dir).stats)
 
