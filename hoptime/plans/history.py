@@ -9,6 +9,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoptime.operators import analysis, chaining, cleaning, model, predict, ranges, reports, runs
 from hoptime.operators.order_stats import COUNT, histogram_stats
@@ -177,15 +178,6 @@ def travel_time_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict.travel_time_statements(load_history(spark, tables_dir).stats)
 
 
-def _stats_once(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(cell statistics, kept clean rows) with the statistics computed once:
-    checkpointed, then used both to flag the rows and by the caller."""
-    h = load_history(spark, tables_dir)
-    scratch_root(spark)
-    stats = h.stats.checkpoint()
-    return stats, cleaning.kept(cleaning.segments_clean(h.bounded, stats))
-
-
 def multi_hop_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Travel requests answered by chaining the observed stop pairs of each direction."""
     scratch_root(spark)
@@ -196,8 +188,10 @@ def multi_hop_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def travel_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the travel-time model on the whole clean log and answer the travel requests."""
-    stats, kept = _stats_once(spark, tables_dir)
-    fitted = model.fit(kept)
+    scratch_root(spark)
+    counted = load_history(spark, tables_dir).counted.checkpoint()
+    fitted = model.fit(cleaning.kept(counted))
+    stats = counted.groupBy(*CELL).agg(F.first("median_seconds").alias("median_seconds"), F.sum(COUNT).alias("sample_count"))
     return model.predict_requests(fitted, read_table(spark, tables_dir, "travel_requests"), stats)
 
 
