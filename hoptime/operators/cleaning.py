@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hoptime.functions.stats import modified_z, outlier_flag
 from hoptime.functions.times import bucket_label, utc_day_of_week, utc_hour
-from hoptime.operators.order_stats import histogram_stats, value_histogram
+from hoptime.operators.order_stats import COUNT, histogram_stats, value_histogram
 from hoptime.schemas import BUCKET_COLUMNS, CELL, LOG_COLUMNS, META, SEGMENT_COLUMNS, STATS_COLUMNS
 
 DEFAULT_MIN_SECONDS = 10
@@ -84,6 +84,14 @@ def segments_clean(bounded: DataFrame, stats: DataFrame | None = None,
     return flag_outliers(bounded, stats, z_cutoff).select(*BUCKET_COLUMNS, "is_outlier")
 
 
+def flag_again(clean: DataFrame, stats: DataFrame, z_cutoff: float = DEFAULT_Z_CUTOFF) -> DataFrame:
+    """Clean rows with those of the cells in ``stats`` flagged anew; the others keep their flag."""
+    flag = outlier_flag(F.col("travel_time_seconds"), F.col("median_seconds"), F.col("mad_seconds"), z_cutoff)
+    return (clean.join(stats.select(*CELL, "median_seconds", "mad_seconds"), CELL, "left")
+            .withColumn("is_outlier", F.when(F.col("median_seconds").isNull(), F.col("is_outlier")).otherwise(flag))
+            .select(*BUCKET_COLUMNS, "is_outlier"))
+
+
 def flagged_outliers(bounded: DataFrame, stats: DataFrame | None = None,
                      z_cutoff: float = DEFAULT_Z_CUTOFF) -> DataFrame:
     """The flagged rows with the cell median, MAD and signed modified z."""
@@ -104,8 +112,11 @@ def flagged_histogram(bounded: DataFrame, z_cutoff: float = DEFAULT_Z_CUTOFF) ->
 
 
 def clean_histogram(clean: DataFrame) -> DataFrame:
-    """The same counts from clean rows that already carry their flag."""
-    return value_histogram(clean, [*CELL, "is_outlier"], "travel_time_seconds")
+    """Clean rows that already carry their flag in the form of these counts, one each.
+
+    Reports add them up by route or pair within each task, so the log itself is not shuffled.
+    """
+    return clean.select(*CELL, "is_outlier", "travel_time_seconds", F.lit(1).cast("long").alias(COUNT))
 
 
 def kept(clean: DataFrame) -> DataFrame:

@@ -312,13 +312,14 @@ def run_growth(store: RunStore, segments: DataFrame, z_cutoff: float = cleaning.
     store.write(run_id, "touched_counts", stored.unionByName(fresh).groupBy(*CELL, "travel_time_seconds")
                 .agg(F.sum(COUNT).alias(COUNT)))
     touched = store.read(run_id, "touched_counts")
-    store.write(run_id, "changes", stats_changes(within(stats, "left_semi"), cleaning.counted_stats(touched)))
+    store.write(run_id, "touched_stats", cleaning.counted_stats(touched))
+    touched_stats = store.read(run_id, "touched_stats")
+    store.write(run_id, "changes", stats_changes(stats, touched_stats))
     changes = store.read(run_id, "changes")
     store.write(run_id, "cell_counts", within(counts, "left_anti").unionByName(touched))
     store.write(run_id, "segment_stats", upsert_stats(stats, changes))
-    rows = within(clean, "left_semi").drop("is_outlier").unionByName(added)
-    flagged = cleaning.segments_clean(rows, store.read(run_id, "segment_stats"), z_cutoff)
-    store.write(run_id, "segments_clean", within(clean, "left_anti").select(flagged.columns).unionByName(flagged))
+    rows = clean.unionByName(added, allowMissingColumns=True)
+    store.write(run_id, "segments_clean", cleaning.flag_again(rows, touched_stats, z_cutoff))
     store.publish(run_id)
     return changes
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from hoptime.operators import cleaning, reports
 from hoptime.plans import jobs
-from hoptime.schemas import SEGMENT_HISTORY
+from hoptime.schemas import CELL, SEGMENT_HISTORY
 from hoptime.session import new_run_dir
 from hoptime.sources.store import RunStore
 from hoptime.sources.tables import read_table
@@ -47,3 +48,21 @@ def test_statistics_that_grew_equal_a_refresh_of_the_whole_log(spark, folder):
     for table in ("cell_counts", "segment_stats", "segments_clean"):
         got, want = (s.read(s.latest(table), table) for s in (grown, whole))
         assert rows_of(got.select(want.columns)) == rows_of(want)
+
+
+def test_reports_over_clean_rows_do_not_shuffle_the_log(spark):
+    log = cleaning.time_buckets(read_table(spark, tables_dir("sf0.001"), "segment_history"))
+    report = reports.route_sample_counts(cleaning.clean_histogram(log.withColumn("is_outlier", F.lit(0))))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1  # the sums of each task, by route
+
+
+def test_flags_change_only_in_the_cells_given(spark):
+    """Made-up rows: one cell gets new statistics, the other keeps its flags."""
+    log = read_table(spark, tables_dir("sf0.001"), "segment_history").limit(2).collect()
+    rows = [r.asDict() | {"id": i, "from_stop_id": stop, "travel_time_seconds": 500}
+            for i, (r, stop) in enumerate(zip([log[0]] * 2, ("A", "B")))]
+    clean = cleaning.time_buckets(spark.createDataFrame(rows, SEGMENT_HISTORY)).withColumn("is_outlier", F.lit(0))
+    stats = clean.where("from_stop_id = 'A'").select(*CELL, F.lit(100.0).alias("median_seconds"), F.lit(5.0).alias("mad_seconds"))
+    again = cleaning.flag_again(clean, stats)
+    assert {r["from_stop_id"]: r["is_outlier"] for r in again.collect()} == {"A": 1, "B": 0}
