@@ -56,3 +56,14 @@ def test_effects_are_the_exact_ridge_solution(spark):
     unseen = [("R0", "0", "S0", "S9", None, None)]
     schema = fitted.cells.select(*CELL).schema
     assert fitted.predict(spark.createDataFrame(unseen, schema)).first()["predicted_seconds"] > 0
+
+
+def test_requests_show_the_statistics_of_their_cell(spark):
+    d = tables_dir("sf0.01")
+    stats = history.segment_stats(spark, d).withColumnRenamed("median_seconds", "cell_median_seconds")
+    asked = model.request_cells(spark.read.parquet(f"{d}/travel_requests.parquet"), stats)
+    want = asked.join(stats, CELL).select("request_id", "direction_id", "cell_median_seconds", "sample_count")
+    got = (history.travel_time_model(spark, d).where("cell_sample_count > 0")
+           .select("request_id", "direction_id", "cell_median_seconds", "cell_sample_count"))
+    assert want.count() > 0
+    assert set(map(tuple, got.collect())) <= set(map(tuple, want.collect()))
