@@ -72,6 +72,26 @@ def _by_part(part: np.ndarray, parts: int) -> list[np.ndarray]:
     return np.split(order, np.searchsorted(part[order], np.arange(1, parts)))
 
 
+def with_likeness(stretches: list[bytes], length: int) -> list[bytes]:
+    """The stretches around one piece that may share a string of ``length`` symbols with another.
+
+    Such a string holds MARK. Wherever it begins, it covers one of a few fixed
+    windows around MARK. Who shares none of these with another is left out.
+    """
+    step = -(-length // 4)
+    windows = [(first, max(1, length - first - step + 1)) for first in range(0, length, step)]  # bytes before MARK, and from it on
+    marks = [stretch.index(MARK) for stretch in stretches]
+    alike = set()
+    for before, after in windows:
+        seen: dict[bytes, int] = {}
+        for i, (stretch, at) in enumerate(zip(stretches, marks)):
+            if before <= at <= len(stretch) - after:
+                other = seen.setdefault(stretch[at - before:at + after], i)
+                if other != i:
+                    alike |= {other, i}
+    return [stretches[i] for i in sorted(alike)]
+
+
 def earlier_strings(pieces: np.ndarray, docs: np.ndarray, stretches: list[bytes], length: int,
                     at_once: int = 200_000) -> np.ndarray:
     """For every stretch, a bit for each of its strings that a document with a smaller id holds too.
@@ -117,7 +137,8 @@ def earlier_strings(pieces: np.ndarray, docs: np.ndarray, stretches: list[bytes]
 
     group, size = [], 0
     for piece, several in around.items():
-        if len(several) > 1:
+        several = with_likeness(several, length) if len(several) > 1 else []
+        if several:
             group += [(piece, stretch) for stretch in several]
             size += sum(map(len, several))
             if size > at_once:
