@@ -29,20 +29,28 @@ class Grammar:
         return out
 
 
-def _by_pair(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts equal pairs next to each other, and the pairs in it."""
-    bits = len(pairs).bit_length()
-    if int(pairs.max()).bit_length() + bits <= 64:  # sorting plain numbers is much faster than finding an order
-        packed = np.sort((pairs << np.uint64(bits)) | np.arange(len(pairs), dtype=np.uint64))
-        return (packed & np.uint64((1 << bits) - 1)).astype(np.int64), packed >> np.uint64(bits)
-    order = np.argsort(pairs, kind="stable")
-    return order, pairs[order]
-
-
-def _overlapping(at: np.ndarray, same: np.ndarray) -> np.ndarray:
+def _by_pair(left: np.ndarray, right: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal pairs of symbols next to each other, and the pairs in it, ``bits`` for each symbol."""
+    pairs = left.astype(np.uint64)
+    pairs <<= np.uint64(bits)
+    pairs |= right
+    place = len(pairs).bit_length()
+    if 2 * bits + place > 64:
+        order = np.argsort(pairs, kind="stable")
+        return order, pairs[order]
+    pairs <<= np.uint64(place)  # sorting plain numbers is much faster than finding an order
+    pairs |= np.arange(len(pairs), dtype=np.uint64)
+    pairs.sort()
+    order = (pairs & np.uint64((1 << place) - 1)).view(np.int64)
+    pairs >>= np.uint64(place)
+    return order, pairs
+
+
+def _overlapping(at: np.ndarray, follows: np.ndarray, same: np.ndarray) -> np.ndarray:
     """Which pairs of one symbol overlap the pair before: every second one of a run, as in ``aaaa``."""
     overlap, runs = np.zeros(len(at), dtype=bool), np.flatnonzero(same)
-    begins = np.diff(at[runs], prepend=-2) != 1
+    begins = np.ones(len(runs), dtype=bool)
+    begins[1:] = follows[runs[:-1]] != at[runs[1:]]
     nth = np.arange(len(runs))
     overlap[runs] = (nth - np.maximum.accumulate(np.where(begins, nth, 0))) % 2 == 1
     return overlap
@@ -55,53 +63,69 @@ def compress(ids: np.ndarray) -> Grammar:
     symbol, which replaces it wherever no more frequent pair overlaps it. The
     most frequent pair is thus always replaced everywhere. Passes end when no
     pair occurs twice without overlapping itself. A pair that yielded at some
-    places gets another symbol there if it still repeats.
+    places gets another symbol there if it still repeats. Symbols keep their
+    places and know their neighbours, so that late passes touch only the few
+    pairs that may still repeat.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
     symbols, next_symbol = ids.astype(np.uint32), base
     rules, lengths = [np.zeros((0, 2), dtype=np.int64)], np.zeros(0, dtype=np.int64)
     may_repeat = np.ones(len(symbols), dtype=bool)  # a pair seen once stays single until a neighbour is replaced
-    while len(symbols) > 1:
-        may_repeat[-1] = False  # nothing follows
+    stands, last = may_repeat.copy(), len(symbols) - 1
+    before, after = np.arange(-1, len(symbols)), np.arange(1, len(symbols) + 1)
+    while last > 0:
+        may_repeat[last] = False  # nothing follows
         at = np.flatnonzero(may_repeat)
-        overlap = _overlapping(at, symbols[at] == symbols[at + 1])
-        waiting, at = at[overlap], at[~overlap]
+        follows = after[at]
+        left, right = symbols[at], symbols[follows]
+        overlap, waiting = _overlapping(at, follows, left == right), at[:0]
+        if overlap.any():
+            waiting, apart = at[overlap], np.flatnonzero(~overlap)
+            at, left, right = at[apart], left[apart], right[apart]
         if not len(at):
             break
-        bits = np.uint64(next_symbol.bit_length())
-        order, pairs = _by_pair((symbols[at].astype(np.uint64) << bits) | symbols[at + 1])
+        bits = next_symbol.bit_length()
+        order, pairs = _by_pair(left, right, bits)
         first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
         count = np.diff(np.append(first, len(pairs)))
-        weight = np.empty(len(at), dtype=np.int64)  # the count, then the pair's number, so that no two pairs tie
-        weight[order] = np.repeat(np.where(count > 1, (count << 32) | np.arange(len(count)), 0), count)
-        repeats = weight > 0
-        at, weight = at[repeats], weight[repeats]
+        # Repeated pairs are numbered from 1 by their count, then by their symbols, so that no two tie.
+        often = np.flatnonzero(count > 1)
+        often = often[np.sort((count[often] << 32) | np.arange(len(often))) & 0xFFFFFFFF]
+        number = np.zeros(len(count), dtype=np.int32)
+        number[often] = np.arange(1, len(often) + 1)
+        pair = np.empty(len(at), dtype=np.int32)
+        pair[order] = np.repeat(number, count)
+        repeats = np.flatnonzero(pair)
+        at, pair = at[repeats], pair[repeats]
         may_repeat[:] = False
         may_repeat[at] = may_repeat[waiting] = True
-        touch, wins = np.diff(at) == 1, np.ones(len(at), dtype=bool)
-        wins[1:] &= ~touch | (weight[1:] > weight[:-1])
-        wins[:-1] &= ~touch | (weight[:-1] > weight[1:])
-        at, pair = at[wins], weight[wins] & 0xFFFFFFFF
-        used = np.flatnonzero(np.bincount(pair, minlength=len(count)) > 1)
+        touch, wins = after[at[:-1]] == at[1:], np.ones(len(at), dtype=bool)
+        wins[1:] &= ~touch | (pair[1:] > pair[:-1])
+        wins[:-1] &= ~touch | (pair[:-1] > pair[1:])
+        wins = np.flatnonzero(wins)
+        at, pair = at[wins], pair[wins]
+        used = np.flatnonzero(np.bincount(pair) > 1)
         if not len(used):
             break
-        name = np.zeros(len(count), dtype=np.uint32)
+        name = np.zeros(len(often) + 1, dtype=np.uint32)
         name[used] = next_symbol + np.arange(len(used), dtype=np.uint32)
         names = name[pair]
         at, names = at[names > 0], names[names > 0]
-        sides = pairs[first[used]]
-        new = np.stack([sides >> bits, sides & np.uint64((1 << int(bits)) - 1)], axis=1).astype(np.int64)
+        sides = pairs[first[often[used - 1]]]
+        new = np.stack([sides >> np.uint64(bits), sides & np.uint64((1 << bits) - 1)], axis=1).astype(np.int64)
         part = np.ones(new.shape, dtype=np.int64)
         part[new >= base] = lengths[new[new >= base] - base]
         rules.append(new)
         lengths = np.concatenate([lengths, part.sum(axis=1)])
         next_symbol += len(used)
         symbols[at] = names
-        may_repeat[at] = may_repeat[np.maximum(at - 1, 0)] = True
-        stays = np.ones(len(symbols), dtype=bool)
-        stays[at + 1] = False
-        symbols, may_repeat = symbols[stays], may_repeat[stays]
-    return Grammar(base, np.concatenate(rules).astype(np.uint32), lengths.astype(np.uint32), symbols)
+        gone = after[at]
+        follows = after[gone]
+        after[at], before[follows] = follows, at
+        may_repeat[at] = may_repeat[np.maximum(before[at], 0)] = True
+        may_repeat[gone] = stands[gone] = False
+        last = before[-1] if follows[-1] == len(symbols) else last
+    return Grammar(base, np.concatenate(rules).astype(np.uint32), lengths.astype(np.uint32), symbols[stands])
 
 
 def expand(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:
@@ -115,9 +139,10 @@ def expand(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:
     while len(symbols):
         inner = symbols >= grammar.base
         out[place[~inner]] = symbols[~inner]
-        pair, left = grammar.rules[symbols[inner] - grammar.base], place[inner]
-        symbols = np.concatenate([pair[:, 0], pair[:, 1]])
-        place = np.concatenate([left, left + grammar.length_of(pair[:, 0])])
+        pairs = grammar.rules[symbols[inner] - grammar.base]
+        place = np.repeat(place[inner], 2)
+        place[1::2] += grammar.length_of(pairs[:, 0])
+        symbols = pairs.ravel()
     return out
 
 

@@ -6,12 +6,16 @@ import functools
 import json
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import tiktoken
 
-# How byte-level BPE vocabularies split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies split text before merging. They also cut the last character off a run of white space
+# that something follows. Texts are cut there beforehand: a pattern that looks ahead takes almost twice as long.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
+TWO_SPACES = re.compile(r"\s\s")  # a wider class, but found faster
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,42 +45,31 @@ def load_encoding(path: str) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
-# The split pattern gives up on about a million spaces in a row, so runs of this length are cut out before it.
-LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+def _cut_at_spaces(text: str) -> Iterator[str]:
+    """The parts of a text, each but the first starting with the last white space before a word."""
+    start = 0
+    for run in SPACES.finditer(text) if TWO_SPACES.search(text) else ():
+        if run.end() < len(text):
+            yield text[start:run.end() - 1]
+            start = run.end() - 1
+    yield text[start:]
 
 
-def _encode_around_space(encoding: tiktoken.Encoding, text: str, special: str | set[str]) -> list[int]:
-    """Ids of a text with very long runs of white space, the same as without cutting it.
-
-    The pattern takes such a run whole at the end of a text and before a
-    special token. Otherwise its last character belongs to what follows.
-    """
-    ids, start = [], 0
-    for run in LONG_SPACE.finditer(text):
-        ends = run.end() == len(text) or special and text.startswith(tuple(encoding.special_tokens_set), run.end())
-        end = run.end() - (not ends)
-        ids += encoding.encode(text[start:run.start()], allowed_special=special, disallowed_special=())
-        ids += encoding._encode_single_piece(text[run.start():end].encode())
-        start = end
-    return ids + encoding.encode(text[start:], allowed_special=special, disallowed_special=())
+def encode_plain(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a text as little-endian 32-bit integers, with strings of special tokens taken as any other text."""
+    parts = [encoding.encode_to_numpy(part, disallowed_special=()) for part in _cut_at_spaces(text)]
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
 def encode(encoding: tiktoken.Encoding, text: str, end_id: int | None = None) -> np.ndarray:
-    """Ids of a text as little-endian 32-bit integers, with an end id if given.
-
-    The string of a special token inside the text becomes that token.
-    """
-    if len(text) >= 100_000 and LONG_SPACE.search(text):
-        ids = _encode_around_space(encoding, text, "all")
+    """The same, with an end id if given. The string of a special token inside the text becomes that token."""
+    special = [token for token in encoding.special_tokens_set if token in text]
+    if special:
+        longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+        parts = re.split(f"({longest_first})", text)  # every second part is a special token
+        ids = [[encoding.encode_single_token(part)] if i % 2 else encode_plain(encoding, part) for i, part in enumerate(parts)]
     else:
-        ids = encoding.encode(text, allowed_special="all")
+        ids = [encode_plain(encoding, text)]
     if end_id is not None:
-        ids.append(end_id)
-    return np.array(ids, dtype="<u4")
-
-
-def encode_plain(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """The same, with strings of special tokens taken as any other text."""
-    if len(text) >= 100_000 and LONG_SPACE.search(text):
-        return np.array(_encode_around_space(encoding, text, set()), dtype="<u4")
-    return encoding.encode_to_numpy(text, disallowed_special=())
+        ids.append([end_id])
+    return np.concatenate(ids, dtype="<u4", casting="unsafe")

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from hoptime.llm import queries
 from hoptime.llm.perfect_hash import PerfectHash
 from hoptime.llm.token_alignment import align_tokenizers
-from hoptime.llm.tokens import byte_of_symbol, encode, load_encoding, tokenizer_file
+from hoptime.llm.tokens import SPLIT_PATTERN, byte_of_symbol, encode, load_encoding, tokenizer_file
 
 A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TEXTS = [
@@ -109,3 +109,17 @@ def test_very_long_white_space_gets_the_usual_ids(text):
     path = tokenizer_file(A_FILE)
     want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     assert encode(load_encoding(path), text).tolist() == want
+
+
+def test_ids_around_spaces_are_those_of_the_tokenizers_library():
+    path = tokenizer_file(A_FILE)
+    encoding, library = load_encoding(path), Tokenizer.from_file(path)
+    rng = np.random.default_rng(5)
+    parts = [" ", "  ", "\n", "\t", "\u3000", "\x1c", "\x85", "a", "b's", "\u00e9", "1", ".", "<|endoftext|>"]
+    for _ in range(2000):  # texts made up for the test
+        text = "".join(rng.choice(parts, rng.integers(0, 12)))
+        assert encode(encoding, text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_encoding_takes_plain_words_without_looking_ahead():
+    assert "(?" not in SPLIT_PATTERN  # a pattern with lookahead takes almost twice as long
