@@ -24,6 +24,7 @@ from hoptime.llm.rolling import Substrings, counted, mix
 from hoptime.llm.suffix_array import suffix_array
 
 PIECE = 32
+PLACE = np.uint64((1 << 31) - 1)  # bits that hold a place in a text; the others hold the upper bits of a hash
 MARK = b"\xff"  # stands for the piece in a stretch; never part of UTF-8
 
 PIECES = "block int, part int, pieces binary"
@@ -44,17 +45,16 @@ class Stretches:
         if strings <= 0:
             return
         substrings = Substrings(data)
-        hashes = substrings.all_of(PIECE)
-        least, best, span, width = hashes, np.arange(len(hashes)), 1, length - PIECE + 1
+        least, span, width = substrings.unmixed(PIECE), 1, length - PIECE + 1
+        least = least & ~PLACE | np.arange(len(least), dtype=np.uint64)
         while span < width:  # the smallest hash among ``span`` pieces and its place, the first if equal
             step = min(span, width - span)
-            best = np.where(least[step:] < least[:-step], best[step:], best[:-step])
             least = np.minimum(least[step:], least[:-step])
             span += step
-        self.first = np.flatnonzero(np.concatenate([[True], best[1:] != best[:-1]]))
+        self.first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         self.last = np.append(self.first[1:], strings) - 1
-        self.place = best[self.first]
-        self.pieces = hashes[self.place]
+        self.place = (least[self.first] & PLACE).astype(np.int64)
+        self.pieces = substrings.hash(self.place, self.place + PIECE)
         self.whole = substrings.hash(self.first, self.last + length)
 
 
@@ -72,8 +72,8 @@ def _by_part(part: np.ndarray, parts: int) -> list[np.ndarray]:
     return np.split(order, np.searchsorted(part[order], np.arange(1, parts)))
 
 
-def with_likeness(stretches: list[bytes], length: int) -> list[bytes]:
-    """The stretches around one piece that may share a string of ``length`` symbols with another.
+def with_likeness(stretches: list[bytes], length: int) -> list[int]:
+    """Which of the stretches around one piece may share a string of ``length`` symbols with another.
 
     Such a string holds MARK. Wherever it begins, it covers one of a few fixed
     windows around MARK. Who shares none of these with another is left out.
@@ -89,67 +89,61 @@ def with_likeness(stretches: list[bytes], length: int) -> list[bytes]:
                 other = seen.setdefault(stretch[at - before:at + after], i)
                 if other != i:
                     alike |= {other, i}
-    return [stretches[i] for i in sorted(alike)]
+    return sorted(alike)
 
 
 def earlier_strings(pieces: np.ndarray, docs: np.ndarray, stretches: list[bytes], length: int,
-                    at_once: int = 200_000) -> np.ndarray:
+                    at_once: int = 20_000) -> np.ndarray:
     """For every stretch, a bit for each of its strings that a document with a smaller id holds too.
 
     MARK stands for the piece in every stretch, so a string of ``length``
-    bytes has ``length - PIECE + 1`` symbols here.
+    bytes has ``length - PIECE + 1`` symbols here. Whole pieces share a suffix
+    array until it has ``at_once`` bytes: what sorting it takes then fits the
+    processor's cache.
     """
     length -= PIECE - 1
-    first_doc: dict[tuple[int, bytes], int] = {}
-    for key, doc in zip(zip(pieces.tolist(), stretches), docs.tolist()):
-        if doc < first_doc.get(key, doc + 1):
-            first_doc[key] = doc
-    around: dict[int, list[bytes]] = {}
-    for piece, stretch in first_doc:
-        around.setdefault(piece, []).append(stretch)
-    known: dict[tuple[int, bytes], int] = {}
-
-    def compare(group: list[tuple[int, bytes]]) -> None:
-        text, at = bytearray(), []
-        for key in group:
-            at.append(len(text))
-            text += key[1]
-        text, starts, bits = bytes(text), np.array(at), [0] * len(group)
-        owner = np.repeat(np.arange(len(group)), [len(s) for _, s in group])
-        inside = np.arange(len(text)) - starts[owner]
-        fits = (inside + length <= np.array([len(s) for _, s in group])[owner]).tolist()
-        owner, inside, doc = owner.tolist(), inside.tolist(), [first_doc[key] for key in group]
-        equal: list[int] = []
-        string = b""
-        for i in [*(i for i in suffix_array(text) if fits[i]), -1]:
-            if i < 0 or text[i:i + length] != string:
-                if len(equal) > 1:
-                    least: dict[int, int] = {}
-                    for j in equal:  # the same bytes around another piece are another string
-                        piece = group[owner[j]][0]
-                        least[piece] = min(least.get(piece, doc[owner[j]]), doc[owner[j]])
-                    for j in equal:
-                        if doc[owner[j]] > least[group[owner[j]][0]]:
-                            bits[owner[j]] |= 1 << inside[j]
-                equal, string = [], text[i:i + length]
-            equal.append(i)
-        known.update(zip(group, bits))
-
+    sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
+    texts = np.fromiter(map(hash, stretches), np.int64, len(stretches))
+    order = np.lexsort((docs, texts, pieces))
+    other_piece = np.append(True, pieces[order][1:] != pieces[order][:-1])[:len(order)]
+    new = other_piece | np.append(True, texts[order][1:] != texts[order][:-1])[:len(order)]
+    first = order[new]  # each distinct stretch, in the document with the smallest id
+    number = np.empty(len(order), dtype=np.int64)
+    number[order] = np.cumsum(new) - 1
+    known = np.zeros(len(first), dtype=np.uint64)
+
+    def compare(group: list[int]) -> None:
+        at = first[group]
+        text, size = b"".join([stretches[i] for i in at.tolist()]), sizes[at]
+        owner = np.repeat(np.arange(len(at)), size)
+        inside = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
+        suffixes = np.array(suffix_array(text))
+        suffixes = suffixes[(inside + length <= size[owner])[suffixes]]
+        strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), length)[suffixes]
+        string = np.cumsum(np.append(True, (strings[1:] != strings[:-1]).any(axis=1)))
+        owner, inside = owner[suffixes], inside[suffixes]
+        piece, doc = pieces[at][owner], docs[at][owner]
+        order = np.lexsort((doc, piece, string))  # the same bytes around another piece are another string
+        string, piece, doc = string[order], piece[order], doc[order]
+        starts = np.flatnonzero(np.append(True, (string[1:] != string[:-1]) | (piece[1:] != piece[:-1])))
+        later = order[doc > np.repeat(doc[starts], np.diff(np.append(starts, len(doc))))]
+        np.bitwise_or.at(known, np.array(group)[owner[later]], np.uint64(1) << inside[later].astype(np.uint64))
+
+    bounds = np.append(np.flatnonzero(other_piece[new]), len(first))
+    several = np.flatnonzero(np.diff(bounds) > 1)
     group, size = [], 0
-    for piece, several in around.items():
-        several = with_likeness(several, length) if len(several) > 1 else []
-        if several:
-            group += [(piece, stretch) for stretch in several]
-            size += sum(map(len, several))
-            if size > at_once:
-                compare(group)
-                group, size = [], 0
+    for start, end in zip(bounds[several].tolist(), bounds[several + 1].tolist()):
+        around = [stretches[i] for i in first[start:end].tolist()]
+        alike = with_likeness(around, length)
+        group += [start + i for i in alike]
+        size += sum(len(around[i]) for i in alike)
+        if size > at_once:
+            compare(group)
+            group, size = [], 0
     if group:
         compare(group)
-    out = np.zeros(len(stretches), dtype="<u8")
-    for i, (key, doc) in enumerate(zip(zip(pieces.tolist(), stretches), docs.tolist())):
-        out[i] = (1 << (len(key[1]) - length + 1)) - 1 if doc > first_doc[key] else known.get(key, 0)
-    return out
+    all_strings = np.uint64(0xFFFFFFFFFFFFFFFF) >> (63 - (sizes - length)).astype(np.uint64)
+    return np.where(docs > docs[first][number], all_strings, known[number]).astype("<u8")
 
 
 def cut_repeated_passages(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 50,

@@ -51,12 +51,10 @@ class Substrings:
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
-    def all_of(self, length: int) -> np.ndarray:
-        """Hash of the ``length`` bytes from every place on where they fit."""
-        n = len(self.sums) - length
-        if n <= 0:
-            return np.zeros(0, dtype=np.uint64)
-        return mix((self.sums[length:] - self.sums[:n]) * self.down[:n])
+    def unmixed(self, length: int) -> np.ndarray:
+        """For the ``length`` bytes from every place on where they fit, a number whose upper bits serve as their hash."""
+        n = max(0, len(self.sums) - length)
+        return (self.sums[length:] - self.sums[:n]) * self.down[:n]
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

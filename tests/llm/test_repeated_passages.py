@@ -46,3 +46,24 @@ def test_only_stretches_that_can_share_a_string_are_sorted(monkeypatch):
     got = R.earlier_strings(np.ones(len(stretches), np.uint64), np.arange(len(stretches)), stretches, 50)
     assert got.tolist() == [0, 0b10] + [0] * len(alone)
     assert sum(sorted_bytes) < 100
+
+
+def test_suffix_arrays_stay_small_however_many_pieces_are_shared(monkeypatch):
+    """Each of 3,000 pieces stands in two stretches that share a string."""
+    sorted_bytes = []
+    monkeypatch.setattr(R, "suffix_array", lambda text, real=R.suffix_array: sorted_bytes.append(len(text)) or real(text))
+    stretches = [b"x" * 9 + R.MARK + b"y" * 9, b"z" + b"x" * 9 + R.MARK + b"y" * 9] * 3000
+    got = R.earlier_strings(np.arange(6000, dtype=np.uint64) // np.uint64(2), np.arange(6000), stretches, 50)
+    assert got.tolist() == [0, 0b10] * 3000
+    assert sum(sorted_bytes) == 39 * 3000 and max(sorted_bytes) < 21_000
+
+
+def test_equal_strings_have_the_same_piece_wherever_they_stand():
+    """Strings with one piece several times, behind beginnings of different lengths."""
+    for string in (b"a" * 50, b"ab" * 25, b"abc" * 16 + b"ab", bytes(range(40, 90))):
+        found = set()
+        for before in (0, 1, 7, 64, 1000):
+            cut = R.Stretches(np.frombuffer(b"-" * before + string + b"+" * 9, np.uint8), 50)
+            i = np.searchsorted(cut.first, before, side="right") - 1
+            found.add((int(cut.pieces[i]), int(cut.place[i]) - before))
+        assert len(found) == 1
